@@ -1,0 +1,52 @@
+"""Per-pair replay of follow events, run inside Spark's state store.
+
+This module is shipped to executors by value, so a cluster needs no copy of
+the package installed for the stateful pandas function to run.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# Event history of one pair: event time and ingest time in microseconds,
+# event id, direction (0: smaller id follows larger, 1: the reverse) and
+# action (1: follow, 0: unfollow).
+HISTORY = "t array<bigint>, g array<bigint>, i array<bigint>, d array<int>, a array<int>"
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def new_mutual_days(key: tuple, batches, state: GroupState):
+    """Replay a pair's whole event history and list the days it became mutual.
+
+    The history (kept in the state store) holds each event once, by id, so a
+    late or redelivered event just lands in its place and the replay gives
+    the same days whatever the arrival order.
+    """
+    hist = {k: [] for k in "tgida"}
+    if state.exists:
+        for k, v in zip("tgida", state.get):
+            hist[k] = list(v)
+    for pdf in batches:
+        for k in "tgida":
+            hist[k].extend(pdf[k].tolist())
+    events = pd.DataFrame(hist).drop_duplicates("i").sort_values(["t", "g", "i"])
+    state.update(tuple(events[k].astype("int64").tolist() for k in "tgida"))
+    last = {0: 0, 1: 0}
+    mutual = False
+    days = []
+    for t, d, a in zip(events["t"], events["d"], events["a"]):
+        last[int(d)] = int(a)
+        now = last[0] == 1 and last[1] == 1
+        if now and not mutual:
+            days.append((_EPOCH + dt.timedelta(microseconds=int(t))).date())
+        mutual = now
+    yield pd.DataFrame({"src": [key[0]], "dst": [key[1]], "days": [days]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
