@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.operators.traversal import expand_frontier
+from amity.operators.traversal import expand_frontier, pinned_edges
 from amity.sources.tables import VersionedTable, new_folder
 
 SKETCH_SCHEMA = "id long, sketch binary"
@@ -40,8 +40,9 @@ def approx_reach(edges: DataFrame, source: int, hops: int, lg_k: int = 14, store
     frontiers = _table(spark, store, "approx-reach")
     if frontiers.last_step() is None:
         frontiers.commit(spark.createDataFrame([(int(source),)], "id long"), step=0)
+    e = pinned_edges(edges, frontiers)
     for hop in range(frontiers.last_step() + 1, hops + 1):
-        frontiers.commit(expand_frontier(edges, frontiers.read(hop - 1, "id long")), step=hop)
+        frontiers.commit(expand_frontier(e, frontiers.read(hop - 1, "id long")), step=hop)
     walked = frontiers.read_all("id long", upto=hops)
     per_hop = walked.groupBy("step").agg(F.hll_sketch_agg("id", lg_k).alias("sketch"))
     return float(per_hop.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0])
@@ -60,7 +61,7 @@ def approx_reach_all(edges: DataFrame, nodes: DataFrame, hops: int = 2, lg_k: in
     rounds = _table(spark, store, "approx-reach-all")
     if rounds.last_step() is None:
         rounds.commit(nodes.select("id").distinct().groupBy("id").agg(F.hll_sketch_agg("id", lg_k).alias("sketch")), step=0)
-    e = edges.select(F.col("src").alias("id"), F.col("dst").alias("u"))
+    e = pinned_edges(edges, rounds).select(F.col("src").alias("id"), F.col("dst").alias("u"))
     for h in range(rounds.last_step() + 1, hops + 1):
         prev = rounds.read(h - 1, SKETCH_SCHEMA)
         from_neighbours = e.join(prev.select(F.col("id").alias("u"), "sketch"), "u").select("id", "sketch")

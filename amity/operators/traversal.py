@@ -64,6 +64,19 @@ def _is_empty(df: DataFrame | None) -> bool:
     return df is None or df.isEmpty()
 
 
+def pinned_edges(edges: DataFrame, table: VersionedTable) -> DataFrame:
+    """The edges written once next to ``table`` and read back.
+
+    Every hop joins with the edges; written once, they are scanned from
+    storage instead of being recomputed from their sources at each hop, and
+    a resumed run reuses them.
+    """
+    store = VersionedTable(table.spark, table.path + ".edges")
+    if store.last_step() is None:
+        store.commit(edges.select("src", "dst"), step=0)
+    return store.read(0, "src long, dst long")
+
+
 def reach(
     edges: DataFrame,
     seeds: DataFrame,
@@ -86,7 +99,7 @@ def reach(
     if last is None:
         table.commit(seeds.select(F.col("id").cast("long")).where(F.col("id").isNotNull()).distinct(), step=0)
         last = 0
-    e = edges.select("src", "dst")
+    e = pinned_edges(edges, table)
     for hop in range(last + 1, hops + 1):
         frontier = table.read(hop - 1, ID_SCHEMA)
         if _is_empty(frontier):
@@ -121,9 +134,10 @@ def walk_frontier(
     if last is None:
         table.commit(seeds.select(F.col("id").cast("long")).where(F.col("id").isNotNull()).distinct(), step=0)
         last = 0
+    e = pinned_edges(edges, table)
     for hop in range(last + 1, hops + 1):
         frontier = table.read(hop - 1, ID_SCHEMA)
-        table.commit(expand_frontier(edges, frontier), step=hop)
+        table.commit(expand_frontier(e, frontier), step=hop)
     return table.read(min(hops, table.last_step()), ID_SCHEMA)
 
 
@@ -148,7 +162,7 @@ def reach_from_each(
         table.commit(limits.select("seed", F.col("seed").alias("id")), step=0)
         last = 0
     deepest = limits.agg(F.max("limit")).first()[0] or 0
-    e = edges.select(F.col("src").alias("id"), "dst")
+    e = pinned_edges(edges, table).select(F.col("src").alias("id"), "dst")
     for hop in range(last + 1, deepest + 1):
         frontier = table.read(hop - 1, schema).join(limits.where(F.col("limit") >= hop).select("seed"), "seed", "left_semi")
         if _is_empty(frontier):
@@ -244,7 +258,7 @@ def distance(edges: DataFrame, a: int, b: int, limit: int, store: VersionedTable
     table = _store(spark, store, "distance")
     if table.last_step() is None:
         table.commit(spark.createDataFrame([(int(a),)], ID_SCHEMA), step=0)
-    e = edges.select("src", "dst")
+    e = pinned_edges(edges, table)
     for hop in range(1, limit + 1):
         if table.folder(hop) is None:
             frontier = table.read(hop - 1, ID_SCHEMA)

@@ -1,27 +1,25 @@
 """Stored tables on a shared file system, without overwriting in place.
 
-A stored table is a folder of immutable data folders plus a small commit log
-(a Parquet table with one row per commit). Writing a new version never
-touches what readers are reading, a crash before the log row is written
-leaves an unreferenced folder that nothing reads, and a job that restarts
-finds its last completed step in the log. This is what lets the iterative
-jobs save progress after each step and resume, and lets "replace the table"
-keep earlier content readable until nobody needs it.
-
-Only the log, a handful of rows per table, is read on the driver; data
-stays in Spark.
+A stored table is a folder of immutable version folders. Writing a new
+version never touches what readers are reading, a crash part way leaves a
+folder without a commit mark that nothing reads, and a job that restarts
+finds its last completed step by listing the marks. This is what lets
+the iterative jobs save progress after each step and resume, and lets
+"replace the table" keep earlier content readable until nobody needs it.
+
+Only the listing of version folders is read on the driver; data stays in
+Spark.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "step long, folder string, committed_at timestamp"
+_VERSION = re.compile(r"/v([0-9]{8})-[0-9a-f]{8}$")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -51,22 +49,49 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 class VersionedTable:
-    """A table whose versions are immutable folders listed in a commit log."""
+    """A table whose versions are immutable folders, found by their commit marks.
+
+    Each version is written by one Spark job to a new folder named after its
+    step. Spark's output committer writes the folder's ``_SUCCESS`` file only
+    when the job commits, so a listing of those marks is the table's commit
+    log: a version that failed half way has no mark and is never read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_commits"
+        self._known: list[tuple[int, str]] | None = None
+
+    def _list_committed(self) -> list[tuple[int, str]]:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/v*-*/_SUCCESS")
+        fs = pattern.getFileSystem(conf)
+        found = fs.globStatus(pattern) or []
+        steps: dict[int, str] = {}
+        for status in found:
+            folder = status.getPath().getParent().toString()
+            m = _VERSION.search(folder)
+            if m:
+                step = int(m.group(1))
+                steps.setdefault(step, folder)
+                steps[step] = min(steps[step], folder)
+        return sorted(steps.items())
+
+    def _rows(self) -> list[dict]:
+        # One writer per table: the folder is listed once, then kept in step
+        # with this object's own commits.
+        if self._known is None:
+            self._known = self._list_committed()
+        return [{"step": s, "folder": f} for s, f in sorted(self._known)]
+
+    def refresh(self) -> None:
+        """Forget the cached listing, to see commits made by another writer."""
+        self._known = None
 
     def log(self) -> DataFrame:
-        """All commits (step, folder, committed_at); empty if none."""
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def _rows(self) -> list:
-        return self.log().orderBy("step").collect()
+        """All committed versions (step, folder)."""
+        return self.spark.createDataFrame([(r["step"], r["folder"]) for r in self._rows()], "step long, folder string")
 
     def last_step(self) -> int | None:
         """The highest committed step, or None for a table never written."""
@@ -83,7 +108,7 @@ class VersionedTable:
         return None
 
     def commit(self, df: DataFrame, step: int | None = None, fmt: str = "parquet", **options) -> int:
-        """Write ``df`` as a new version and log it; returns its step.
+        """Write ``df`` as a new version; returns its step.
 
         With an explicit ``step`` that is already committed, nothing is
         written: replaying a step is a no-op, which makes restarts and
@@ -94,10 +119,12 @@ class VersionedTable:
             step = (committed[-1] + 1) if committed else 0
         elif step in committed:
             return step
+        if step < 0:
+            raise ValueError("steps are non-negative")
         folder = f"{self.path}/v{step:08d}-{uuid.uuid4().hex[:8]}"
         df.write.format(fmt).options(**options).save(folder)
-        row = [(int(step), folder, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._rows()
+        self._known.append((int(step), folder))
         return step
 
     def read(self, step: int | None = None, schema: str | None = None) -> DataFrame | None:

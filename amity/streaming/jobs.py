@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -187,11 +187,13 @@ def pair_state(events: DataFrame) -> DataFrame:
     )
 
 
-MUTUAL = (F.col("fwd.action") == "follow") & (F.col("rev.action") == "follow")
+def is_mutual() -> Column:
+    """Both directions' last events are follows."""
+    return (F.col("fwd.action") == "follow") & (F.col("rev.action") == "follow")
 
 
 def pair_log(spark: SparkSession, work: str) -> KeyedLog:
-    return KeyedLog(spark, f"{work}/pairs", ["src", "dst"], PAIR_STATE, MUTUAL)
+    return KeyedLog(spark, f"{work}/pairs", ["src", "dst"], PAIR_STATE, is_mutual())
 
 
 def mutual_view(log: KeyedLog, upto: int | None = None) -> DataFrame:
@@ -208,8 +210,8 @@ def mutual_pairs_stream(spark: SparkSession, events_path: str, work: str, files_
 def _flipped_pairs(log: KeyedLog, batch: DataFrame, epoch: int) -> DataFrame:
     """Pairs of the batch whose mutual status changed: (src, dst, added)."""
     before = log.current(epoch - 1, keep_dead=True).join(batch.select("src", "dst"), ["src", "dst"], "left_semi")
-    was = before.select("src", "dst", MUTUAL.alias("was"))
-    now = batch.select("src", "dst", F.coalesce(MUTUAL, F.lit(False)).alias("now"))
+    was = before.select("src", "dst", is_mutual().alias("was"))
+    now = batch.select("src", "dst", F.coalesce(is_mutual(), F.lit(False)).alias("now"))
     return (
         now.join(was, ["src", "dst"], "left")
         .where(F.col("now") != F.coalesce(F.col("was"), F.lit(False)))
