@@ -229,3 +229,82 @@ drawn AS (
                 row_number() OVER (PARTITION BY source_file, line_no))) AS h
   FROM follows)
 SELECT CAST(row_number() OVER (ORDER BY h) AS INTEGER) AS pick, src AS id FROM drawn ORDER BY h LIMIT 5"""
+
+
+# ------------------------------------------------------------ follow events
+
+_WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+# Clean events: one row per event_id, action trimmed and lower-cased.
+EVENTS = f"""
+clean AS (
+  SELECT event_id, src_user, dst_user, lower(trim(action, {_WS})) AS action, event_time, ingest_time, client
+  FROM (SELECT DISTINCT ON (event_id) * FROM follow_events)
+  WHERE dst_user IS NOT NULL AND lower(trim(action, {_WS})) IN ('follow', 'unfollow')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY src_user, dst_user
+                               ORDER BY event_time DESC, ingest_time DESC, event_id DESC) AS rn
+  FROM clean),
+cur AS (SELECT src_user, dst_user, event_time AS followed_at FROM ranked WHERE rn = 1 AND action = 'follow'),
+mp AS (
+  SELECT a.src_user AS src, a.dst_user AS dst, greatest(a.followed_at, b.followed_at) AS since
+  FROM cur a JOIN cur b ON a.src_user = b.dst_user AND a.dst_user = b.src_user
+  WHERE a.src_user <= a.dst_user)
+"""
+
+CLEAN_EVENTS_SQL = f"WITH {EVENTS} SELECT event_id, src_user, dst_user, action, event_time, ingest_time, client FROM clean"
+CURRENT_FOLLOWS_SQL = f"WITH {EVENTS} SELECT src_user, dst_user, followed_at FROM cur"
+FOLLOWS_AS_OF_SQL = f"""WITH {EVENTS}, before AS (
+  SELECT *, row_number() OVER (PARTITION BY src_user, dst_user
+                               ORDER BY event_time DESC, ingest_time DESC, event_id DESC) AS k
+  FROM clean WHERE event_time <= TIMESTAMPTZ '2026-03-01 00:00:00+00')
+SELECT src_user, dst_user, event_time AS followed_at FROM before WHERE k = 1 AND action = 'follow'"""
+LATE_EVENTS_SQL = f"""WITH {EVENTS}
+SELECT event_id, src_user, dst_user, event_time, ingest_time,
+       CAST(floor((epoch_us(ingest_time) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay_seconds
+FROM clean WHERE epoch_us(ingest_time) - epoch_us(event_time) > 7200000000"""
+FOLLOW_SNAPSHOT_SQL = f"WITH {EVENTS} SELECT src_user::VARCHAR || ',' || dst_user::VARCHAR AS value FROM cur"
+CURRENT_MUTUAL_PAIRS_SQL = f"WITH {EVENTS} SELECT src, dst, since FROM mp"
+CURRENT_FOLLOWER_COUNTS_SQL = f"""WITH {EVENTS}, users AS (SELECT src_user AS id FROM cur UNION SELECT dst_user FROM cur)
+SELECT u.id,
+  (SELECT count(*) FROM cur c WHERE c.dst_user = u.id AND c.src_user <> u.id) AS followers,
+  (SELECT count(*) FROM cur c WHERE c.src_user = u.id AND c.dst_user <> u.id) AS following
+FROM users u"""
+HOURLY_FOLLOWS_SQL = f"""WITH {EVENTS}
+SELECT dst_user, date_trunc('hour', event_time) AS window_start, count(*) AS follows,
+       count(DISTINCT src_user) AS followers
+FROM clean WHERE action = 'follow' GROUP BY ALL"""
+DAILY_NEW_MUTUALS_SQL = f"""WITH {EVENTS},
+directed AS (
+  SELECT least(src_user, dst_user) AS a, greatest(src_user, dst_user) AS b,
+         src_user = least(src_user, dst_user) AS forward, action, event_time, ingest_time, event_id
+  FROM clean WHERE src_user <> dst_user),
+states AS (
+  SELECT a, b, event_time,
+    last_value(CASE WHEN forward THEN action END IGNORE NULLS) OVER w AS last_ab,
+    last_value(CASE WHEN NOT forward THEN action END IGNORE NULLS) OVER w AS last_ba
+  FROM directed
+  WINDOW w AS (PARTITION BY a, b ORDER BY event_time, ingest_time, event_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+flags AS (
+  SELECT a, b, event_time, coalesce(last_ab = 'follow' AND last_ba = 'follow', false) AS mutual,
+         row_number() OVER (PARTITION BY a, b ORDER BY event_time) AS pos
+  FROM states),
+marked AS (
+  SELECT a, b, event_time, mutual,
+         coalesce(lag(mutual) OVER (PARTITION BY a, b ORDER BY pos), false) AS before
+  FROM flags)
+SELECT CAST(event_time AS DATE) AS day, count(*) AS new_mutuals, count(DISTINCT (a, b)) AS pairs
+FROM marked WHERE mutual AND NOT before GROUP BY 1"""
+STREAM_ADJACENCY_SQL = f"""WITH {EVENTS}, ends AS (SELECT src AS id, dst AS friend FROM mp UNION SELECT dst, src FROM mp)
+SELECT id, list(friend ORDER BY friend) AS friends FROM ends GROUP BY id"""
+WATCHED_REACH_SQL = f"""WITH RECURSIVE {EVENTS}, req AS ({VALID_REQUESTS_SQL}),
+h AS (SELECT src, dst FROM mp WHERE src <> dst UNION SELECT dst, src FROM mp WHERE src <> dst),
+want AS (SELECT source, max(hops) AS depth FROM req GROUP BY source),
+each_walk(seed, id, hop, depth) AS (
+  SELECT source, source, 0, depth FROM want
+  UNION SELECT w.seed, e.dst, w.hop + 1, w.depth FROM each_walk w JOIN h e ON e.src = w.id WHERE w.hop < w.depth),
+firsts AS (SELECT seed, id, min(hop) AS hop FROM each_walk GROUP BY seed, id)
+SELECT r.request_id, r.source, r.hops,
+       (SELECT count(*) FROM firsts f WHERE f.seed = r.source AND f.hop <= r.hops) AS reached
+FROM req r"""
