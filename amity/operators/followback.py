@@ -88,8 +88,12 @@ def labelled_follows(events: DataFrame, horizon_days: int = 7) -> tuple[DataFram
     return examples, firsts
 
 
-def train(events: DataFrame, horizon_days: int = 7, holdout_percent: int = 20) -> tuple[PipelineModel, float]:
-    """Fit the model on labelled follows; returns it with its held-out ROC AUC."""
+def train(events: DataFrame, horizon_days: int = 7, holdout_percent: int = 20) -> tuple[PipelineModel, dict]:
+    """Fit the model on labelled follows.
+
+    Returns the model and its held-out metrics: ROC AUC, the observed
+    follow-back rate and the mean predicted score.
+    """
     examples, firsts = labelled_follows(events, horizon_days)
     cutoff = examples.agg(F.percentile_approx(F.unix_micros("t"), 0.5).alias("c")).first()["c"]
     users = user_features(firsts, F.timestamp_micros(F.lit(cutoff)))
@@ -105,8 +109,12 @@ def train(events: DataFrame, horizon_days: int = 7, holdout_percent: int = 20) -
         ]
     )
     model = pipeline.fit(training)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(held_out))
-    return model, float(auc)
+    predicted = model.transform(held_out)
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(predicted)
+    rates = predicted.agg(
+        F.avg("label").alias("rate"), F.avg(vector_to_array("probability")[1]).alias("mean_score"), F.count(F.lit(1)).alias("n")
+    ).first()
+    return model, {"auc": float(auc), "rate": float(rates["rate"]), "mean_score": float(rates["mean_score"]), "n": rates["n"]}
 
 
 def score_open_follows(events: DataFrame, horizon_days: int = 7) -> DataFrame:

@@ -308,3 +308,33 @@ firsts AS (SELECT seed, id, min(hop) AS hop FROM each_walk GROUP BY seed, id)
 SELECT r.request_id, r.source, r.hops,
        (SELECT count(*) FROM firsts f WHERE f.seed = r.source AND f.hop <= r.hops) AS reached
 FROM req r"""
+
+
+FRIEND_SUGGESTIONS_SQL = f"""WITH {FOLLOWS},
+deg AS (SELECT src AS w, count(*) AS d FROM graph GROUP BY src),
+paths AS (
+  SELECT a.dst AS u, b.dst AS v, count(*) AS common
+  FROM graph a JOIN graph b ON a.src = b.src
+  WHERE a.dst <> b.dst AND a.src IN (SELECT w FROM deg WHERE d <= 1000)
+  GROUP BY 1, 2),
+fresh AS (SELECT * FROM paths p WHERE NOT EXISTS (SELECT 1 FROM graph g WHERE g.src = p.u AND g.dst = p.v)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY u ORDER BY common DESC, v) AS rank FROM fresh)
+SELECT u AS id, v AS suggested, common, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""
+TRIAL_REACH_SQL = f"""WITH RECURSIVE {FOLLOWS},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file, line_no) AS copy FROM follows),
+drawn AS (SELECT src, dst, md5(concat_ws(':', 42, source_file, line_no, copy)) AS h FROM numbered),
+sample AS (SELECT DISTINCT src, dst FROM drawn WHERE CAST(('0x' || substr(h, 1, 8)) AS BIGINT) < 0.1 * 4294967296),
+smutual AS (SELECT a.src, a.dst FROM sample a JOIN sample b ON a.src = b.dst AND a.dst = b.src),
+picks AS (SELECT CAST(row_number() OVER (ORDER BY h) AS INTEGER) AS pick, src AS id FROM drawn ORDER BY h LIMIT 5),
+each_walk(seed, id, hop) AS (
+  SELECT DISTINCT id, id, 0 FROM picks
+  UNION SELECT w.seed, e.dst, w.hop + 1 FROM each_walk w JOIN smutual e ON e.src = w.id WHERE w.hop < 3)
+SELECT p.pick, p.id, (SELECT count(DISTINCT id) FROM each_walk w WHERE w.seed = p.id) AS reached FROM picks p"""
+TWO_HOP_REACH_SQL = f"""WITH {FOLLOWS},
+users AS (SELECT src AS id FROM mutual UNION SELECT dst FROM mutual),
+ball AS (
+  SELECT id AS u, id AS w FROM users
+  UNION SELECT src, dst FROM graph
+  UNION SELECT a.src, b.dst FROM graph a JOIN graph b ON a.dst = b.src)
+SELECT u AS id, count(*) AS reached FROM ball GROUP BY u"""
