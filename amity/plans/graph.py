@@ -156,7 +156,7 @@ def load_edge_table(spark: SparkSession, folder: str, user: int = 41) -> DataFra
     """The keyed edge table stored by the load job, read back."""
     table_path = new_folder(spark, "edge-table")
     load_edge_table_job(spark, f"{folder}/follow_lines.parquet", table_path, table_path + ".seen", user)
-    return VersionedTable(spark, table_path).read()
+    return sinks.read_stored(VersionedTable(spark, table_path))
 
 
 def _load_adjacency(spark: SparkSession, folder: str, user: int, undirected: bool, ranges: int | None) -> DataFrame:
@@ -164,7 +164,7 @@ def _load_adjacency(spark: SparkSession, folder: str, user: int, undirected: boo
     load_adjacency_job(
         spark, f"{folder}/pair_lines.parquet", table_path, table_path + ".seen", user, undirected, ranges
     )
-    return VersionedTable(spark, table_path).read()
+    return sinks.read_stored(VersionedTable(spark, table_path))
 
 
 def load_undirected_adjacency(spark: SparkSession, folder: str, user: int = 41) -> DataFrame:

@@ -63,17 +63,32 @@ def edge_table(mutual: DataFrame) -> DataFrame:
 
 
 def store_ordered(df: DataFrame, table: VersionedTable, key: str, ranges: int | None = 10) -> int:
-    """Commit ``df`` as the new version of ``table``, ordered by ``key``.
+    """Commit ``df`` as the new version of ``table``, globally ordered by ``key``.
 
-    With ``ranges``, the version holds that many key ranges, each sorted, like
-    a table pre-split at fixed bounds; with None, Spark samples the bounds
-    for one global sort.
+    With ``ranges``, the version is split into that many contiguous key
+    ranges, one ``key_range`` folder each, like a table pre-split at fixed
+    bounds. Each range is written by many sorted partitions, not one task,
+    so the write parallelism follows the cluster, not the number of ranges.
+    With None, Spark samples the bounds for one global sort.
     """
-    if ranges:
-        ordered = df.repartitionByRange(int(ranges), key).sortWithinPartitions(key)
-    else:
-        ordered = df.orderBy(key)
-    return table.commit(ordered)
+    spark = df.sparkSession
+    if not ranges:
+        return table.commit(df.orderBy(key))
+    ranges = int(ranges)
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(ranges, -(-wanted // ranges) * ranges)
+    ordered = (
+        df.repartitionByRange(parts, key)
+        .withColumn("key_range", (F.spark_partition_id() * ranges / parts).cast("int"))
+        .sortWithinPartitions("key_range", key)
+    )
+    return table.commit(ordered, partitionBy="key_range")
+
+
+def read_stored(table: VersionedTable) -> DataFrame:
+    """The latest version of a stored table without its storage columns."""
+    df = table.read()
+    return df.drop("key_range") if df is not None else df
 
 
 def write_edge_table(mutual: DataFrame, table: VersionedTable, ranges: int | None = 10) -> int:

@@ -107,7 +107,9 @@ class VersionedTable:
                 return r["folder"]
         return None
 
-    def commit(self, df: DataFrame, step: int | None = None, fmt: str = "parquet", **options) -> int:
+    def commit(
+        self, df: DataFrame, step: int | None = None, fmt: str = "parquet", partitionBy: str | None = None, **options
+    ) -> int:
         """Write ``df`` as a new version; returns its step.
 
         With an explicit ``step`` that is already committed, nothing is
@@ -122,7 +124,10 @@ class VersionedTable:
         if step < 0:
             raise ValueError("steps are non-negative")
         folder = f"{self.path}/v{step:08d}-{uuid.uuid4().hex[:8]}"
-        df.write.format(fmt).options(**options).save(folder)
+        writer = df.write.format(fmt).options(**options)
+        if partitionBy:
+            writer = writer.partitionBy(partitionBy)
+        writer.save(folder)
         self._rows()
         self._known.append((int(step), folder))
         return step

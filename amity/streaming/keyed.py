@@ -22,8 +22,17 @@ from amity.sources.tables import VersionedTable
 class KeyedLog:
     """A table keyed by ``keys``, written as steps of changed rows."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, live: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        schema: str,
+        live: Column | None = None,
+        compact_every: int = 25,
+    ):
         self.spark = spark
+        self.compact_every = compact_every
         self.keys = keys
         self.schema = schema
         self.live = live
@@ -31,8 +40,14 @@ class KeyedLog:
         self.snapshots = VersionedTable(spark, f"{path}/snapshots")
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        """Record the new values of the keys in ``rows`` as step ``epoch``."""
+        """Record the new values of the keys in ``rows`` as step ``epoch``.
+
+        Every ``compact_every`` epochs the live table is also written as a
+        snapshot, so reads stay in proportion to the table, not its history.
+        """
         self.changes.commit(rows, step=epoch)
+        if self.compact_every and epoch % self.compact_every == self.compact_every - 1:
+            self.compact(epoch)
 
     def _values(self) -> list[str]:
         empty = self.spark.createDataFrame([], self.schema)
