@@ -39,12 +39,17 @@ def sample_rows(df: DataFrame, percentage: float = 50.0, seed: int | None = None
 def number_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
     """Number identical rows 1, 2, ... in a ``copy`` column.
 
-    Rows with the same identity are interchangeable, so which copy gets
-    which number does not matter. Windows over one identity hold only its
-    copies; a key that repeats many times would form one large window.
+    Identical rows are interchangeable, so which copy gets which number does
+    not matter. One hash aggregation counts each distinct row, with a
+    map-side partial count that collapses a heavily repeated row before the
+    shuffle, and the count is expanded back into numbered copies; there is
+    no sort and no window. ``identity`` must be among the row's columns.
     """
-    w = Window.partitionBy(*identity).orderBy(*identity)
-    return rows.withColumn("copy", F.row_number().over(w))
+    missing = [c for c in identity if c not in rows.columns]
+    if missing:
+        raise ValueError(f"identity columns not in the rows: {missing}")
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_m"))
+    return counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("copy"))
 
 
 def keyed_draw(rows: DataFrame, seed: int, identity: list[str]) -> DataFrame:

@@ -133,9 +133,10 @@ def reach_count_from_user_job(
 ) -> DataFrame:
     """Count users within ``hops`` mutual friendships of ``source``.
 
-    Writes the adjacency table, the malformed lines, and each hop's new ids
-    under ``work``; a rerun with the same ``work`` restarts after the last
-    completed hop and gives the same count.
+    Writes the adjacency table, the malformed lines, each hop's new ids and
+    the final visited set (``work/seen``) under ``work``; a rerun with the
+    same ``work`` restarts after the last completed hop and gives the same
+    count.
     """
     from amity.operators.adjacency import adjacency_undirected
     from amity.operators.edges import mutual_edges, undirected_graph
@@ -151,7 +152,10 @@ def reach_count_from_user_job(
     graph = graph_table.read(0)
     seeds = spark.createDataFrame([(int(source),)], "id long")
     found = traversal.reach(graph, seeds, hops, VersionedTable(spark, work + "/visited"))
-    return found.agg(F.count(F.lit(1)).alias("reached"))
+    seen = VersionedTable(spark, work + "/seen")
+    if seen.last_step() is None:
+        seen.commit(found.select("id"), step=0)
+    return traversal.count_seen(seen.read(0, "id long")).select(F.col("seen").alias("reached"))
 
 
 def reach_count_from_user(spark: SparkSession, folder: str, source: int = 41, hops: int = 3) -> DataFrame:
