@@ -24,13 +24,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Same, without anchors, for building patterns of whole lines.
+ID_FIELD = r"[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*"
+
+
 def parse_id(c: Column | str) -> Column:
     """Parse id text to a long, or null when it is not a valid id.
 
     Valid: optional '+' or '-', then ASCII digits, inside the signed 64-bit
     range, leading zeros allowed, surrounded by optional ASCII white space.
+    One anchored match checks the shape; Spark's own cast then reads the
+    number and gives null outside the 64-bit range.
     """
-    return F.regexp_extract(_col(c), ID_TEXT, 1).try_cast("bigint")
+    col = _col(c)
+    return F.when(col.rlike(ID_TEXT), col.try_cast("bigint"))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -49,7 +56,7 @@ def parse_id_list(c: Column | str, sep: str = ",") -> Column:
     A null list gives an empty array.
     """
     items = F.split(F.coalesce(_col(c), F.lit("")), sep)
-    parsed = F.transform(items, lambda x: F.regexp_extract(x, ID_TEXT, 1).try_cast("bigint"))
+    parsed = F.transform(items, lambda x: F.when(x.rlike(ID_TEXT), x.try_cast("bigint")))
     return F.filter(parsed, lambda x: x.isNotNull())
 
 

@@ -115,7 +115,7 @@ def parse_follow_lines_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_pair_lines_query(spark: SparkSession, folder: str, mode: str = "drop") -> DataFrame:
     """Typed pairs with their file and line, one per valid pair line."""
-    return parse_pair_lines(read_table(spark, folder, "pair_lines"), mode).rows
+    return parse_pair_lines(inputs.line_table(spark, folder, "pair_lines"), mode).rows
 
 
 def canonical_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,7 +267,7 @@ def malformed_line_summary(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     follow = summary(judge_follow_lines(inputs.follow_lines(spark, folder)), "follow_lines")
-    pair = summary(judge_pair_lines(read_table(spark, folder, "pair_lines"), "drop"), "pair_lines")
+    pair = summary(judge_pair_lines(inputs.line_table(spark, folder, "pair_lines"), "drop"), "pair_lines")
     return follow.unionByName(pair).select(
         "table_name", "source_file", F.col("lines").cast("long"), F.col("malformed").cast("long"), F.col("blank").cast("long")
     )

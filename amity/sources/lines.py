@@ -16,10 +16,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.functions.ids import is_blank, parse_id, parse_id_list
+from amity.functions.ids import ID_FIELD, is_blank, parse_id, parse_id_list
 
 REJECT_COLUMNS = ["source_file", "line_no", "value", "reason"]
 
+# A follow line: two ids, then optionally more fields of anything.
+FOLLOW_SHAPE = rf"(?s)^{ID_FIELD},{ID_FIELD}(,.*)?$"
+
+# A pair line: two ids separated by a tab. Fields never hold a tab, so the
+# white space around an id is space, CR or LF. Trailing empty fields are
+# allowed; 'fail' mode also allows further fields of anything.
+_PAIR_ID = r"[ \r\n]*[+-]?[0-9]+[ \r\n]*"
+PAIR_SHAPE_DROP = rf"^{_PAIR_ID}\t{_PAIR_ID}\t*$"
+PAIR_SHAPE_FAIL = rf"(?s)^{_PAIR_ID}\t{_PAIR_ID}(\t.*)?$"
+
 
 @dataclass(frozen=True)
 class Parsed:
@@ -75,19 +85,22 @@ def judge_follow_lines(lines: DataFrame) -> DataFrame:
 
     A line is ``src,dst``: at least two comma-separated fields, the first two
     each a valid id (see :func:`amity.functions.ids.parse_id`); later fields
-    are ignored whatever they hold.
+    are ignored whatever they hold. A valid line costs one anchored match
+    and two casts; the reason of a bad line is worked out only for it.
     """
     v = F.col("value")
-    has_sep = F.instr(v, ",") > 0
+    shape = v.rlike(FOLLOW_SHAPE)
     first = F.substring_index(v, ",", 1)
     second = F.substring_index(F.substring_index(v, ",", 2), ",", -1)
-    src = F.when(has_sep, parse_id(first))
-    dst = F.when(has_sep, parse_id(second))
+    src = F.when(shape, first.try_cast("bigint"))
+    dst = F.when(shape, second.try_cast("bigint"))
+    has_sep = F.instr(v, ",") > 0
     reason = (
-        F.when(v.isNull() | is_blank(v), F.lit("blank"))
+        F.when(src.isNotNull() & dst.isNotNull(), F.lit(None).cast("string"))
+        .when(v.isNull() | is_blank(v), F.lit("blank"))
         .when(~has_sep, F.lit("one field"))
-        .when(src.isNull(), F.lit("bad first id"))
-        .when(dst.isNull(), F.lit("bad second id"))
+        .when(parse_id(first).isNull(), F.lit("bad first id"))
+        .otherwise(F.lit("bad second id"))
     )
     return lines.select("source_file", "line_no", "value", src.alias("src"), dst.alias("dst"), reason.alias("reason"))
 
@@ -102,21 +115,27 @@ def judge_pair_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
 
     Empty fields at the end are removed first. In ``'drop'`` mode a line must
     then hold exactly two fields; in ``'fail'`` mode at least two, and later
-    ones are ignored.
+    ones are ignored. A valid line costs one anchored match and two casts;
+    the reason of a bad line is worked out only for it.
     """
     if mode not in ("drop", "fail"):
         raise ValueError(f"mode must be 'drop' or 'fail', not {mode!r}")
     v = F.col("value")
-    s = F.regexp_replace(v, "\t+$", "")
-    tabs = F.length(s) - F.length(F.replace(s, F.lit("\t"), F.lit("")))
-    first = F.substring_index(s, "\t", 1)
-    second = F.substring_index(F.substring_index(s, "\t", 2), "\t", -1)
-    src = F.when(tabs >= 1, parse_id(first))
-    dst = F.when(tabs >= 1, parse_id(second))
-    reason = F.when(v.isNull() | is_blank(v), F.lit("blank")).when(tabs < 1, F.lit("one field"))
+    shape = v.rlike(PAIR_SHAPE_DROP if mode == "drop" else PAIR_SHAPE_FAIL)
+    src = F.when(shape, F.substring_index(v, "\t", 1).try_cast("bigint"))
+    dst = F.when(shape, F.substring_index(F.substring_index(v, "\t", 2), "\t", -1).try_cast("bigint"))
+    stripped = F.regexp_replace(v, "\t+$", "")
+    tabs = F.length(stripped) - F.length(F.replace(stripped, F.lit("\t"), F.lit("")))
+    reason = (
+        F.when(src.isNotNull() & dst.isNotNull(), F.lit(None).cast("string"))
+        .when(v.isNull() | is_blank(v), F.lit("blank"))
+        .when(tabs < 1, F.lit("one field"))
+    )
     if mode == "drop":
         reason = reason.when(tabs > 1, F.lit("extra fields"))
-    reason = reason.when(src.isNull(), F.lit("bad first id")).when(dst.isNull(), F.lit("bad second id"))
+    reason = reason.when(parse_id(F.substring_index(stripped, "\t", 1)).isNull(), F.lit("bad first id")).otherwise(
+        F.lit("bad second id")
+    )
     return lines.select("source_file", "line_no", "value", src.alias("src"), dst.alias("dst"), reason.alias("reason"))
 
 
