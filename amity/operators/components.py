@@ -61,6 +61,20 @@ def small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """One aggregation: no node has two parents, and no parent has a parent."""
+    marks = e.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.lit(1).alias("parents"), F.lit(False).alias("is_parent")),
+                F.struct(F.col("dst").alias("id"), F.lit(0).alias("parents"), F.lit(True).alias("is_parent")),
+            )
+        )
+    )
+    per_node = marks.groupBy("id").agg(F.sum("parents").alias("parents"), F.bool_or("is_parent").alias("is_parent"))
+    return per_node.where((F.col("parents") > 1) | ((F.col("parents") == 1) & F.col("is_parent"))).isEmpty()
+
+
 def connected_components(
     pairs: DataFrame,
     store: VersionedTable | str | None = None,
@@ -72,6 +86,10 @@ def connected_components(
     """
     spark = pairs.sparkSession
     table = store if isinstance(store, VersionedTable) else VersionedTable(spark, store or new_folder(spark, "components"))
+    pinned = VersionedTable(spark, table.path + ".pairs")
+    if pinned.last_step() is None:
+        pinned.commit(pairs.select("src", "dst"), step=0)
+    pairs = pinned.read(0, EDGE_SCHEMA)
     nodes = pairs.select(F.inline(F.array(F.struct(F.col("src").alias("id")), F.struct(F.col("dst").alias("id"))))).distinct()
     last = table.last_step()
     if last is None:
@@ -85,12 +103,8 @@ def connected_components(
         e = table.read(step, EDGE_SCHEMA)
         # Done when the edges form stars: each child has one parent, and no
         # parent has a parent of its own.
-        if step > 0:
-            parents = e.select(F.col("dst").alias("src")).distinct()
-            deep = e.join(parents, "src", "left_semi")
-            forked = e.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            if deep.isEmpty() and forked.isEmpty():
-                break
+        if step > 0 and _is_star_forest(e):
+            break
         table.commit(small_star(large_star(e)), step=step + 1)
         step += 1
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.operators import traversal
-from amity.operators.edges import neighbors
+from amity.operators.edges import neighbors, undirected_graph
 from amity.plans import inputs
 from amity.sources import sinks
 from amity.sources.lines import normalize_seen_keys as normalize_keys
@@ -145,10 +145,15 @@ def reach_count_from_user_job(
     parsed = parse_follow_lines(inputs.load_lines(spark, lines_path))
     graph_table = VersionedTable(spark, work + "/graph")
     if graph_table.last_step() is None:
-        mutual = mutual_edges(parsed.rows)
-        graph_table.commit(undirected_graph(mutual), step=0)
+        # The mutual pairs are computed once; the graph and the adjacency
+        # table are both derived from the stored copy.
+        pairs_table = VersionedTable(spark, work + "/mutual")
+        if pairs_table.last_step() is None:
+            pairs_table.commit(mutual_edges(parsed.rows), step=0)
+        mutual = pairs_table.read(0, "src long, dst long")
         sinks.write_adjacency_table(adjacency_undirected(mutual), VersionedTable(spark, work + "/adjacency"))
-        parsed.rejects.write.mode("append").parquet(work + "/quarantine")
+        VersionedTable(spark, work + "/quarantine").commit(parsed.rejects, step=0)
+        graph_table.commit(undirected_graph(mutual), step=0)
     graph = graph_table.read(0)
     seeds = spark.createDataFrame([(int(source),)], "id long")
     found = traversal.reach(graph, seeds, hops, VersionedTable(spark, work + "/visited"))
@@ -284,8 +289,11 @@ def multi_source_reach_job(spark: SparkSession, folder: str, work: str) -> DataF
     done = answers.read_all(schema).select("request_id")
     todo = parsed.rows.join(done, "request_id", "left_anti")
     if not todo.isEmpty():
-        mutual = inputs.mutual_pairs(spark, folder)
-        graph = inputs.friendship_graph(spark, folder)
+        pairs_table = VersionedTable(spark, work + "/mutual")
+        if pairs_table.last_step() is None:
+            pairs_table.commit(inputs.mutual_pairs(spark, folder), step=0)
+        mutual = pairs_table.read(0, "src long, dst long")
+        graph = undirected_graph(mutual)
         answers.commit(answer_requests(graph, mutual, todo, work + f"/search-{answers.last_step() or 0}"))
     return answers.read_all(schema).drop("step")
 
