@@ -25,32 +25,17 @@ from amity.sources.lines import (
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it yields fewer splits.
-
-    Parsing a line costs more than reading it, so a few large unsplittable
-    files (one row group each) would leave most cores idle. Inputs with at
-    least as many splits as cores, which is every input at scale, are left
-    as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash of each line's identity: deterministic on retry, no sort.
-        return df.repartition(cores, F.xxhash64("source_file", "line_no", "value"))
-    return df
-
-
 def load_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw line rows from a Parquet line table or from a folder of text files."""
     p = path.rstrip("/")
     if p.endswith(".parquet"):
-        return spread(spark.read.parquet(p))
-    return spread(read_text_lines(spark, p))
+        return spark.read.parquet(p)
+    return read_text_lines(spark, p)
 
 
 def line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw line table of the folder, spread over the cores."""
-    return spread(read_table(spark, folder, name))
+    """A raw line table of the folder (source_file, line_no, value)."""
+    return read_table(spark, folder, name)
 
 
 def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
