@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--strict", action="store_true")
 
     p = sub.add_parser("count-seen", help="print the size of a visited set")
-    p.add_argument("seen", help="a stored visited set (versioned table folder)")
+    p.add_argument("seen", nargs="?", help="a stored visited set (versioned table folder); default: WORK_ROOT/seen")
 
     p = sub.add_parser("list-neighbors", help="write the users paired with SOURCE, one per line")
     p.add_argument("input")
@@ -105,7 +105,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "count-seen":
         from amity.operators.traversal import count_seen
 
-        print(f"seen: {count_seen(VersionedTable(spark, args.seen).read(schema='id long')).first()['seen']}")
+        from amity.sources.tables import work_root
+
+        path = args.seen or f"{work_root(spark)}/seen"
+        print(f"seen: {count_seen(VersionedTable(spark, path).read(schema='id long')).first()['seen']}")
     elif args.job == "list-neighbors":
         reach.list_neighbors_job(spark, args.input, args.output, args.source)
     elif args.job == "closure-round":

@@ -134,7 +134,8 @@ def reach_count_from_user_job(
     """Count users within ``hops`` mutual friendships of ``source``.
 
     Writes the adjacency table, the malformed lines, each hop's new ids and
-    the final visited set (``work/seen``) under ``work``; a rerun with the
+    the visited set after ``hops`` hops (version ``hops`` of ``work/seen``)
+    under ``work``; a rerun with the
     same ``work`` restarts after the last completed hop and gives the same
     count.
     """
@@ -157,10 +158,10 @@ def reach_count_from_user_job(
     graph = graph_table.read(0)
     seeds = spark.createDataFrame([(int(source),)], "id long")
     found = traversal.reach(graph, seeds, hops, VersionedTable(spark, work + "/visited"))
+    # The visited set after k hops is stored as version k of the seen table.
     seen = VersionedTable(spark, work + "/seen")
-    if seen.last_step() is None:
-        seen.commit(found.select("id"), step=0)
-    return traversal.count_seen(seen.read(0, "id long")).select(F.col("seen").alias("reached"))
+    seen.commit(found.select("id"), step=hops)
+    return traversal.count_seen(seen.read(hops, "id long")).select(F.col("seen").alias("reached"))
 
 
 def reach_count_from_user(spark: SparkSession, folder: str, source: int = 41, hops: int = 3) -> DataFrame:
