@@ -104,7 +104,6 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.job == "count-seen":
         from amity.operators.traversal import count_seen
-
         from amity.sources.tables import work_root
 
         path = args.seen or f"{work_root(spark)}/seen"

@@ -180,3 +180,39 @@ def reciprocity_summary(judged: DataFrame) -> DataFrame:
         F.col("self_follows").cast("long"),
         F.coalesce(F.col("malformed"), F.lit(0)).cast("long").alias("malformed"),
     )
+
+
+def triangle_counts(common: DataFrame) -> DataFrame:
+    """(id, triangles): triangles through each user, from shared-friend counts.
+
+    Each triangle through u is counted once at each of u's two edges in it,
+    so a user's triangles are half the sum of ``common`` over its pairs.
+    """
+    ends = common.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("src").alias("id"), F.col("common")),
+                F.struct(F.col("dst").alias("id"), F.col("common")),
+            )
+        )
+    )
+    return ends.groupBy("id").agg((F.sum("common") / 2).cast("long").alias("triangles"))
+
+
+def follow_skew(follows: DataFrame, n: int = 10) -> DataFrame:
+    """(rank, id, lines, share): the n users named by the most follow lines.
+
+    ``lines`` counts valid follow rows with the user as dst, repeats
+    included; ``share`` is their fraction of all valid rows. Both counts are
+    partial aggregations; only n rows are ranked.
+    """
+    per_user = follows.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("lines"))
+    total = follows.agg(F.count(F.lit(1))).first()[0] or 0
+    top = per_user.orderBy(F.col("lines").desc(), F.col("id").asc()).limit(n)
+    w = Window.orderBy(F.col("lines").desc(), F.col("id").asc())
+    return top.select(
+        F.row_number().over(w).cast("int").alias("rank"),
+        "id",
+        F.col("lines").cast("long"),
+        (F.col("lines") / F.lit(max(total, 1))).cast("double").alias("share"),
+    )

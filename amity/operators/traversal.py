@@ -120,25 +120,39 @@ def walk_frontier(
     seeds: DataFrame,
     hops: int,
     store: VersionedTable | str | None = None,
+    as_text: bool = False,
 ) -> DataFrame:
     """The unpruned frontier after ``hops`` steps: ends of walks of exactly k steps.
 
-    Each hop's frontier is saved as a step of ``store``; a rerun resumes from
-    the last saved frontier. Once a frontier is empty every later one is.
+    Each hop's frontier is saved as a step of ``store`` (as one id per text
+    line with ``as_text``, the form a frontier file has); a rerun resumes
+    from the last saved frontier. Once a frontier is empty every later one
+    is.
     """
     if hops < 0:
         raise ValueError("hops must be >= 0")
     spark = edges.sparkSession
     table = _store(spark, store, "frontier")
+
+    def save(df: DataFrame, step: int) -> None:
+        if as_text:
+            table.commit(df.select(F.col("id").cast("string").alias("value")), step=step, fmt="text")
+        else:
+            table.commit(df, step=step)
+
+    def load(step: int) -> DataFrame:
+        if not as_text:
+            return table.read(step, ID_SCHEMA)
+        return spark.read.text(table.folder(step)).select(F.col("value").cast("long").alias("id"))
+
     last = table.last_step()
     if last is None:
-        table.commit(seeds.select(F.col("id").cast("long")).where(F.col("id").isNotNull()).distinct(), step=0)
+        save(seeds.select(F.col("id").cast("long")).where(F.col("id").isNotNull()).distinct(), 0)
         last = 0
     e = pinned_edges(edges, table)
     for hop in range(last + 1, hops + 1):
-        frontier = table.read(hop - 1, ID_SCHEMA)
-        table.commit(expand_frontier(e, frontier), step=hop)
-    return table.read(min(hops, table.last_step()), ID_SCHEMA)
+        save(expand_frontier(e, load(hop - 1)), hop)
+    return load(min(hops, table.last_step()))
 
 
 def reach_from_each(

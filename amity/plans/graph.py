@@ -282,3 +282,13 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Users and mutual pairs per connected component."""
     mutual = inputs.mutual_pairs(spark, folder)
     return sizes_of_components(mutual, components_of(mutual))
+
+
+def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of the mutual-friendship graph through each user."""
+    return stats.triangle_counts(stats.common_friends(inputs.mutual_pairs(spark, folder)))
+
+
+def follow_skew_report(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The most-followed users and their share of all valid follow lines."""
+    return stats.follow_skew(inputs.follows(spark, folder), n)

@@ -90,8 +90,13 @@ def expand_one_hop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def walk_frontier(spark: SparkSession, folder: str, hops: int = 3) -> DataFrame:
-    """Ends of walks of exactly ``hops`` steps from the start users."""
-    return traversal.walk_frontier(inputs.list_edges(spark, folder), inputs.start_users(spark, folder), hops)
+    """Ends of walks of exactly ``hops`` steps from the start users.
+
+    Each hop's frontier is written as a frontier file, one id per line.
+    """
+    return traversal.walk_frontier(
+        inputs.list_edges(spark, folder), inputs.start_users(spark, folder), hops, as_text=True
+    )
 
 
 def reach_with_hops(spark: SparkSession, folder: str, hops: int = 3) -> DataFrame:

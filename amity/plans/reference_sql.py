@@ -338,3 +338,10 @@ ball AS (
   UNION SELECT src, dst FROM graph
   UNION SELECT a.src, b.dst FROM graph a JOIN graph b ON a.dst = b.src)
 SELECT u AS id, count(*) AS reached FROM ball GROUP BY u"""
+TRIANGLES_SQL = f"""WITH cf AS ({COMMON_FRIENDS_SQL}),
+ends AS (SELECT src AS id, common FROM cf UNION ALL SELECT dst, common FROM cf)
+SELECT id, CAST(sum(common) / 2 AS BIGINT) AS triangles FROM ends GROUP BY id"""
+FOLLOW_SKEW_SQL = f"""WITH {FOLLOWS}, per AS (SELECT dst AS id, count(*) AS lines FROM follows GROUP BY dst)
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, id) AS INTEGER) AS rank, id, lines,
+       lines / (SELECT count(*) FROM follows) AS share
+FROM per ORDER BY lines DESC, id LIMIT 10"""

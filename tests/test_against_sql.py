@@ -52,6 +52,8 @@ CASES = [
     (reach.multi_source_reach, ref.REQUEST_ANSWERS_SQL),
     (samples.sample_follows_keyed, ref.KEYED_SAMPLE_SQL),
     (samples.pick_random_users, ref.RANDOM_PICKS_SQL),
+    (graph.triangle_count, ref.TRIANGLES_SQL),
+    (graph.follow_skew_report, ref.FOLLOW_SKEW_SQL),
 ]
 
 
