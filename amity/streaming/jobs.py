@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from amity.sources.tables import VersionedTable
 from amity.streaming import replay
-from amity.streaming.keyed import KeyedLog
+from amity.streaming.keyed import DeltaLog, KeyedLog
 from amity.streaming.source import EVENT_SCHEMA, clean, corrupt_reason, last_event, normalized_action, read_events, run
 
 LAST = "struct<event_time:timestamp,ingest_time:timestamp,event_id:bigint,action:string>"
@@ -116,32 +116,37 @@ def late_events(events: DataFrame, threshold_seconds: int = 7200) -> DataFrame:
 COUNT_STATE = "id long, followers long, following long, self long"
 
 
+def _event_rows(events: DataFrame) -> DataFrame:
+    return events.select(
+        "src_user",
+        "dst_user",
+        F.unix_micros("event_time").alias("t"),
+        F.unix_micros("ingest_time").alias("g"),
+        F.col("event_id").alias("i"),
+        F.when(F.col("action") == "follow", 1).otherwise(0).alias("a"),
+    )
+
+
+def follow_flips(events: DataFrame) -> DataFrame:
+    """(src_user, dst_user, d): +1 when a pair starts following, -1 when it stops.
+
+    The state store keeps each pair's last event, so a batch emits changes
+    without reading any stored table.
+    """
+    return _event_rows(clean(events)).groupBy("src_user", "dst_user").applyInPandasWithState(
+        replay.follow_flips, replay.FOLLOW_FLIPS, replay.LAST_FOLLOW, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def follower_counts_stream(spark: SparkSession, events_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep each user's current follower and following counts.
 
-    Each batch compares the new last event of every touched pair with the
-    state before the batch, turns changes of follow status into +1/-1 per
-    user, and upserts the counts of the touched users only.
+    Each batch turns the pairs whose follow status changed into +1/-1 per
+    user and appends them to a counter log; the counts are the sums.
     """
-    pairs = follow_log(spark, work)
-    counts = KeyedLog(
-        spark, f"{work}/counts", ["id"], COUNT_STATE, (F.col("followers") + F.col("following") + F.col("self")) > 0
-    )
-    last = clean(read_events(spark, events_path, files_per_batch)).groupBy("src_user", "dst_user").agg(
-        F.max(last_event()).alias("last")
-    )
+    counts = DeltaLog(spark, f"{work}/counts", ["id"], COUNT_STATE)
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        pairs.write(batch, epoch)
-        keys = batch.select("src_user", "dst_user")
-        before = pairs.current(epoch - 1, keep_dead=True).join(keys, ["src_user", "dst_user"], "left_semi")
-        was = before.select("src_user", "dst_user", (F.col("last.action") == "follow").alias("was"))
-        flips = (
-            batch.select("src_user", "dst_user", (F.col("last.action") == "follow").alias("now"))
-            .join(was, ["src_user", "dst_user"], "left")
-            .select("src_user", "dst_user", (F.col("now").cast("int") - F.coalesce(F.col("was"), F.lit(False)).cast("int")).alias("d"))
-            .where(F.col("d") != 0)
-        )
+    def on_batch(flips: DataFrame, epoch: int) -> None:
         loop = F.col("src_user") == F.col("dst_user")
         deltas = flips.select(
             F.inline(
@@ -160,18 +165,12 @@ def follower_counts_stream(spark: SparkSession, events_path: str, work: str, fil
                     ),
                 )
             )
-        ).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("followers", "following", "self")])
-        old = counts.current(epoch - 1, keep_dead=True).join(deltas.select("id"), "id", "left_semi")
-        new = deltas.join(old.select("id", *[F.col(c).alias("old_" + c) for c in ("followers", "following", "self")]), "id", "left")
-        counts.write(
-            new.select(
-                "id", *[(F.coalesce(F.col("old_" + c), F.lit(0)) + F.col(c)).cast("long").alias(c) for c in ("followers", "following", "self")]
-            ),
-            epoch,
-        )
+        ).groupBy("id").agg(*[F.sum(c).cast("long").alias(c) for c in ("followers", "following", "self")])
+        counts.write(deltas, epoch)
 
-    run(last, f"{work}/checkpoint", on_batch, stage=f"{work}/staged")
-    return counts.current().select("id", "followers", "following")
+    run(follow_flips(read_events(spark, events_path, files_per_batch)), f"{work}/checkpoint", on_batch)
+    live = (F.col("followers") + F.col("following") + F.col("self")) > 0
+    return counts.current().where(live).select("id", "followers", "following")
 
 
 # --------------------------------------------------------- mutual pairs
@@ -207,59 +206,63 @@ def mutual_pairs_stream(spark: SparkSession, events_path: str, work: str, files_
     return mutual_view(log)
 
 
-def _flipped_pairs(log: KeyedLog, batch: DataFrame, epoch: int) -> DataFrame:
-    """Pairs of the batch whose mutual status changed: (src, dst, added)."""
-    before = log.current(epoch - 1, keep_dead=True).join(batch.select("src", "dst"), ["src", "dst"], "left_semi")
-    was = before.select("src", "dst", is_mutual().alias("was"))
-    now = batch.select("src", "dst", F.coalesce(is_mutual(), F.lit(False)).alias("now"))
-    return (
-        now.join(was, ["src", "dst"], "left")
-        .where(F.col("now") != F.coalesce(F.col("was"), F.lit(False)))
-        .select("src", "dst", F.col("now").alias("added"))
+def mutual_flips(events: DataFrame) -> DataFrame:
+    """(src, dst, added): a pair starts (True) or stops (False) being mutual.
+
+    The state store keeps the last event of each direction of each pair.
+    """
+    ev = clean(events)
+    a = F.least("src_user", "dst_user")
+    shaped = _event_rows(ev).select(
+        a.alias("src"),
+        F.greatest("src_user", "dst_user").alias("dst"),
+        "t",
+        "g",
+        "i",
+        "a",
+        F.when(F.col("src_user") == a, 0).otherwise(1).alias("d"),
+        (F.col("src_user") == F.col("dst_user")).alias("self"),
+    )
+    return shaped.groupBy("src", "dst").applyInPandasWithState(
+        replay.mutual_flips, replay.MUTUAL_FLIPS, replay.LAST_BOTH, "update", GroupStateTimeout.NoTimeout
     )
 
 
-ADJ_STATE = "id long, friends array<bigint>"
+ENTRY_STATE = "id long, friend long, added boolean"
+
+
+def entry_log(spark: SparkSession, work: str) -> KeyedLog:
+    """Adjacency entries (id, friend) with whether they are present."""
+    return KeyedLog(spark, f"{work}/entries", ["id", "friend"], ENTRY_STATE, F.col("added"))
+
+
+def _entries(flips: DataFrame) -> DataFrame:
+    return flips.select(
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.struct(F.col("src").alias("id"), F.col("dst").alias("friend"), F.col("added")),
+                    F.struct(F.col("dst").alias("id"), F.col("src").alias("friend"), F.col("added")),
+                )
+            )
+        ).alias("e")
+    ).select("e.*")
 
 
 def adjacency_stream(spark: SparkSession, events_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep a mutual-friend adjacency table, rewriting only changed users' rows.
+    """Keep a mutual-friend adjacency table, changing only entries that changed.
 
     A user's list holds its other mutual friends, ascending, and itself once
-    if it has a self-pair. Users left with no friend are deleted.
+    if it has a self-pair. Each batch writes the entries of the users whose
+    friends changed; users left with no friend have no row.
     """
-    pairs = pair_log(spark, work)
-    adj = KeyedLog(spark, f"{work}/adjacency", ["id"], ADJ_STATE, F.size("friends") > 0)
+    entries = entry_log(spark, work)
+    run(mutual_flips(read_events(spark, events_path, files_per_batch)), f"{work}/checkpoint", lambda b, e: entries.write(_entries(b), e))
+    return adjacency_view(entries)
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        pairs.write(batch, epoch)
-        flips = _flipped_pairs(pairs, batch, epoch)
-        ends = flips.select(
-            F.explode(
-                F.array_distinct(
-                    F.array(
-                        F.struct(F.col("src").alias("id"), F.col("dst").alias("friend"), F.col("added")),
-                        F.struct(F.col("dst").alias("id"), F.col("src").alias("friend"), F.col("added")),
-                    )
-                )
-            ).alias("e")
-        ).select("e.*")
-        changes = ends.groupBy("id").agg(
-            F.collect_set(F.when(F.col("added"), F.col("friend"))).alias("plus"),
-            F.collect_set(F.when(~F.col("added"), F.col("friend"))).alias("minus"),
-        )
-        old = adj.current(epoch - 1, keep_dead=True).join(changes.select("id"), "id", "left_semi")
-        empty = F.array().cast("array<bigint>")
-        new = changes.join(old, "id", "left").select(
-            "id",
-            F.array_sort(
-                F.array_union(F.array_except(F.coalesce(F.col("friends"), empty), F.col("minus")), F.col("plus"))
-            ).alias("friends"),
-        )
-        adj.write(new, epoch)
 
-    run(pair_state(clean(read_events(spark, events_path, files_per_batch))), f"{work}/checkpoint", on_batch, stage=f"{work}/staged")
-    return adj.current()
+def adjacency_view(entries: KeyedLog, upto: int | None = None) -> DataFrame:
+    return entries.current(upto).groupBy("id").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
 
 
 def reach_watch_stream(
@@ -271,15 +274,16 @@ def reach_watch_stream(
     changes any mutual pair, every answer is recomputed on the current
     pairs in one multi-source traversal and stored as that batch's version.
     """
-    from amity.operators.edges import undirected_graph
     from amity.operators.traversal import reach_from_each
 
-    pairs = pair_log(spark, work)
+    entries = entry_log(spark, work)
     answers = VersionedTable(spark, f"{work}/answers")
     reqs = requests.select("request_id", "source", "hops")
 
     def answer(epoch: int) -> DataFrame:
-        graph = undirected_graph(mutual_view(pairs, epoch).select("src", "dst"))
+        graph = entries.current(epoch).where(F.col("id") != F.col("friend")).select(
+            F.col("id").alias("src"), F.col("friend").alias("dst")
+        )
         seeds = reqs.select(F.col("source").alias("seed"), "hops")
         found = reach_from_each(graph, seeds, f"{work}/search-{epoch}")
         per_hop = found.groupBy("seed", "hop").agg(F.count(F.lit(1)).alias("n"))
@@ -290,14 +294,14 @@ def reach_watch_stream(
             F.coalesce(F.sum("n"), F.lit(1)).cast("long").alias("reached")
         )
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        pairs.write(batch, epoch)
-        if answers.last_step() is None or not _flipped_pairs(pairs, batch, epoch).isEmpty():
+    def on_batch(flips: DataFrame, epoch: int) -> None:
+        entries.write(_entries(flips), epoch)
+        if answers.last_step() is None or not entries.changes.read(epoch, ENTRY_STATE).isEmpty():
             answers.commit(answer(epoch), step=epoch)
 
-    run(pair_state(clean(read_events(spark, events_path, files_per_batch))), f"{work}/checkpoint", on_batch, stage=f"{work}/staged")
+    run(mutual_flips(read_events(spark, events_path, files_per_batch)), f"{work}/checkpoint", on_batch)
     if answers.last_step() is None:
-        answers.commit(answer(-1), step=0)
+        answers.commit(answer(0), step=0)
     return answers.read()
 
 

@@ -75,3 +75,35 @@ class KeyedLog:
         if upto in self.snapshots.steps():
             return
         self.snapshots.commit(self.current(upto), step=upto)
+
+
+class DeltaLog:
+    """Per-key counters kept as an append-only log of changes.
+
+    Each micro-batch appends its deltas as one step; the current value of a
+    key is the sum over the latest snapshot and later steps, so a batch
+    writes in proportion to its own changes and never reads the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, compact_every: int = 25):
+        self.spark = spark
+        self.keys = keys
+        self.schema = schema
+        self.compact_every = compact_every
+        self.changes = VersionedTable(spark, f"{path}/changes")
+        self.snapshots = VersionedTable(spark, f"{path}/snapshots")
+
+    def write(self, deltas: DataFrame, epoch: int) -> None:
+        self.changes.commit(deltas, step=epoch)
+        if self.compact_every and epoch % self.compact_every == self.compact_every - 1:
+            if epoch not in self.snapshots.steps():
+                self.snapshots.commit(self.current(epoch), step=epoch)
+
+    def current(self, upto: int | None = None) -> DataFrame:
+        snap_steps = [s for s in self.snapshots.steps() if upto is None or s <= upto]
+        after = snap_steps[-1] if snap_steps else -1
+        rows = self.changes.read_all(self.schema, upto=upto).where(F.col("step") > after).drop("step")
+        if snap_steps:
+            rows = self.snapshots.read(after, self.schema).unionByName(rows)
+        values = [c for c in rows.columns if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])

@@ -50,3 +50,67 @@ def new_mutual_days(key: tuple, batches, state: GroupState):
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+# Last event of an ordered pair: event time, ingest time, event id, action.
+LAST_FOLLOW = "t long, g long, i long, a int"
+FOLLOW_FLIPS = "src_user long, dst_user long, d int"
+
+
+def _latest(pdf: pd.DataFrame) -> tuple:
+    top = pdf.sort_values(["t", "g", "i"]).iloc[-1]
+    return (int(top["t"]), int(top["g"]), int(top["i"]), int(top["a"]))
+
+
+def follow_flips(key: tuple, batches, state: GroupState):
+    """Emit +1 or -1 when an ordered pair's follow status changes.
+
+    The state is the pair's last event; the maximum is the same in any
+    arrival order and a repeated event changes nothing.
+    """
+    before = tuple(state.get) if state.exists else None
+    best = before
+    for pdf in batches:
+        if len(pdf):
+            cand = _latest(pdf)
+            if best is None or cand[:3] > best[:3]:
+                best = cand
+    if best is None:
+        return
+    if best != before:
+        state.update(best)
+    was = before[3] if before else 0
+    if best[3] != was:
+        yield pd.DataFrame({"src_user": [key[0]], "dst_user": [key[1]], "d": [best[3] - was]})
+
+
+# Last event of each direction of an unordered pair (-1 fields: none yet).
+LAST_BOTH = "ft long, fg long, fi long, fa int, rt long, rg long, ri long, ra int"
+MUTUAL_FLIPS = "src long, dst long, added boolean"
+
+
+def mutual_flips(key: tuple, batches, state: GroupState):
+    """Emit a row when an unordered pair starts or stops being mutual.
+
+    ``d`` of the input is 0 for events from the smaller id to the larger and
+    1 for the reverse; a self-follow counts for both directions.
+    """
+    none = (-1, -1, -1, -1)
+    s = tuple(state.get) if state.exists else none + none
+    fwd, rev = s[:4], s[4:]
+    before = fwd[3] == 1 and rev[3] == 1
+    for pdf in batches:
+        for d in (0, 1):
+            part = pdf[(pdf["d"] == d) | (pdf["self"])]
+            if len(part):
+                cand = _latest(part)
+                cur = fwd if d == 0 else rev
+                if cur[0] == -1 or cand[:3] > cur[:3]:
+                    if d == 0:
+                        fwd = cand
+                    else:
+                        rev = cand
+    state.update(fwd + rev)
+    after = fwd[3] == 1 and rev[3] == 1
+    if after != before:
+        yield pd.DataFrame({"src": [key[0]], "dst": [key[1]], "added": [after]})
