@@ -169,8 +169,10 @@ def reach_from_each(
     spark = edges.sparkSession
     table = _store(spark, store, "reach-each")
     schema = "seed long, id long"
-    limits = seeds.groupBy(F.col("seed").cast("long").alias("seed")).agg(F.max("hops").alias("limit"))
-    limits = table_cached(limits)
+    limits_table = VersionedTable(spark, table.path + ".limits")
+    if limits_table.last_step() is None:
+        limits_table.commit(seeds.groupBy(F.col("seed").cast("long").alias("seed")).agg(F.max("hops").cast("int").alias("limit")), step=0)
+    limits = limits_table.read(0, "seed long, limit int")
     last = table.last_step()
     if last is None:
         table.commit(limits.select("seed", F.col("seed").alias("id")), step=0)
@@ -192,11 +194,6 @@ def reach_from_each(
     return table.read_all(schema, upto=deepest).select("seed", "id", F.col("step").cast("int").alias("hop"))
 
 
-def table_cached(df: DataFrame) -> DataFrame:
-    """Keep a small, reused DataFrame in executor memory (spills to disk)."""
-    return df.persist()
-
-
 def closure_step(edges: DataFrame, source: int) -> DataFrame:
     """One reduce-side closure round from ``source``, as a bag of pairs.
 
