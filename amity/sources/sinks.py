@@ -104,3 +104,30 @@ def write_adjacency_table(adj: DataFrame, table: VersionedTable, ranges: int | N
 def replace_seen(spark: SparkSession, table: VersionedTable, ids: DataFrame) -> int:
     """Replace the visited set with exactly ``ids``, discarding its old content."""
     return table.commit(ids.select(F.col("id").cast("long")).distinct())
+
+
+def read_follows(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Comma-separated follow files as (src, dst); extra fields are ignored.
+
+    In strict mode (the default) a short or non-integer line fails the job;
+    otherwise bad lines are left out.
+    """
+    from amity.sources.lines import parse_follow_lines
+
+    return parse_follow_lines(read_text_lines(spark, path), strict).rows.select("src", "dst")
+
+
+def read_pairs(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
+    """Tab-separated pair files as (src, dst).
+
+    ``'fail'`` ignores extra fields and fails the job on a short or bad line;
+    ``'drop'`` keeps only lines of exactly two integer fields.
+    """
+    if on_malformed == "fail":
+        return parse_pair_lines(read_text_lines(spark, path), "fail", strict=True).rows.select("src", "dst")
+    return parse_pair_lines(read_text_lines(spark, path), "drop").rows.select("src", "dst")
+
+
+def read_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Frontier files, one id per line, as the set of ids (id)."""
+    return read_ids_text(spark, path).distinct()

@@ -65,3 +65,26 @@ def test_text_sinks_round_trip_and_refuse_existing_folders(spark):
     ids_out = os.path.join(os.path.dirname(out), "ids")
     sinks.write_lines(spark.createDataFrame([(41,), (7,)], "id long"), ids_out)
     assert sorted(r.id for r in sinks.read_ids_text(spark, ids_out).collect()) == [7, 41]
+
+
+def test_text_readers(spark):
+    folder = tempfile.mkdtemp(prefix="text-in-")
+    with open(os.path.join(folder, "follows.txt"), "w") as f:
+        f.write("1,2\n007,+8\n3,4,extra\n")
+    assert sorted(map(tuple, sinks.read_follows(spark, folder).collect())) == [(1, 2), (3, 4), (7, 8)]
+    bad = tempfile.mkdtemp(prefix="text-bad-")
+    with open(os.path.join(bad, "follows.txt"), "w") as f:
+        f.write("1,2\nnot a follow\n")
+    with pytest.raises(Exception):
+        sinks.read_follows(spark, bad).collect()
+    assert sorted(map(tuple, sinks.read_follows(spark, bad, strict=False).collect())) == [(1, 2)]
+    pairs = tempfile.mkdtemp(prefix="pairs-in-")
+    with open(os.path.join(pairs, "pairs.txt"), "w") as f:
+        f.write("1\t2\t3\n4\t5\n6\t\n")
+    assert sorted(map(tuple, sinks.read_pairs(spark, pairs, "drop").collect())) == [(4, 5)]
+    with pytest.raises(Exception):
+        sinks.read_pairs(spark, pairs, "fail").collect()
+    ids = tempfile.mkdtemp(prefix="ids-in-")
+    with open(os.path.join(ids, "frontier.txt"), "w") as f:
+        f.write("00000041\n41\n\n7\n")
+    assert sorted(r.id for r in sinks.read_ids(spark, ids).collect()) == [7, 41]
