@@ -25,7 +25,6 @@ from amity.sources.lines import (
     judge_pair_lines,
     parse_follow_lines,
     parse_pair_lines,
-    read_table,
 )
 from amity.sources.tables import VersionedTable, new_folder
 
