@@ -144,9 +144,15 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(folder)
 
-    def read_all(self, schema: str, upto: int | None = None) -> DataFrame:
-        """Every committed version with its step, for change-log tables."""
-        rows = [r for r in self._rows() if upto is None or r["step"] <= upto]
+    def read_all(self, schema: str, upto: int | None = None, after: int | None = None) -> DataFrame:
+        """Committed versions with their step, for change-log tables.
+
+        Only versions with ``after < step <= upto`` are read; the others are
+        not even listed to Spark.
+        """
+        rows = [
+            r for r in self._rows() if (upto is None or r["step"] <= upto) and (after is None or r["step"] > after)
+        ]
         if not rows:
             return self.spark.createDataFrame([], schema).withColumn("step", F.lit(None).cast("long"))
         # One scan over all folders; the step is recovered from each file's folder name.

@@ -61,7 +61,7 @@ class KeyedLog:
         if snap_steps:
             after = snap_steps[-1]
             base = self.snapshots.read(after, self.schema).withColumn("step", F.lit(after).cast("long"))
-        changes = self.changes.read_all(self.schema, upto=upto).where(F.col("step") > after)
+        changes = self.changes.read_all(self.schema, upto=upto, after=after)
         rows = changes if base is None else base.unionByName(changes)
         values = self._values()
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "step").alias("_v"))
@@ -102,7 +102,7 @@ class DeltaLog:
     def current(self, upto: int | None = None) -> DataFrame:
         snap_steps = [s for s in self.snapshots.steps() if upto is None or s <= upto]
         after = snap_steps[-1] if snap_steps else -1
-        rows = self.changes.read_all(self.schema, upto=upto).where(F.col("step") > after).drop("step")
+        rows = self.changes.read_all(self.schema, upto=upto, after=after).drop("step")
         if snap_steps:
             rows = self.snapshots.read(after, self.schema).unionByName(rows)
         values = [c for c in rows.columns if c not in self.keys]

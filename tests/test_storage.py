@@ -88,3 +88,29 @@ def test_text_readers(spark):
     with open(os.path.join(ids, "frontier.txt"), "w") as f:
         f.write("00000041\n41\n\n7\n")
     assert sorted(r.id for r in sinks.read_ids(spark, ids).collect()) == [7, 41]
+
+
+def test_keyed_log_compaction_keeps_the_latest_values(spark):
+    from amity.streaming.keyed import KeyedLog
+
+    from pyspark.sql import functions as F
+
+    path = tempfile.mkdtemp(prefix="keyed-")
+    log = KeyedLog(spark, path, ["k"], "k long, v long", F.col("v") > 0, compact_every=3)
+    for epoch in range(7):
+        log.write(spark.createDataFrame([(epoch % 4, epoch), (9, 0 if epoch == 5 else 1)], "k long, v long"), epoch)
+    assert log.snapshots.steps() == [2, 5]
+    want = {0: 4, 1: 5, 2: 6, 3: 3, 9: 1}
+    assert {r.k: r.v for r in log.current().collect()} == {k: v for k, v in want.items() if v > 0}
+    assert {r.k: r.v for r in log.current(upto=5, keep_dead=True).collect()}.get(9) is None
+
+
+def test_delta_log_sums_across_snapshots(spark):
+    from amity.streaming.keyed import DeltaLog
+
+    path = tempfile.mkdtemp(prefix="delta-")
+    log = DeltaLog(spark, path, ["k"], "k long, n long", compact_every=2)
+    for epoch in range(5):
+        log.write(spark.createDataFrame([(1, 1), (2, -1 if epoch == 3 else 1)], "k long, n long"), epoch)
+    log.write(spark.createDataFrame([(1, 100)], "k long, n long"), 4)
+    assert {r.k: r.n for r in log.current().collect()} == {1: 5, 2: 3}
