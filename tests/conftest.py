@@ -9,9 +9,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["follow_lines", "pair_lines", "friend_lists", "start_lines", "seen_keys", "reach_requests", "follow_events"]
-
-
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -46,12 +43,12 @@ def small_dir():
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view per Parquet table of the folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in sorted(os.listdir(folder)):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
     return con
 
 
