@@ -375,11 +375,16 @@ def hourly_follows_stream(
     query = run(hourly_follows(deduped), f"{work}/checkpoint", lambda b, e: closed.commit(b, step=e), mode="append")
     done = closed.read_all(HOURLY).drop("step")
     watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
-    still_open = hourly_follows(dedupe_batch(spark.read.schema(EVENT_SCHEMA).parquet(events_path)))
-    if watermark:
-        still_open = still_open.where(
-            (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) > F.to_timestamp(F.lit(watermark))
-        )
+    events = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
+    if not watermark:
+        return done.unionByName(hourly_follows(dedupe_batch(events)))
+    mark = F.to_timestamp(F.lit(watermark))
+    # Open windows end after the watermark, so their events are at most an
+    # hour older than it; the filter on event_time reaches the Parquet scan.
+    recent = events.where(F.col("event_time") > mark - F.expr("INTERVAL 1 HOUR"))
+    still_open = hourly_follows(dedupe_batch(recent)).where(
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) > mark
+    )
     return done.unionByName(still_open)
 
 
