@@ -77,11 +77,51 @@ def pinned_edges(edges: DataFrame, table: VersionedTable) -> DataFrame:
     return store.read(0, "src long, dst long")
 
 
+# Out-degree above which a user's edges are read by a filter instead of a join.
+MIN_HOT_DEGREE = 1_000_000
+
+
+def hot_sources(edges: DataFrame, min_degree: int | None = None) -> list[int]:
+    """Users whose out-degree is too large for one join partition.
+
+    The bound is the larger of ``min_degree`` and the edge count divided by
+    four times the shuffle partitions; since degrees sum to the edge count,
+    at most that many users can pass it, so the list is small by
+    construction.
+    """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = edges.count()
+    bound = max(MIN_HOT_DEGREE if min_degree is None else min_degree, total // (4 * max(parts, 1)) + 1)
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= bound)
+    return sorted(int(r["src"]) for r in degrees.select("src").collect())
+
+
+def frontier_edges(edges: DataFrame, frontier: DataFrame, hot: list[int]) -> DataFrame:
+    """Edges (src, dst) leaving any frontier user.
+
+    Users in ``hot`` hold too many edges for one task of a join; the ones
+    on the frontier are read by a literal filter on the edge scan, which
+    every split of the scan applies in parallel and Parquet can push down.
+    Everyone else goes through an ordinary semi-join.
+    """
+    ids = frontier.select(F.col("id").alias("src")).distinct()
+    if not hot:
+        return edges.join(ids, "src", "left_semi")
+    is_hot = F.col("src").isin(hot)
+    on_frontier = [int(r["src"]) for r in ids.where(is_hot).collect()]
+    cold = edges.where(~is_hot).join(ids.where(~is_hot), "src", "left_semi")
+    if not on_frontier:
+        return cold
+    return cold.unionByName(edges.where(F.col("src").isin(on_frontier)))
+
+
 def reach(
     edges: DataFrame,
     seeds: DataFrame,
     hops: int,
     store: VersionedTable | str | None = None,
+    min_hot_degree: int | None = None,
 ) -> DataFrame:
     """Everyone within ``hops`` steps of any seed, seeds included: (id, hop).
 
@@ -100,13 +140,14 @@ def reach(
         table.commit(seeds.select(F.col("id").cast("long")).where(F.col("id").isNotNull()).distinct(), step=0)
         last = 0
     e = pinned_edges(edges, table)
+    hot = hot_sources(e, min_hot_degree) if last < hops else []
     for hop in range(last + 1, hops + 1):
         frontier = table.read(hop - 1, ID_SCHEMA)
         if _is_empty(frontier):
             break
         visited = table.read_all(ID_SCHEMA, upto=hop - 1).select("id")
         found = (
-            e.join(frontier.select(F.col("id").alias("src")), "src", "left_semi")
+            frontier_edges(e, frontier, hot)
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(visited, "id", "left_anti")
@@ -121,6 +162,7 @@ def walk_frontier(
     hops: int,
     store: VersionedTable | str | None = None,
     as_text: bool = False,
+    min_hot_degree: int | None = None,
 ) -> DataFrame:
     """The unpruned frontier after ``hops`` steps: ends of walks of exactly k steps.
 
@@ -150,8 +192,9 @@ def walk_frontier(
         save(seeds.select(F.col("id").cast("long")).where(F.col("id").isNotNull()).distinct(), 0)
         last = 0
     e = pinned_edges(edges, table)
+    hot = hot_sources(e, min_hot_degree) if last < hops else []
     for hop in range(last + 1, hops + 1):
-        save(expand_frontier(e, load(hop - 1)), hop)
+        save(frontier_edges(e, load(hop - 1), hot).select(F.col("dst").alias("id")).distinct(), hop)
     return load(min(hops, table.last_step()))
 
 

@@ -97,3 +97,15 @@ def test_hot_user_reach(spark):
     g = edges.undirected_graph(edges.mutual_edges(follows))
     seeds = spark.createDataFrame([(2,)], "id long")
     assert traversal.reach(g, seeds, 2).count() == leaves + 1
+
+
+def test_hot_user_path_gives_the_same_reach(spark):
+    follows, leaves = hub_graph(spark)
+    g = edges.undirected_graph(edges.mutual_edges(follows))
+    seeds = spark.createDataFrame([(2,)], "id long")
+    assert traversal.hot_sources(g, min_degree=100) == [1]
+    split = {tuple(r) for r in traversal.reach(g, seeds, 3, min_hot_degree=100).collect()}
+    plain = {tuple(r) for r in traversal.reach(g, seeds, 3).collect()}
+    assert split == plain and len(plain) == leaves + 1
+    walked = {r.id for r in traversal.walk_frontier(g, seeds, 2, min_hot_degree=100).collect()}
+    assert walked == {r.id for r in traversal.walk_frontier(g, seeds, 2).collect()}
