@@ -198,18 +198,39 @@ def walk_frontier(
     return load(min(hops, table.last_step()))
 
 
+def _salted_join(frontier: DataFrame, e: DataFrame, hot: list[int], salts: int) -> DataFrame:
+    """Join (seed, id) frontier rows with edges (id, dst), splitting hot ids.
+
+    A hot id's edges are spread over ``salts`` buckets by a hash of dst, and
+    its frontier rows are repeated once per bucket, so its share of the join
+    runs as ``salts`` tasks instead of one.
+    """
+    if not hot:
+        return frontier.join(e, "id")
+    is_hot = F.col("id").isin(hot)
+    cold = frontier.where(~is_hot).join(e.where(~is_hot), "id")
+    bucket = F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int")
+    hot_edges = e.where(is_hot).withColumn("salt", bucket)
+    hot_rows = frontier.where(is_hot).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return cold.unionByName(hot_rows.join(hot_edges, ["id", "salt"]).drop("salt"))
+
+
 def reach_from_each(
     edges: DataFrame,
     seeds: DataFrame,
     store: VersionedTable | str | None = None,
+    min_hot_degree: int | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
     """Reach of every seed on its own: (seed, id, hop), seed at hop 0.
 
     ``seeds`` has columns seed and hops, the depth wanted for that seed. The
     frontier is a set of (seed, id) rows, so all seeds advance together in
-    one join per hop instead of one job per seed.
+    one join per hop instead of one job per seed. Users with very many
+    edges are joined by salted buckets (see :func:`_salted_join`).
     """
     spark = edges.sparkSession
+    salts = salts or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     table = _store(spark, store, "reach-each")
     schema = "seed long, id long"
     limits_table = VersionedTable(spark, table.path + ".limits")
@@ -221,14 +242,16 @@ def reach_from_each(
         table.commit(limits.select("seed", F.col("seed").alias("id")), step=0)
         last = 0
     deepest = limits.agg(F.max("limit")).first()[0] or 0
-    e = pinned_edges(edges, table).select(F.col("src").alias("id"), "dst")
+    pinned = pinned_edges(edges, table)
+    hot = hot_sources(pinned, min_hot_degree) if last < deepest else []
+    e = pinned.select(F.col("src").alias("id"), "dst")
     for hop in range(last + 1, deepest + 1):
         frontier = table.read(hop - 1, schema).join(limits.where(F.col("limit") >= hop).select("seed"), "seed", "left_semi")
         if _is_empty(frontier):
             break
         visited = table.read_all(schema, upto=hop - 1).select("seed", "id")
         found = (
-            frontier.join(e, "id")
+            _salted_join(frontier, e, hot, salts)
             .select("seed", F.col("dst").alias("id"))
             .distinct()
             .join(visited, ["seed", "id"], "left_anti")

@@ -109,3 +109,12 @@ def test_hot_user_path_gives_the_same_reach(spark):
     assert split == plain and len(plain) == leaves + 1
     walked = {r.id for r in traversal.walk_frontier(g, seeds, 2, min_hot_degree=100).collect()}
     assert walked == {r.id for r in traversal.walk_frontier(g, seeds, 2).collect()}
+
+
+def test_hot_user_salted_multi_source_reach(spark):
+    follows, leaves = hub_graph(spark)
+    g = edges.undirected_graph(edges.mutual_edges(follows))
+    seeds = spark.createDataFrame([(2, 2), (50, 3), (1, 1)], "seed long, hops int")
+    salted = Counter(map(tuple, traversal.reach_from_each(g, seeds, min_hot_degree=100, salts=5).collect()))
+    plain = Counter(map(tuple, traversal.reach_from_each(g, seeds).collect()))
+    assert salted == plain
