@@ -34,16 +34,30 @@ PAIR_STATE = f"src long, dst long, fwd {LAST}, rev {LAST}"
 # ------------------------------------------------------------ dedupe
 
 
-def dedupe_events(spark: SparkSession, events_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+def dedupe_events(
+    spark: SparkSession,
+    events_path: str,
+    work: str,
+    files_per_batch: int | None = None,
+    keep_ids_for: str | None = None,
+) -> DataFrame:
     """Append each event once to the clean events table; quarantine corrupt ones.
 
     A redelivered event repeats its whole row, so one row per event_id is
-    kept; the state store remembers every id, which makes the result the
-    same for any arrival order. Corrupt events (no dst_user, or an action
-    other than follow/unfollow after trimming and lower-casing) go to the
-    quarantine table with a reason. Returns the clean events table.
+    kept. By default the state store remembers every id, which makes the
+    result the same for any arrival order. With ``keep_ids_for`` (such as
+    ``"2 days"``) an id is forgotten once the ingest-time watermark has
+    passed it by that much, which bounds the state; copies that arrive later
+    than that are dropped with the watermark's late rows. Corrupt events (no
+    dst_user, or an action other than follow/unfollow after trimming and
+    lower-casing) go to the quarantine table with a reason. Returns the clean
+    events table.
     """
-    events = read_events(spark, events_path, files_per_batch).dropDuplicates(["event_id"])
+    raw = read_events(spark, events_path, files_per_batch)
+    if keep_ids_for:
+        events = raw.withWatermark("ingest_time", keep_ids_for).dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        events = raw.dropDuplicates(["event_id"])
     judged = events.withColumn("reason", corrupt_reason()).withColumn("_action", normalized_action())
     clean_table = VersionedTable(spark, f"{work}/events")
     quarantine = VersionedTable(spark, f"{work}/quarantine")

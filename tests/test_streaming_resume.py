@@ -86,3 +86,11 @@ def test_replayed_batch_changes_nothing(spark, small_dir, event_files):
     first = jobs.current_follows_stream(spark, incoming, work, files_per_batch=2).collect()
     again = jobs.current_follows_stream(spark, incoming, work, files_per_batch=2).collect()
     assert sorted(first) == sorted(again)
+
+
+def test_dedupe_with_bounded_id_memory(spark, small_dir, event_files):
+    base = tempfile.mkdtemp(prefix="bounded-")
+    incoming = os.path.join(base, "incoming")
+    _arrive(event_files, incoming, range(PARTS))
+    result = jobs.dedupe_events(spark, incoming, os.path.join(base, "work"), files_per_batch=1, keep_ids_for="2 days")
+    assert_same_bag(result, duck_for(small_dir), ref.CLEAN_EVENTS_SQL)
