@@ -324,10 +324,25 @@ def reach_watch_stream(
 NEW_MUTUALS = "src long, dst long, days array<date>"
 
 
-def new_mutuals_stream(spark: SparkSession, events_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
-    """Count per UTC day the events that turn a pair mutual: (day, new_mutuals, pairs)."""
+def new_mutuals_stream(
+    spark: SparkSession,
+    events_path: str,
+    work: str,
+    files_per_batch: int | None = None,
+    fold_after: str | None = None,
+) -> DataFrame:
+    """Count per UTC day the events that turn a pair mutual: (day, new_mutuals, pairs).
+
+    Each pair's events are replayed in order in the state store. By default
+    the whole history is kept, which is exact for any arrival order. With
+    ``fold_after`` (such as ``"5 days"``), events older than the event-time
+    watermark are folded into a small summary, which bounds the state and
+    stays exact while no event arrives later than that.
+    """
     log = KeyedLog(spark, f"{work}/transitions", ["src", "dst"], NEW_MUTUALS)
     ev = clean(read_events(spark, events_path, files_per_batch)).where(F.col("src_user") != F.col("dst_user"))
+    if fold_after:
+        ev = ev.withWatermark("event_time", fold_after)
     a = F.least("src_user", "dst_user")
     shaped = ev.select(
         a.alias("src"),
@@ -337,9 +352,13 @@ def new_mutuals_stream(spark: SparkSession, events_path: str, work: str, files_p
         F.col("event_id").alias("i"),
         F.when(F.col("src_user") == a, 0).otherwise(1).alias("d"),
         F.when(F.col("action") == "follow", 1).otherwise(0).alias("a"),
+        "event_time",
+    )
+    replayer, history = (
+        (replay.new_mutual_days_folding, replay.FOLDED_HISTORY) if fold_after else (replay.new_mutual_days, replay.HISTORY)
     )
     days = shaped.groupBy("src", "dst").applyInPandasWithState(
-        replay.new_mutual_days, NEW_MUTUALS, replay.HISTORY, "update", GroupStateTimeout.NoTimeout
+        replayer, NEW_MUTUALS, history, "update", GroupStateTimeout.NoTimeout
     )
     run(days, f"{work}/checkpoint", lambda b, e: log.write(b, e))
     return daily_new_mutuals(log.current())

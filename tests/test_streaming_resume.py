@@ -94,3 +94,13 @@ def test_dedupe_with_bounded_id_memory(spark, small_dir, event_files):
     _arrive(event_files, incoming, range(PARTS))
     result = jobs.dedupe_events(spark, incoming, os.path.join(base, "work"), files_per_batch=1, keep_ids_for="2 days")
     assert_same_bag(result, duck_for(small_dir), ref.CLEAN_EVENTS_SQL)
+
+
+def test_new_mutuals_with_folded_history(spark, small_dir, event_files):
+    base = tempfile.mkdtemp(prefix="folded-")
+    incoming, work = os.path.join(base, "incoming"), os.path.join(base, "work")
+    _arrive(event_files, incoming, [0, 1])
+    jobs.new_mutuals_stream(spark, incoming, work, files_per_batch=1, fold_after="5 days")
+    _arrive(event_files, incoming, [2, 3])
+    result = jobs.new_mutuals_stream(spark, incoming, work, files_per_batch=1, fold_after="5 days")
+    assert_same_bag(result, duck_for(small_dir), ref.DAILY_NEW_MUTUALS_SQL)
