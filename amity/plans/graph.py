@@ -194,21 +194,25 @@ def decode_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_friends(spark: SparkSession, folder: str) -> DataFrame:
-    """(start user, listed friend) for every start row and stored list entry."""
-    return adjacency.lookup_friends(inputs.friend_lists(spark, folder), inputs.start_rows(spark, folder))
+    """(start user, listed friend) for every start row and stored list entry.
+
+    The join is on exploded list entries, so a popular user's long list is
+    many rows that adaptive execution can split, not one array in one task.
+    """
+    starts = inputs.start_rows(spark, folder).select("id")
+    return starts.join(inputs.list_entries(spark, folder), "id").select("id", "friend")
 
 
 def asymmetric_friend_entries(spark: SparkSession, folder: str) -> DataFrame:
     """List entries whose friend does not list the user back (id, friend, has_row).
 
     One anti-join of the distinct entries with their own reverses, then a
-    semi-check of which friends have a row at all.
+    check of which friends have a row at all.
     """
-    lists = inputs.friend_lists(spark, folder)
-    entries = lists.select("id", F.explode("friends").alias("friend")).where(F.col("friend") != F.col("id")).distinct()
+    entries = inputs.list_entries(spark, folder).where(F.col("friend") != F.col("id")).distinct()
     reverse = entries.select(F.col("friend").alias("id"), F.col("id").alias("friend"))
     missing = entries.join(reverse, ["id", "friend"], "left_anti")
-    owners = lists.select(F.col("id").alias("friend"), F.lit(True).alias("has_row"))
+    owners = inputs.list_owners(spark, folder).select(F.col("id").alias("friend"), F.lit(True).alias("has_row"))
     return missing.join(owners, "friend", "left").select(
         "id", "friend", F.coalesce("has_row", F.lit(False)).alias("has_row")
     )

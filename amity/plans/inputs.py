@@ -80,6 +80,24 @@ def friend_lists(spark: SparkSession, folder: str) -> DataFrame:
     return decode_friend_lists(read_table(spark, folder, "friend_lists"))
 
 
+def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry (id, friend) of the stored lists, duplicates kept.
+
+    Rows whose keys name the same user contribute to the same id, as in the
+    decoded lists; each list is exploded where it is read.
+    """
+    raw = read_table(spark, folder, "friend_lists")
+    return raw.select(parse_id("row_key").alias("id"), F.explode(parse_id_list("friends")).alias("friend")).where(
+        F.col("id").isNotNull()
+    )
+
+
+def list_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """The users (id) that have a stored list, empty or not."""
+    raw = read_table(spark, folder, "friend_lists")
+    return raw.select(parse_id("row_key").alias("id")).where(F.col("id").isNotNull()).distinct()
+
+
 def list_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct directed edges (src, dst) of the stored friend lists.
 
