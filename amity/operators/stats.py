@@ -146,16 +146,16 @@ def follower_counts(follows: DataFrame) -> DataFrame:
     )
 
 
-def reciprocity_summary(judged: DataFrame) -> DataFrame:
+def reciprocity_summary(classified: DataFrame) -> DataFrame:
     """One row: follows, mutual_pairs, one_way, reciprocity, self_follows, malformed.
 
-    ``judged`` is raw follow lines with src, dst and reason (null when valid),
-    as :func:`amity.sources.lines.judge_follow_lines` gives. One aggregation
+    ``classified`` is raw follow lines with src, dst and reason (null when valid),
+    as :func:`amity.sources.lines.classify_follow_lines` gives. One aggregation
     on the canonical pair answers everything: malformed rows fall into the
     group with null ends and are counted there.
     """
     valid = F.col("reason").isNull()
-    pairs = judged.groupBy(
+    pairs = classified.groupBy(
         F.when(valid, F.least("src", "dst")).alias("a"), F.when(valid, F.greatest("src", "dst")).alias("b")
     ).agg(
         F.bool_or(valid & (F.col("src") < F.col("dst"))).alias("ab"),

@@ -21,8 +21,8 @@ from amity.operators.components import connected_components as components_of
 from amity.plans import inputs
 from amity.sources import sinks
 from amity.sources.lines import (
-    judge_follow_lines,
-    judge_pair_lines,
+    classify_follow_lines,
+    classify_pair_lines,
     parse_follow_lines,
     parse_pair_lines,
 )
@@ -255,22 +255,22 @@ def follower_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reciprocity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct follows, mutual pairs, one-way follows, reciprocity, self-follows, malformed lines."""
-    return stats.reciprocity_summary(judge_follow_lines(inputs.follow_lines(spark, folder)))
+    return stats.reciprocity_summary(classify_follow_lines(inputs.follow_lines(spark, folder)))
 
 
 def malformed_line_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, malformed lines and blank lines per input file of both line tables."""
 
-    def summary(judged: DataFrame, name: str) -> DataFrame:
-        return judged.groupBy("source_file").agg(
+    def summary(classified: DataFrame, name: str) -> DataFrame:
+        return classified.groupBy("source_file").agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.col("reason").isNotNull()).alias("malformed"),
             F.count_if(F.col("value").isNull() | is_blank("value")).alias("blank"),
         )
 
-    follow = summary(judge_follow_lines(inputs.follow_lines(spark, folder)), "follow_lines")
-    pair = summary(judge_pair_lines(inputs.line_table(spark, folder, "pair_lines"), "drop"), "pair_lines")
+    follow = summary(classify_follow_lines(inputs.follow_lines(spark, folder)), "follow_lines")
+    pair = summary(classify_pair_lines(inputs.line_table(spark, folder, "pair_lines"), "drop"), "pair_lines")
     return follow.unionByName(pair).select(
         "table_name", "source_file", F.col("lines").cast("long"), F.col("malformed").cast("long"), F.col("blank").cast("long")
     )

@@ -3,7 +3,7 @@
 Every parser takes a DataFrame of raw rows (``source_file``, ``line_no``,
 ``value`` for line files) and returns a :class:`Parsed`: the typed rows and
 the rejected rows with a reason. Both come from one projection, so Spark
-judges each row once per scan; nothing leaves the JVM.
+classifies each row once per scan; nothing leaves the JVM.
 
 Strict mode raises on the first malformed row that a task meets, through
 ``raise_error``, so the job fails the way a strict batch loader should.
@@ -71,16 +71,16 @@ def _fail_on(reason: Column, what: str) -> Column:
     return F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message))
 
 
-def _split(judged: DataFrame, keep: list[str], strict: bool, what: str) -> Parsed:
+def _split(classified: DataFrame, keep: list[str], strict: bool, what: str) -> Parsed:
     if strict:
-        rows = judged.where(_fail_on(F.col("reason"), what))
+        rows = classified.where(_fail_on(F.col("reason"), what))
     else:
-        rows = judged.where(F.col("reason").isNull())
-    rejects = judged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+        rows = classified.where(F.col("reason").isNull())
+    rejects = classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return Parsed(rows.select(*keep), rejects)
 
 
-def judge_follow_lines(lines: DataFrame) -> DataFrame:
+def classify_follow_lines(lines: DataFrame) -> DataFrame:
     """Add src, dst and reason (null when valid) to raw follow lines.
 
     A line is ``src,dst``: at least two comma-separated fields, the first two
@@ -107,10 +107,10 @@ def judge_follow_lines(lines: DataFrame) -> DataFrame:
 
 def parse_follow_lines(lines: DataFrame, strict: bool = False) -> Parsed:
     """Typed follows (source_file, line_no, src, dst), one per valid line."""
-    return _split(judge_follow_lines(lines), ["source_file", "line_no", "src", "dst"], strict, "follow line")
+    return _split(classify_follow_lines(lines), ["source_file", "line_no", "src", "dst"], strict, "follow line")
 
 
-def judge_pair_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
+def classify_pair_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
     """Add src, dst and reason to raw tab-separated pair lines.
 
     Empty fields at the end are removed first. In ``'drop'`` mode a line must
@@ -146,7 +146,7 @@ def parse_pair_lines(lines: DataFrame, mode: str = "drop", strict: bool = False)
     them for callers that want to report. ``strict`` raises on the first bad
     line.
     """
-    return _split(judge_pair_lines(lines, mode), ["source_file", "line_no", "src", "dst"], strict, "pair line")
+    return _split(classify_pair_lines(lines, mode), ["source_file", "line_no", "src", "dst"], strict, "pair line")
 
 
 def parse_start_lines(lines: DataFrame) -> Parsed:
@@ -158,15 +158,15 @@ def parse_start_lines(lines: DataFrame) -> Parsed:
     v = F.col("value")
     uid = parse_id(v)
     blank = v.isNull() | is_blank(v)
-    judged = lines.select(
+    classified = lines.select(
         "source_file",
         "line_no",
         "value",
         uid.alias("id"),
         F.when(blank, F.lit("blank")).when(uid.isNull(), F.lit("bad id")).alias("reason"),
     )
-    rows = judged.where(F.col("reason").isNull()).select("source_file", "line_no", "id")
-    rejects = judged.where(F.col("reason") == "bad id").select(*REJECT_COLUMNS)
+    rows = classified.where(F.col("reason").isNull()).select("source_file", "line_no", "id")
+    rejects = classified.where(F.col("reason") == "bad id").select(*REJECT_COLUMNS)
     return Parsed(rows, rejects)
 
 
@@ -223,7 +223,7 @@ def parse_reach_requests(requests: DataFrame) -> Parsed:
         .when(F.col("hops").isNull() | (F.col("hops") < 0), F.lit("bad hops"))
         .when(method.isNull() | ~method.isin("lookup", "closure"), F.lit("bad method"))
     )
-    judged = requests.select(
+    classified = requests.select(
         "request_id",
         source.alias("source"),
         F.col("hops").cast("int").alias("hops"),
@@ -233,8 +233,8 @@ def parse_reach_requests(requests: DataFrame) -> Parsed:
         F.col("method").alias("given_method"),
         reason.alias("reason"),
     )
-    rows = judged.where(F.col("reason").isNull()).select("request_id", "source", "hops", "method", "requested_at")
-    rejects = judged.where(F.col("reason").isNotNull()).select(
+    rows = classified.where(F.col("reason").isNull()).select("request_id", "source", "hops", "method", "requested_at")
+    rejects = classified.where(F.col("reason").isNotNull()).select(
         "request_id", "source_key", "hops", F.col("given_method").alias("method"), "requested_at", "reason"
     )
     return Parsed(rows, rejects)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.sources.lines import REJECT_COLUMNS, judge_follow_lines
+from amity.sources.lines import REJECT_COLUMNS, classify_follow_lines
 from amity.sources.tables import VersionedTable
 from amity.streaming.keyed import KeyedLog
 from amity.streaming.source import run
@@ -58,7 +58,7 @@ def fold_follow_files(
     flags = KeyedLog(spark, f"{work}/pairs", ["src", "dst"], FLAG_SCHEMA)
     quarantine = VersionedTable(spark, f"{work}/quarantine")
     taken = VersionedTable(spark, f"{work}/taken_files")
-    judged = judge_follow_lines(read_line_files(spark, path, fmt, files_per_batch))
+    classified = classify_follow_lines(read_line_files(spark, path, fmt, files_per_batch))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         fresh = pair_flags(batch.where(F.col("reason").isNull()))
@@ -68,7 +68,7 @@ def fold_follow_files(
         quarantine.commit(batch.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), step=epoch)
         taken.commit(batch.select("source_file").distinct(), step=epoch)
 
-    run(judged, f"{work}/checkpoint", on_batch, mode="append", stage=f"{work}/staged")
+    run(classified, f"{work}/checkpoint", on_batch, mode="append", stage=f"{work}/staged")
     return stored_mutual_pairs(flags)
 
 

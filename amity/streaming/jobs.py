@@ -58,7 +58,7 @@ def dedupe_events(
         events = raw.withWatermark("ingest_time", keep_ids_for).dropDuplicatesWithinWatermark(["event_id"])
     else:
         events = raw.dropDuplicates(["event_id"])
-    judged = events.withColumn("reason", corrupt_reason()).withColumn("_action", normalized_action())
+    classified = events.withColumn("reason", corrupt_reason()).withColumn("_action", normalized_action())
     clean_table = VersionedTable(spark, f"{work}/events")
     quarantine = VersionedTable(spark, f"{work}/quarantine")
 
@@ -68,7 +68,7 @@ def dedupe_events(
         bad = batch.where(F.col("reason").isNotNull()).drop("_action")
         quarantine.commit(bad, step=epoch)
 
-    run(judged, f"{work}/checkpoint", on_batch, mode="append", stage=f"{work}/staged")
+    run(classified, f"{work}/checkpoint", on_batch, mode="append", stage=f"{work}/staged")
     return clean_table.read_all(EVENT_SCHEMA).drop("step")
 
 
