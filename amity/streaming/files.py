@@ -3,8 +3,8 @@
 Follow files land in a folder; Structured Streaming's file source takes each
 file once and records it in its checkpoint, so a stopped job resumes without
 losing or repeating a file. Each micro-batch reduces its follows to two
-flags per canonical pair (a follows b, b follows a) and ORs them into a
-keyed pair table. OR is idempotent and order-free, so files may arrive in
+flags per canonical pair (a follows b, b follows a) and appends them to a
+pair-flag log that reads OR together. OR is idempotent and order-free, so files may arrive in
 any order and batch sizes, a pair whose two follows come in different
 files becomes mutual once both have arrived, and taking a file twice
 changes nothing.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from amity.sources.lines import REJECT_COLUMNS, classify_follow_lines
 from amity.sources.tables import VersionedTable
-from amity.streaming.keyed import KeyedLog
+from amity.streaming.keyed import DeltaLog
 from amity.streaming.source import run
 
 LINE_SCHEMA = "source_file string, line_no long, value string"
@@ -55,16 +55,13 @@ def fold_follow_files(
     Writes under ``work``: the pair-flag table, the quarantined lines and a
     table of the files each batch took.
     """
-    flags = KeyedLog(spark, f"{work}/pairs", ["src", "dst"], FLAG_SCHEMA)
+    flags = DeltaLog(spark, f"{work}/pairs", ["src", "dst"], FLAG_SCHEMA, combine=F.bool_or)
     quarantine = VersionedTable(spark, f"{work}/quarantine")
     taken = VersionedTable(spark, f"{work}/taken_files")
     classified = classify_follow_lines(read_line_files(spark, path, fmt, files_per_batch))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        fresh = pair_flags(batch.where(F.col("reason").isNull()))
-        old = flags.current(epoch - 1).join(fresh.select("src", "dst"), ["src", "dst"], "left_semi")
-        merged = fresh.unionByName(old).groupBy("src", "dst").agg(F.bool_or("ab").alias("ab"), F.bool_or("ba").alias("ba"))
-        flags.write(merged, epoch)
+        flags.write(pair_flags(batch.where(F.col("reason").isNull())), epoch)
         quarantine.commit(batch.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS), step=epoch)
         taken.commit(batch.select("source_file").distinct(), step=epoch)
 
@@ -72,5 +69,5 @@ def fold_follow_files(
     return stored_mutual_pairs(flags)
 
 
-def stored_mutual_pairs(flags: KeyedLog) -> DataFrame:
+def stored_mutual_pairs(flags: DeltaLog) -> DataFrame:
     return flags.current().where(F.col("ab") & F.col("ba")).select("src", "dst")

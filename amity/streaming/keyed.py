@@ -78,15 +78,19 @@ class KeyedLog:
 
 
 class DeltaLog:
-    """Per-key counters kept as an append-only log of changes.
+    """Per-key values kept as an append-only log of changes.
 
-    Each micro-batch appends its deltas as one step; the current value of a
-    key is the sum over the latest snapshot and later steps, so a batch
+    Each micro-batch appends its changes as one step; the current value of a
+    key combines the latest snapshot and later steps with ``combine`` (a sum
+    for counters, ``bool_or`` for flags that only ever turn on), so a batch
     writes in proportion to its own changes and never reads the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, compact_every: int = 25):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: list[str], schema: str, compact_every: int = 25, combine=F.sum
+    ):
         self.spark = spark
+        self.combine = combine
         self.keys = keys
         self.schema = schema
         self.compact_every = compact_every
@@ -106,4 +110,5 @@ class DeltaLog:
         if snap_steps:
             rows = self.snapshots.read(after, self.schema).unionByName(rows)
         values = [c for c in rows.columns if c not in self.keys]
-        return rows.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+        types = dict(rows.dtypes)
+        return rows.groupBy(*self.keys).agg(*[self.combine(v).cast(types[v]).alias(v) for v in values])
