@@ -93,6 +93,9 @@ def hot_sources(edges: DataFrame, min_degree: int | None = None) -> list[int]:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = edges.count()
     bound = max(MIN_HOT_DEGREE if min_degree is None else min_degree, total // (4 * max(parts, 1)) + 1)
+    if total < bound:
+        # No user can have more edges than the whole table.
+        return []
     degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= bound)
     return sorted(int(r["src"]) for r in degrees.select("src").collect())
 
