@@ -24,7 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from amity.llm.words import CHUNK_BYTES, Numbering, text_chunks
+from amity.llm.words import CHUNK_BYTES, encode_texts, text_chunks
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,8 +58,9 @@ class MergeReplay:
         self._keys, self._ranks = keys[order], np.fromiter(self.merged.values(), np.int64, len(keys))[order]
         self._byte_ids = np.array([ids[bytes([b])] for b in range(256)], dtype=np.int64)
 
-    def encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """The ids of each word."""
+    def encode(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of each piece of text."""
+        words = [p.encode() for p in pieces]
         known = [self.ids.get(w) for w in words]
         open_words = [w for w, k in zip(words, known) if k is None]
         replayed = iter(self._replay(open_words) if open_words else ())
@@ -133,16 +134,6 @@ class MergeReplay:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-def encode_texts(texts: list[str | None], encoder: MergeReplay, pattern: regex.Pattern) -> Iterator[np.ndarray]:
-    """The ids of each text; none for a null or empty one."""
-    pieces = Numbering()
-    numbered = [pieces.of(pattern.findall(t or "")) for t in texts]
-    ids = encoder.encode([p.encode() for p in pieces])
-    packed = [x.tobytes() for x in ids]
-    for numbers in numbered:
-        yield np.frombuffer(b"".join(map(packed.__getitem__, numbers.tolist())), np.uint32)
-
-
 def round_trip_digests(
     docs: DataFrame, rank_file: str, split_pattern: str = SPLIT_PATTERN, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -159,7 +150,7 @@ def round_trip_digests(
         encoder, pattern = MergeReplay(tokens), regex.compile(split_pattern)
         for chunk in text_chunks(batches, limit=chunk_bytes):
             counts, ids_sha, text_sha = [], [], []
-            for ids in encode_texts(chunk.column("text").to_pylist(), encoder, pattern):
+            for ids in encode_texts(chunk.column("text").to_pylist(), encoder.encode, pattern):
                 counts.append(len(ids))
                 ids_sha.append(hashlib.sha256(ids.astype("<u4")).hexdigest())
                 text_sha.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
@@ -186,7 +177,7 @@ def encode_documents(
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pattern = MergeReplay(tokens), regex.compile(split_pattern)
         for chunk in text_chunks(batches, limit=chunk_bytes):
-            ids = list(encode_texts(chunk.column("text").to_pylist(), encoder, pattern))
+            ids = list(encode_texts(chunk.column("text").to_pylist(), encoder.encode, pattern))
             ends = np.cumsum([0, *map(len, ids)])
             values = pa.array(np.concatenate(ids).astype(np.int32))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)

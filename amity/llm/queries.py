@@ -9,8 +9,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from amity.llm import byte_bpe, simhash
+from amity.llm import (
+    byte_bpe,
+    decontamination,
+    language_model,
+    license_scan,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_files,
+)
+from amity.sources.tables import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +43,56 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document after encoding and after decoding again."""
     return byte_bpe.round_trip_digests(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that stand earlier, and the lines cut from it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_runs(docs, min_words=50, count_column="removed_lines")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape statistics of every document and whether it is kept."""
+    judged = quality_rules.judge_documents(_table(spark, folder, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(_table(spark, folder, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids lie in newly written token files, and a checksum of what was read back."""
+    files = new_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_files.document_digests(spark, files)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark item, also with other numbers, names or units."""
+    return decontamination.contaminated_pairs(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels outside the fold that is held out for tests."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score_quality(_table(spark, folder, "documents"), labels)
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted", "passages", "worst_passage"
+    )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model of six sevenths of them."""
+    return language_model.score_documents(_table(spark, folder, "documents"), folds=7, held_out_fold=2)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document's notices name."""
+    return license_scan.scan_licenses(_table(spark, folder, "documents"), license_scan.notice_templates(spark))

@@ -7,7 +7,8 @@ reread and not a recomputation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from amity.sources.tables import new_folder
 
@@ -17,3 +18,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     folder = new_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A hash that names a document's row: of doc_id, text, lang and source, as far as present.
+
+    Unlike the doc_id it is never null. Rows equal in all of these are one
+    document given more than once and share their key.
+    """
+    given = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("doc_id", "text", "lang", "source") if c in docs.columns]
+    return F.xxhash64(*given)

@@ -7,11 +7,12 @@ task whatever the size of its partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 CHUNK_BYTES = 16 << 20
 
@@ -49,3 +50,18 @@ def text_chunks(
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
             yield batch.slice(start, stop - start)
             start, done = stop, int(ends[stop - 1])
+
+
+def encode_texts(
+    texts: list[str | None], encode: Callable[[list[str]], list[np.ndarray]], pattern: regex.Pattern
+) -> Iterator[np.ndarray]:
+    """The token ids of each text; none for a null or empty one.
+
+    ``pattern`` splits the texts into pieces, and ``encode`` gets each
+    distinct piece once.
+    """
+    pieces = Numbering()
+    numbered = [pieces.of(pattern.findall(t or "")) for t in texts]
+    packed = [ids.tobytes() for ids in encode(list(pieces))]
+    for numbers in numbered:
+        yield np.frombuffer(b"".join(map(packed.__getitem__, numbers.tolist())), np.uint32)
