@@ -128,7 +128,9 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, count_column: str
     the number of lines deleted.
     """
     runs = stage(repeated_runs(docs, min_words).select("doc_key", "runs"), "repeated-runs")
-    found = docs.select(F.struct(*docs.columns).alias("row"), row_key(docs).alias("doc_key")).join(runs, "doc_key", "left")
+    # The runs grow with the corpus, so the texts are joined in one way at every size.
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key(docs).alias("doc_key"))
+    found = keyed.join(runs.hint("merge"), "doc_key", "left")
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(_without_runs(F.col("row.text"), F.col("runs")))
     cleaned = found.select("row", "runs", text.alias("cleaned"))
     replaced = {"text": F.col("cleaned"), "n_chars": F.coalesce(F.char_length("cleaned").cast("long"), F.col("row.n_chars"))} if "n_chars" in docs.columns else {"text": F.col("cleaned")}
