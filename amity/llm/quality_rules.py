@@ -108,6 +108,11 @@ def _shape_vector() -> dict[str, Column]:
 PAIRS = [(a, b) for i, a in enumerate(DIMENSIONS) for b in DIMENSIONS[: i + 1]]
 
 
+def _group_table(groups: DataFrame, name: str) -> DataFrame:
+    """A stored table of one row per group, in one file, so that Spark sees how small it is and sends it to the documents."""
+    return stage(groups.repartition(1), name)
+
+
 def _moments(core: DataFrame) -> DataFrame:
     """Count, sums and sums of products of the documents of each language and source."""
     sums = [F.expr(f"sum({d}) AS sum_{d}") for d in DIMENSIONS]
@@ -121,7 +126,7 @@ def _estimate(core: DataFrame, groups: DataFrame) -> DataFrame:
     For a covariance C = L L', the columns are ``mean_a`` and the ``w_a_b`` of
     the inverse of L.
     """
-    own = stage(_moments(core), "group-moments")
+    own = _group_table(_moments(core), "group-moments")
     sums = [c.removeprefix("sum_") for c in own.columns if c.startswith("sum_")]
     by_lang = own.groupBy("lang").agg(*[F.expr(f"sum(sum_{c}) / sum(n) AS prior_{c}") for c in sums])
     found = (
@@ -147,7 +152,7 @@ def _estimate(core: DataFrame, groups: DataFrame) -> DataFrame:
         row = [f"-({dot([f'l_{a}_{k} * w_{k}_{b}' for k in DIMENSIONS[j:i]])}) / l_{a}_{a} AS w_{a}_{b}" for j, b in enumerate(DIMENSIONS[:i])]
         found = found.selectExpr("*", *row, f"1 / l_{a}_{a} AS w_{a}_{a}")
     kept = ["lang", "source", *[f"mean_{d}" for d in DIMENSIONS], *[f"w_{a}_{b}" for a, b in PAIRS]]
-    return stage(found.select(kept), "group-estimates")
+    return _group_table(found.select(kept), "group-estimates")
 
 
 def _distances(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
@@ -160,7 +165,7 @@ def _distances(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
 def _nearest(measured: DataFrame) -> DataFrame:
     """The core of each group: the share of its documents with the smallest distances."""
     bound = measured.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE_SHARE, 10000).alias("bound"))
-    return measured.join(stage(bound, "core-bounds"), ["lang", "source"]).where("distance <= bound")
+    return measured.join(_group_table(bound, "core-bounds"), ["lang", "source"]).where("distance <= bound")
 
 
 def outlier_distances(vectors: DataFrame) -> DataFrame:
@@ -170,23 +175,23 @@ def outlier_distances(vectors: DataFrame) -> DataFrame:
     scaled so that the median document of the group is as far out as that of
     a normal distribution.
     """
-    groups = stage(vectors.select("lang", "source").distinct(), "groups")
+    groups = _group_table(vectors.select("lang", "source").distinct(), "groups")
     medians = vectors.groupBy("lang", "source").agg(*[F.percentile_approx(d, 0.5, 10000).alias(f"mid_{d}") for d in DIMENSIONS])
-    apart = vectors.join(stage(medians, "group-medians"), ["lang", "source"])
+    apart = vectors.join(_group_table(medians, "group-medians"), ["lang", "source"])
     spreads = apart.groupBy("lang", "source").agg(
         *[F.percentile_approx(F.abs(F.col(d) - F.col(f"mid_{d}")), 0.5, 10000).alias(f"mad_{d}") for d in DIMENSIONS]
     )
     scaled = [
         F.pow((F.col(d) - F.col(f"mid_{d}")) / F.greatest(F.col(f"mad_{d}") * 1.4826, F.lit(NOISE[d])), F.lit(2)) for d in DIMENSIONS
     ]
-    measured = apart.join(stage(spreads, "group-spreads"), ["lang", "source"]).select(
+    measured = apart.join(_group_table(spreads, "group-spreads"), ["lang", "source"]).select(
         *vectors.columns, reduce(Column.__add__, scaled).alias("distance")
     )
     for _ in range(CONCENTRATION_STEPS):
         measured = _distances(vectors, _estimate(_nearest(measured), groups))
     middle = measured.groupBy("lang", "source").agg(F.percentile_approx("distance", 0.5, 10000).alias("middle"))
     scale = F.greatest(F.col("middle") / CHI_SQUARE_MEDIAN, F.lit(1.0))
-    return measured.join(stage(middle, "group-middles"), ["lang", "source"]).withColumn("distance", F.col("distance") / scale).drop("middle")
+    return measured.join(_group_table(middle, "group-middles"), ["lang", "source"]).withColumn("distance", F.col("distance") / scale).drop("middle")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -215,4 +220,4 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that :func:`judge_documents` rejects; all columns stay."""
     rejected = judge_documents(docs).where(~F.col("kept")).select("doc_key").distinct()
     keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key(docs).alias("doc_key"))
-    return keyed.join(stage(rejected, "rejected-documents"), "doc_key", "left_anti").select("row.*")
+    return keyed.join(stage(rejected, "rejected-documents").hint("merge"), "doc_key", "left_anti").select("row.*")

@@ -215,5 +215,5 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     """
     groups = simhash_groups(docs.select("doc_id", "text"), shingle_words, max_bits)
     chosen = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(stage(chosen, "kept-documents"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(stage(chosen, "kept-documents").hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
