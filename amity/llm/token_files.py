@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import gcd
 
 import numpy as np
@@ -32,6 +33,11 @@ from amity.llm.byte_bpe import SPLIT_PATTERN
 from amity.llm.words import encode_texts, text_chunks
 
 BLOCK_IDS = 1 << 20
+CHUNK_BYTES = 8 << 20
+# Once so many are kept, no more are added; frequent ones come early.
+KNOWN_PIECES = 250_000
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 BLOCK_SCHEMA = (
     "part int, first_id long, n_ids long, bits int, doc_ids array<long>, doc_ends array<long>, payload binary"
 )
@@ -78,21 +84,46 @@ class PieceEncoder:
     """Encodes the distinct pieces of texts with a byte-level BPE tokenizer.
 
     Such a tokenizer encodes each match of its split pattern on its own, so a
-    text's ids are those of its pieces in a row.
+    text's ids are those of its pieces in a row. Pieces of a space and letters
+    are encoded many in a row: only their first token can hold a space, which
+    tells them apart again.
     """
 
-    def __init__(self, definition: str, batch: int = 20_000):
+    def __init__(self, definition: str, batch: int = 2000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.batch = batch
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+        self.known: dict[str, np.ndarray] = {}
 
     def encode(self, pieces: list[str]) -> list[np.ndarray]:
-        found = []
-        for i in range(0, len(pieces), self.batch):
-            encodings = self.tokenizer.encode_batch_fast(pieces[i : i + self.batch], add_special_tokens=False)
-            found += [np.array(e.ids, np.uint32) for e in encodings]
+        found = [self.known.get(p) for p in pieces]
+        worded = [i for i, p in enumerate(pieces) if found[i] is None and p[0] == " " and p[1:].isalpha()]
+        for i in range(0, len(worded), self.batch):
+            own = worded[i : i + self.batch]
+            ids = self._encode(["".join([pieces[k] for k in own])])[0]
+            for k, part in zip(own, np.split(ids, np.flatnonzero(self.opens[ids])[1:]), strict=True):
+                found[k] = part
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i in range(0, len(others), self.batch):
+            own = others[i : i + self.batch]
+            for k, ids in zip(own, self._encode([pieces[k] for k in own])):
+                found[k] = ids
+        if len(self.known) < KNOWN_PIECES:
+            self.known.update(zip(pieces, found))
         return found
 
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(1)
+def _piece_encoder(definition: str) -> PieceEncoder:
+    """One per Python worker, which runs many tasks and so meets frequent words again."""
+    return PieceEncoder(definition)
+
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
     """Encode each whole text, append ``end_id``, and write a new token folder.
@@ -105,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     bits = bits_for(max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1))
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pattern = PieceEncoder(definition), regex.compile(SPLIT_PATTERN)
+        encoder, pattern = _piece_encoder(definition), regex.compile(SPLIT_PATTERN)
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, ids, filled = [], [], 0
 
@@ -121,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             }
             return pa.record_batch({k: pa.array(v, t) for (k, v), t in zip(row.items(), _BLOCK_TYPES)})
 
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
             encoded = encode_texts(chunk.column("text").to_pylist(), encoder.encode, pattern)
             for doc_id, text_ids in zip(chunk.column("doc_id").to_pylist(), encoded):
                 doc_ids.append(doc_id)

@@ -8,6 +8,7 @@ task whatever the size of its partition.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,11 +58,24 @@ def encode_texts(
 ) -> Iterator[np.ndarray]:
     """The token ids of each text; none for a null or empty one.
 
-    ``pattern`` splits the texts into pieces, and ``encode`` gets each
-    distinct piece once.
+    ``pattern`` splits the texts into pieces, as tokenizers do, and ``encode``
+    gets each distinct piece once. No piece goes on past a space after another
+    character. So texts are first cut before such spaces, which is fast, and
+    only the distinct segments are split by the pattern.
     """
-    pieces = Numbering()
-    numbered = [pieces.of(pattern.findall(t or "")) for t in texts]
-    packed = [ids.tobytes() for ids in encode(list(pieces))]
-    for numbers in numbered:
-        yield np.frombuffer(b"".join(map(packed.__getitem__, numbers.tolist())), np.uint32)
+    segments = Numbering()
+    numbered = []
+    for text in texts:
+        first, *later = (text or "").split(" ")
+        numbered.append(segments.of([(first,), *later]))  # the first segment alone has no space before it
+    written = [s[0] if isinstance(s, tuple) else f" {s}" for s in segments]
+    ends_blank = np.array([s[-1:].isspace() for s in written])
+    # White space before a space belongs with it; texts that have any are split as a whole.
+    whole = {i: pattern.findall(texts[i]) for i, n in enumerate(numbered) if ends_blank[n[:-1]].any()}
+    split = [pattern.findall(s) for s in written]
+    pieces = list(dict.fromkeys(chain(chain.from_iterable(split), chain.from_iterable(whole.values()))))
+    packed = dict(zip(pieces, (ids.tobytes() for ids in encode(pieces))))
+    of_segment = [b"".join(map(packed.__getitem__, s)) for s in split]
+    for i, numbers in enumerate(numbered):
+        parts = map(packed.__getitem__, whole[i]) if i in whole else map(of_segment.__getitem__, numbers.tolist())
+        yield np.frombuffer(b"".join(parts), np.uint32)
