@@ -48,22 +48,29 @@ def _range_of(splitters: list[tuple[int, int]]) -> Column:
 def _choose_splitters(records: DataFrame, shards: int) -> tuple[list[tuple[int, int]], list]:
     """Splitters, and (range, bytes, rows) of each range that has rows, in order."""
     splitters: list[tuple[int, int]] = []
-    limit = None
+    total, n_rows = records.agg(F.sum("size"), F.count(F.lit(1))).first()
+    # Many small records are as much work to number as few large ones, so both fill a range.
+    load = F.col("size") / F.lit(float(total or 1)) + F.lit(1.0 / max(n_rows, 1))
+    limit = 2 / (shards * RANGES_PER_SHARD)
     while True:
-        ranged = records.withColumn("range", _range_of(splitters))
+        ranged = records.withColumns({"range": _range_of(splitters), "load": load})
         measured = (
             ranged.groupBy("range")
-            .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+            .agg(
+                F.sum("size").alias("bytes"),
+                F.count(F.lit(1)).alias("rows"),
+                F.sum("load").alias("load"),
+                F.min("text_hash").alias("low"),
+                F.max("text_hash").alias("high"),
+            )
             .orderBy("range")
             .collect()
         )
-        if limit is None:
-            limit = max(1, sum(r["bytes"] for r in measured) // (shards * RANGES_PER_SHARD))
-        overfull = {r["range"]: r["low"] == r["high"] for r in measured if r["bytes"] > 2 * limit and r["rows"] > 1}
+        overfull = {r["range"]: r["low"] == r["high"] for r in measured if r["load"] > 2 * limit and r["rows"] > 1}
         if not overfull:
             return splitters, measured
-        # A record is drawn with a chance in proportion to its size.
-        chance = F.col("size") * (SAMPLES_PER_RANGE / limit)
+        # A record is drawn with a chance in proportion to its load.
+        chance = F.col("load") * (SAMPLES_PER_RANGE / limit)
         draw = F.pmod(F.xxhash64("text_hash", "tie", F.lit(len(splitters))), F.lit(1 << 30)) / F.lit(float(1 << 30))
         sample = ranged.where(F.col("range").isin(list(overfull)) & (draw < chance)).select("range", "text_hash", "tie").collect()
         drawn: dict[int, list[tuple[int, int]]] = {}
