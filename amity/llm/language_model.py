@@ -37,6 +37,7 @@ from amity.llm.staging import stage
 from amity.llm.words import Numbering, ascii_lower_words, text_chunks
 
 PRIOR = 20.0
+BLOCK_BYTES = 8 << 20
 
 # The end token; no word contains a space.
 END = b" "
@@ -57,7 +58,7 @@ def _encoded_blocks(docs: DataFrame, folds: int, held_out_fold: int) -> DataFram
     """Texts as word numbers, in blocks that each have a word list of their own."""
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=BLOCK_BYTES):
             words = Numbering({END: 0})
             encoded = [words.of([*ascii_lower_words(t), END]) for t in chunk.column("text").to_pylist()]
             ids = chunk.column("doc_id").to_pylist()

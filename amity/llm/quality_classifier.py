@@ -169,7 +169,8 @@ def _training_passages(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[
 
     # The sample has a bounded number of small rows.
     chosen = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(sample.select(F.col("doc_id").cast("long"), "label")), "doc_id")
-    rows = chosen.mapInArrow(featured, "doc_id long, label double, features binary").orderBy("doc_id").collect()
+    found = chosen.mapInArrow(featured, "doc_id long, label double, features binary").collect()
+    rows = sorted(found, key=lambda r: (r["doc_id"], r["features"]))
     parts = [np.frombuffer(r["features"], "<f4").reshape(-1, N_FEATURES) for r in rows]
     sizes = np.array([len(x) for x in parts], np.int64)
     features = np.concatenate(parts) if parts else np.zeros((0, N_FEATURES), np.float32)

@@ -30,11 +30,13 @@ def slow_scores(rows, prior):
 @pytest.mark.parametrize("chunk_bytes", [200, 1 << 24])
 def test_scores_equal_brute_force(monkeypatch, documents, odd_documents, prose, chunk_bytes):
     docs = odd_documents.unionByName(documents([(i, prose(i % 40, i)) for i in range(100, 200)]))
-    real = language_model.text_chunks
-    monkeypatch.setattr(language_model, "text_chunks", lambda batches: real(batches, limit=chunk_bytes))
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", chunk_bytes)
     found = language_model.score_documents(docs, prior=20.0, ranges=5).collect()
     n, expected = slow_scores([(r["doc_id"], r["text"]) for r in docs.collect()], 20.0)
-    key = lambda r: (r[0] if r[0] is not None else -1, r[1])
+
+    def key(r):
+        return (r[0] if r[0] is not None else -1, r[1])
+
     rows = sorted(((r["doc_id"], r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in found), key=key)
     assert {r["train_tokens"] for r in found} == {n}
     assert all(r["held_out"] == language_model.is_held_out(r["doc_id"]) for r in found)
