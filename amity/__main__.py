@@ -20,6 +20,7 @@ def _session():
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="amity", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
+    seen_help = "folder of the visited set; default: the folder seen under spark.checkpoint.dir"
 
     p = sub.add_parser("build-mutual-pairs", help="write mutual pairs of follow files as src<TAB>dst")
     p.add_argument("input")
@@ -33,20 +34,26 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("load-edge-table", help="replace the keyed edge table; reset the visited set to USER")
     p.add_argument("input")
     p.add_argument("table")
-    p.add_argument("seen")
     p.add_argument("user", type=int)
+    p.add_argument("--seen", help=seen_help)
 
     p = sub.add_parser("load-adjacency", help="replace the adjacency table from pair files; reset the visited set")
     p.add_argument("input")
     p.add_argument("table")
-    p.add_argument("seen")
     p.add_argument("user", type=int)
+    p.add_argument("--seen", help=seen_help)
     p.add_argument("--directed", action="store_true", help="out-lists only")
     p.add_argument("--unsplit", action="store_true", help="one sorted range instead of ten")
     p.add_argument("--strict", action="store_true")
 
     p = sub.add_parser("count-seen", help="print the size of a visited set")
-    p.add_argument("seen", nargs="?", help="a stored visited set (versioned table folder); default: WORK_ROOT/seen")
+    p.add_argument("seen", nargs="?", help=seen_help)
+
+    p = sub.add_parser("expand-one-hop", help="look up the friends of a frontier file's users; add them to the visited set")
+    p.add_argument("lists", help="stored friend lists (row_key, friends)")
+    p.add_argument("frontier", help="one user per line")
+    p.add_argument("output", help="folder for the next frontier; reuse it to resume")
+    p.add_argument("--seen", help=seen_help)
 
     p = sub.add_parser("list-neighbors", help="write the users paired with SOURCE, one per line")
     p.add_argument("input")
@@ -90,24 +97,25 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
 
     from amity.plans import graph, reach, samples
-    from amity.sources.tables import VersionedTable
+    from amity.sources.tables import VersionedTable, work_root
 
+    seen = getattr(args, "seen", None) or f"{work_root(spark)}/seen"
     if args.job == "build-mutual-pairs":
         graph.build_mutual_pairs_job(spark, args.input, args.output, args.strict)
     elif args.job == "build-repeated-pairs":
         graph.build_repeated_pairs_job(spark, args.input, args.output)
     elif args.job == "load-edge-table":
-        graph.load_edge_table_job(spark, args.input, args.table, args.seen, args.user)
+        graph.load_edge_table_job(spark, args.input, args.table, seen, args.user)
     elif args.job == "load-adjacency":
         graph.load_adjacency_job(
-            spark, args.input, args.table, args.seen, args.user, not args.directed, None if args.unsplit else 10, args.strict
+            spark, args.input, args.table, seen, args.user, not args.directed, None if args.unsplit else 10, args.strict
         )
     elif args.job == "count-seen":
         from amity.operators.traversal import count_seen
-        from amity.sources.tables import work_root
 
-        path = args.seen or f"{work_root(spark)}/seen"
-        print(f"seen: {count_seen(VersionedTable(spark, path).read(schema='id long')).first()['seen']}")
+        print(f"seen: {count_seen(VersionedTable(spark, seen).read(schema='id long')).first()['seen']}")
+    elif args.job == "expand-one-hop":
+        reach.expand_one_hop_job(spark, args.lists, args.frontier, args.output, seen)
     elif args.job == "list-neighbors":
         reach.list_neighbors_job(spark, args.input, args.output, args.source)
     elif args.job == "closure-round":

@@ -16,10 +16,12 @@ the lineage and lets a restarted job continue from the last round.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.sources.tables import VersionedTable, new_folder
+from amity.sources.tables import VersionedTable, new_folder, stored
 
 EDGE_SCHEMA = "src long, dst long"
 
@@ -35,10 +37,14 @@ def _both_ways(e: DataFrame) -> DataFrame:
     )
 
 
-def large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the minimum of u's closed neighbourhood."""
+def large_star(e: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda m: m) -> DataFrame:
+    """Link every larger neighbour of u to the minimum of u's closed neighbourhood.
+
+    ``keep`` may store the minimums. Joined as a stored table, the edges of a
+    node that most others point at are split over many tasks.
+    """
     both = _both_ways(e)
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    m = keep(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
     return (
         both.where(F.col("v") > F.col("u"))
         .join(m, "u")
@@ -48,12 +54,12 @@ def large_star(e: DataFrame) -> DataFrame:
     )
 
 
-def small_star(e: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the minimum of them."""
+def small_star(e: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda m: m) -> DataFrame:
+    """Link u and its smaller neighbours to the minimum of them; ``keep`` as in :func:`large_star`."""
     low = e.select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     ).where(F.col("u") != F.col("v"))
-    m = low.groupBy("u").agg(F.min("v").alias("m"))
+    m = keep(low.groupBy("u").agg(F.min("v").alias("m")))
     linked = low.join(m, "u")
     out = linked.select(F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
         m.select(F.col("u").alias("src"), F.col("m").alias("dst"))
@@ -98,6 +104,10 @@ def connected_components(
         ).distinct()
         table.commit(start, step=0)
         last = 0
+
+    def keep_minimums(m: DataFrame) -> DataFrame:
+        return stored(m, "component-minimums")
+
     step = last
     while step < max_rounds:
         e = table.read(step, EDGE_SCHEMA)
@@ -105,7 +115,8 @@ def connected_components(
         # parent has a parent of its own.
         if step > 0 and _is_star_forest(e):
             break
-        table.commit(small_star(large_star(e)), step=step + 1)
+        large = stored(large_star(e, keep_minimums), "large-star")
+        table.commit(small_star(large, keep_minimums), step=step + 1)
         step += 1
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

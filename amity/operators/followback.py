@@ -1,131 +1,97 @@
-"""Predicting whether a new one-way follow will be followed back.
+"""Will a new follow be returned? Estimates from how earlier ones went.
 
-Training examples are first follows u -> v that were not themselves a
-follow-back (v had not followed u before). The label says whether v
-followed u within ``horizon`` of it. Only follows old enough for the horizon
-to have passed before the end of the history are labelled. Features are
-per-user counts taken from the history before a cutoff, so the model never
-sees the outcomes it is scored on: how many users each side follows and is
-followed by, and how often the followed user has followed back before.
-The model is Spark ML logistic regression, trained and applied on the
-executors; examples are split into training and held-out sets by a hash of
-the pair, so the split does not depend on partitioning.
+A new follow is the first between two users, in either direction. It counts
+as returned if the other user follows back within a week. The chance of that
+is the share of returned follows among earlier ones made on the same surface
+by users who shared as many groups, so it uses only what is known when the
+follow is made.
+
+Both directions of a pair meet in one aggregation with a partial sum in each
+task; nothing else of the history is moved.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.streaming.jobs import dedupe_batch
-
-FEATURES = ["src_following", "src_followers", "dst_following", "dst_followers", "dst_returned", "dst_return_rate"]
-
-
-def first_follows(events: DataFrame) -> DataFrame:
-    """(src_user, dst_user, t): the first follow of each ordered pair."""
-    return (
-        events.where((F.col("action") == "follow") & (F.col("src_user") != F.col("dst_user")))
-        .groupBy("src_user", "dst_user")
-        .agg(F.min("event_time").alias("t"))
-    )
+from amity.sources.tables import stored
+from amity.streaming.source import last_event, normalized_action
 
+RETURN_DAYS = 7
+# Follows from users who share this many groups or more are one class.
+MANY_GROUPS = 5
+# Each class starts with this many follows of average luck.
+PRIOR_FOLLOWS = 20
 
-def user_features(firsts: DataFrame, before: F.Column | None = None) -> DataFrame:
-    """Per user: following, followers, follow-backs given and their rate."""
-    f = firsts if before is None else firsts.where(F.col("t") < before)
-    rev = f.select(F.col("src_user").alias("dst_user"), F.col("dst_user").alias("src_user"), F.col("t").alias("t_back"))
-    with_back = f.join(rev, ["src_user", "dst_user"], "left")
-    gave_back = with_back.where(F.col("t_back") > F.col("t")).groupBy(F.col("dst_user").alias("id")).agg(
-        F.count(F.lit(1)).alias("returned")
-    )
-    following = f.groupBy(F.col("src_user").alias("id")).agg(F.count(F.lit(1)).alias("following"))
-    followers = f.groupBy(F.col("dst_user").alias("id")).agg(F.count(F.lit(1)).alias("followers"))
-    users = following.join(followers, "id", "full").join(gave_back, "id", "left").fillna(0)
-    return users.withColumn("return_rate", F.col("returned") / F.greatest(F.col("followers"), F.lit(1)))
 
+def new_follows(events: DataFrame) -> DataFrame:
+    """(event_id, src_user, dst_user, followed_at, returned, open) of each new follow.
 
-def _with_features(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    s = users.select(
-        F.col("id").alias("src_user"),
-        F.col("following").alias("src_following"),
-        F.col("followers").alias("src_followers"),
+    ``events`` are clean events, where repeats make no difference. ``open``
+    tells that the follow stands today and is not returned today.
+    """
+    a, b = F.least("src_user", "dst_user"), F.greatest("src_user", "dst_user")
+    upward = F.col("src_user") == F.col("a")
+    follow = F.when(F.col("action") == "follow", F.struct("event_time", "ingest_time", "event_id"))
+    pairs = (
+        events.where(F.col("src_user") != F.col("dst_user"))
+        .withColumns({"a": a, "b": b})
+        .groupBy("a", "b")
+        .agg(
+            F.min(F.when(upward, follow)).alias("first_up"),
+            F.min(F.when(~upward, follow)).alias("first_down"),
+            F.max(F.when(upward, last_event())).alias("last_up"),
+            F.max(F.when(~upward, last_event())).alias("last_down"),
+        )
+        .where("first_up IS NOT NULL OR first_down IS NOT NULL")
     )
-    d = users.select(
-        F.col("id").alias("dst_user"),
-        F.col("following").alias("dst_following"),
-        F.col("followers").alias("dst_followers"),
-        F.col("returned").alias("dst_returned"),
-        F.col("return_rate").alias("dst_return_rate"),
+    up = F.coalesce(F.col("first_up") < F.col("first_down"), F.col("first_down").isNull())
+
+    def of_either(name: str, other: str) -> Column:
+        return F.when(up, F.col(name)).otherwise(F.col(other))
+
+    turned = pairs.select(
+        of_either("a", "b").alias("src_user"),
+        of_either("b", "a").alias("dst_user"),
+        of_either("first_up", "first_down").alias("made"),
+        of_either("first_down", "first_up").alias("back"),
+        of_either("last_up", "last_down").alias("own_last"),
+        of_either("last_down", "last_up").alias("other_last"),
     )
-    out = pairs.join(s, "src_user", "left").join(d, "dst_user", "left").fillna(0, subset=FEATURES)
-    return out.select(*pairs.columns, *[F.log1p(F.col(c).cast("double")).alias(c) for c in FEATURES])
-
-
-def labelled_follows(events: DataFrame, horizon_days: int = 7) -> tuple[DataFrame, F.Column]:
-    """Labelled first follows and the cutoff before which features are taken."""
-    clean = dedupe_batch(events)
-    firsts = first_follows(clean)
-    end = clean.agg(F.max("event_time")).first()[0]
-    horizon = F.expr(f"INTERVAL {int(horizon_days)} DAYS")
-    rev = firsts.select(F.col("src_user").alias("dst_user"), F.col("dst_user").alias("src_user"), F.col("t").alias("t_back"))
-    examples = (
-        firsts.join(rev, ["src_user", "dst_user"], "left")
-        .where(F.col("t_back").isNull() | (F.col("t_back") > F.col("t")))
-        .where(F.col("t") + horizon <= F.lit(end))
-        .select(
-            "src_user",
-            "dst_user",
-            "t",
-            (F.col("t_back").isNotNull() & (F.col("t_back") <= F.col("t") + horizon)).cast("double").alias("label"),
-        )
+    in_time = F.col("back.event_time") <= F.col("made.event_time") + F.expr(f"INTERVAL {RETURN_DAYS} DAYS")
+    follows_now = F.col("own_last.action") == "follow"
+    followed_now = F.coalesce(F.col("other_last.action") == "follow", F.lit(False))
+    return turned.select(
+        F.col("made.event_id").alias("event_id"),
+        "src_user",
+        "dst_user",
+        F.col("made.event_time").alias("followed_at"),
+        F.coalesce(in_time, F.lit(False)).alias("returned"),
+        (follows_now & ~followed_now).alias("open"),
     )
-    return examples, firsts
 
 
-def train(events: DataFrame, horizon_days: int = 7, holdout_percent: int = 20) -> tuple[PipelineModel, dict]:
-    """Fit the model on labelled follows.
+def score_new_follows(events: DataFrame, context: DataFrame, cutoff: str = "2026-03-01 00:00:00") -> DataFrame:
+    """:func:`new_follows` with ``score``, the estimated chance of a return within a week.
 
-    Returns the model and its held-out metrics: ROC AUC, the observed
-    follow-back rate and the mean predicted score.
+    ``context`` has (event_id, surface, shared_groups) for most follows;
+    missing values are a class of their own. Only follows whose week was
+    over at ``cutoff`` are learned from.
     """
-    examples, firsts = labelled_follows(events, horizon_days)
-    cutoff = examples.agg(F.percentile_approx(F.unix_micros("t"), 0.5).alias("c")).first()["c"]
-    users = user_features(firsts, F.timestamp_micros(F.lit(cutoff)))
-    data = _with_features(examples.where(F.unix_micros("t") >= F.lit(cutoff)), users)
-    bucket = F.pmod(F.xxhash64("src_user", "dst_user"), F.lit(100))
-    training = data.where(bucket >= holdout_percent)
-    held_out = data.where(bucket < holdout_percent)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-        ]
+    known = context.select(
+        "event_id",
+        F.coalesce(normalized_action("surface"), F.lit("")).alias("surface"),
+        F.coalesce(F.when(F.col("shared_groups") > MANY_GROUPS, MANY_GROUPS).otherwise(F.col("shared_groups")), F.lit(-1)).alias("groups"),
+    )
+    classed = stored(new_follows(events).join(known, "event_id", "left").fillna({"surface": "", "groups": -1}), "new-follows")
+    over = classed.where(F.col("followed_at") + F.expr(f"INTERVAL {RETURN_DAYS} DAYS") < F.lit(cutoff).cast("timestamp"))
+    luck = F.col("returned").cast("double")
+    average = over.agg(F.avg(luck)).first()[0]
+    average = 0.5 if average is None else average
+    chances = over.groupBy("surface", "groups").agg(
+        ((F.sum(luck) + PRIOR_FOLLOWS * average) / (F.count(F.lit(1)) + PRIOR_FOLLOWS)).alias("chance")
+    )
+    return classed.join(stored(chances, "return-chances"), ["surface", "groups"], "left").select(
+        "event_id", "src_user", "dst_user", "followed_at", "returned", "open", F.coalesce("chance", F.lit(average)).alias("score")
     )
-    model = pipeline.fit(training)
-    predicted = model.transform(held_out)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(predicted)
-    rates = predicted.agg(
-        F.avg("label").alias("rate"), F.avg(vector_to_array("probability")[1]).alias("mean_score"), F.count(F.lit(1)).alias("n")
-    ).first()
-    return model, {"auc": float(auc), "rate": float(rates["rate"]), "mean_score": float(rates["mean_score"]), "n": rates["n"]}
-
-
-def score_open_follows(events: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """(src_user, dst_user, score) for every current follow not returned yet."""
-    from amity.streaming.jobs import follows_as_of
-
-    model, _ = train(events, horizon_days)
-    clean = dedupe_batch(events)
-    current = follows_as_of(clean, "9999-12-31 00:00:00").where(F.col("src_user") != F.col("dst_user"))
-    back = current.select(F.col("src_user").alias("dst_user"), F.col("dst_user").alias("src_user"))
-    open_follows = current.join(back, ["src_user", "dst_user"], "left_anti").select("src_user", "dst_user")
-    users = user_features(first_follows(clean))
-    scored = model.transform(_with_features(open_follows, users))
-    return scored.select("src_user", "dst_user", vector_to_array("probability")[1].alias("score"))

@@ -8,6 +8,9 @@ file order or reruns.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,9 +56,18 @@ def number_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def keyed_draw(rows: DataFrame, seed: int, identity: list[str]) -> DataFrame:
-    """Add ``h``: MD5 hex of seed:identity...:copy, the row's repeatable draw."""
+    """Add ``h``: MD5 hex of seed:identity...:copy, the row's repeatable draw.
+
+    Where part of the identity is null, as the line numbers of plain text
+    files are, the whole row identifies itself.
+    """
     numbered = number_copies(rows, identity)
-    return numbered.withColumn("h", md5_draw(F.lit(int(seed)), *identity, "copy"))
+    named = reduce(and_, [F.col(c).isNotNull() for c in identity])
+    whole = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in rows.columns]
+    seed_text = F.lit(int(seed))
+    return numbered.withColumn(
+        "h", F.when(named, md5_draw(seed_text, *identity, "copy")).otherwise(md5_draw(seed_text, *whole, "copy"))
+    )
 
 
 def sample_keyed(rows: DataFrame, percentage: float = 10.0, seed: int = 42, identity: list[str] | None = None) -> DataFrame:

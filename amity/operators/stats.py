@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators.edges import undirected_graph
+from amity.sources.tables import stored
 
 
 def friend_counts(mutual: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def common_friends(mutual: DataFrame) -> DataFrame:
     one user's degree.
     """
     g = undirected_graph(mutual)
-    deg = g.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
+    deg = stored(g.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg")), "degrees")
     pairs = mutual.where(F.col("src") < F.col("dst")).select("src", "dst")
     with_deg = (
         pairs.join(deg.select(F.col("id").alias("src"), F.col("deg").alias("_ds")), "src")
@@ -110,7 +111,7 @@ def friend_suggestions(mutual: DataFrame, n: int = 10, max_degree: int = 1000) -
     """
     g = undirected_graph(mutual)
     deg = g.groupBy(F.col("src").alias("w")).agg(F.count(F.lit(1)).alias("deg"))
-    middle = deg.where(F.col("deg") <= max_degree).select("w")
+    middle = stored(deg.where(F.col("deg") <= max_degree).select("w"), "middle-users")
     spokes = g.select(F.col("src").alias("w"), F.col("dst").alias("u")).join(middle, "w", "left_semi")
     paths = spokes.join(spokes.select("w", F.col("u").alias("v")), "w").where(F.col("u") != F.col("v"))
     counted = paths.groupBy("u", "v").agg(F.count(F.lit(1)).alias("common"))

@@ -35,8 +35,7 @@ def expand_frontier(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     Visited users are not removed, so the next frontier can hold users seen
     before, even frontier users themselves.
     """
-    f = frontier.select(F.col("id").alias("src")).distinct()
-    return edges.select("src", "dst").join(f, "src", "left_semi").select(F.col("dst").alias("id")).distinct()
+    return frontier_edges(edges, frontier).select(F.col("dst").alias("id")).distinct()
 
 
 def unseen(ids: DataFrame, seen: DataFrame) -> DataFrame:
@@ -77,46 +76,14 @@ def pinned_edges(edges: DataFrame, table: VersionedTable) -> DataFrame:
     return store.read(0, "src long, dst long")
 
 
-# Out-degree above which a user's edges are read by a filter instead of a join.
-MIN_HOT_DEGREE = 1_000_000
-
-
-def hot_sources(edges: DataFrame, min_degree: int | None = None) -> list[int]:
-    """Users whose out-degree is too large for one join partition.
-
-    The bound is the larger of ``min_degree`` and the edge count divided by
-    four times the shuffle partitions; since degrees sum to the edge count,
-    at most that many users can pass it, so the list is small by
-    construction.
-    """
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = edges.count()
-    bound = max(MIN_HOT_DEGREE if min_degree is None else min_degree, total // (4 * max(parts, 1)) + 1)
-    if total < bound:
-        # No user can have more edges than the whole table.
-        return []
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= bound)
-    return sorted(int(r["src"]) for r in degrees.select("src").collect())
-
-
-def frontier_edges(edges: DataFrame, frontier: DataFrame, hot: list[int]) -> DataFrame:
+def frontier_edges(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     """Edges (src, dst) leaving any frontier user.
 
-    Users in ``hot`` hold too many edges for one task of a join; the ones
-    on the frontier are read by a literal filter on the edge scan, which
-    every split of the scan applies in parallel and Parquet can push down.
-    Everyone else goes through an ordinary semi-join.
+    The frontier joins as it is stored, repeats and all: an aggregation on
+    the join key right before the join would keep adaptive execution from
+    splitting the edges of a very popular user.
     """
-    ids = frontier.select(F.col("id").alias("src")).distinct()
-    if not hot:
-        return edges.join(ids, "src", "left_semi")
-    is_hot = F.col("src").isin(hot)
-    on_frontier = [int(r["src"]) for r in ids.where(is_hot).collect()]
-    cold = edges.where(~is_hot).join(ids.where(~is_hot), "src", "left_semi")
-    if not on_frontier:
-        return cold
-    return cold.unionByName(edges.where(F.col("src").isin(on_frontier)))
+    return edges.select("src", "dst").join(frontier.select(F.col("id").alias("src")), "src", "left_semi")
 
 
 def reach(
@@ -124,7 +91,7 @@ def reach(
     seeds: DataFrame,
     hops: int,
     store: VersionedTable | str | None = None,
-    min_hot_degree: int | None = None,
+    edges_are_stored: bool = False,
 ) -> DataFrame:
     """Everyone within ``hops`` steps of any seed, seeds included: (id, hop).
 
@@ -132,7 +99,8 @@ def reach(
     direction (src to dst); pass both orientations for undirected reach.
     Each hop's new ids are saved as step ``hop`` of ``store``; the loop stops
     early once a hop adds nobody, and a rerun with the same store resumes
-    after the last saved hop.
+    after the last saved hop. With ``edges_are_stored`` the edges come
+    straight from a stored table and are not written again.
     """
     if hops < 0:
         raise ValueError("hops must be >= 0")
@@ -142,15 +110,14 @@ def reach(
     if last is None:
         table.commit(seeds.select(F.col("id").cast("long")).where(F.col("id").isNotNull()).distinct(), step=0)
         last = 0
-    e = pinned_edges(edges, table)
-    hot = hot_sources(e, min_hot_degree) if last < hops else []
+    e = edges if edges_are_stored else pinned_edges(edges, table)
     for hop in range(last + 1, hops + 1):
         frontier = table.read(hop - 1, ID_SCHEMA)
         if _is_empty(frontier):
             break
         visited = table.read_all(ID_SCHEMA, upto=hop - 1).select("id")
         found = (
-            frontier_edges(e, frontier, hot)
+            frontier_edges(e, frontier)
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(visited, "id", "left_anti")
@@ -165,7 +132,6 @@ def walk_frontier(
     hops: int,
     store: VersionedTable | str | None = None,
     as_text: bool = False,
-    min_hot_degree: int | None = None,
 ) -> DataFrame:
     """The unpruned frontier after ``hops`` steps: ends of walks of exactly k steps.
 
@@ -195,45 +161,23 @@ def walk_frontier(
         save(seeds.select(F.col("id").cast("long")).where(F.col("id").isNotNull()).distinct(), 0)
         last = 0
     e = pinned_edges(edges, table)
-    hot = hot_sources(e, min_hot_degree) if last < hops else []
     for hop in range(last + 1, hops + 1):
-        save(frontier_edges(e, load(hop - 1), hot).select(F.col("dst").alias("id")).distinct(), hop)
+        save(frontier_edges(e, load(hop - 1)).select(F.col("dst").alias("id")).distinct(), hop)
     return load(min(hops, table.last_step()))
 
 
-def _salted_join(frontier: DataFrame, e: DataFrame, hot: list[int], salts: int) -> DataFrame:
-    """Join (seed, id) frontier rows with edges (id, dst), splitting hot ids.
-
-    A hot id's edges are spread over ``salts`` buckets by a hash of dst, and
-    its frontier rows are repeated once per bucket, so its share of the join
-    runs as ``salts`` tasks instead of one.
-    """
-    if not hot:
-        return frontier.join(e, "id")
-    is_hot = F.col("id").isin(hot)
-    cold = frontier.where(~is_hot).join(e.where(~is_hot), "id")
-    bucket = F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int")
-    hot_edges = e.where(is_hot).withColumn("salt", bucket)
-    hot_rows = frontier.where(is_hot).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return cold.unionByName(hot_rows.join(hot_edges, ["id", "salt"]).drop("salt"))
-
-
 def reach_from_each(
     edges: DataFrame,
     seeds: DataFrame,
     store: VersionedTable | str | None = None,
-    min_hot_degree: int | None = None,
-    salts: int | None = None,
 ) -> DataFrame:
     """Reach of every seed on its own: (seed, id, hop), seed at hop 0.
 
     ``seeds`` has columns seed and hops, the depth wanted for that seed. The
     frontier is a set of (seed, id) rows, so all seeds advance together in
-    one join per hop instead of one job per seed. Users with very many
-    edges are joined by salted buckets (see :func:`_salted_join`).
+    one join per hop instead of one job per seed.
     """
     spark = edges.sparkSession
-    salts = salts or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
     table = _store(spark, store, "reach-each")
     schema = "seed long, id long"
     limits_table = VersionedTable(spark, table.path + ".limits")
@@ -246,7 +190,6 @@ def reach_from_each(
         last = 0
     deepest = limits.agg(F.max("limit")).first()[0] or 0
     pinned = pinned_edges(edges, table)
-    hot = hot_sources(pinned, min_hot_degree) if last < deepest else []
     e = pinned.select(F.col("src").alias("id"), "dst")
     for hop in range(last + 1, deepest + 1):
         frontier = table.read(hop - 1, schema).join(limits.where(F.col("limit") >= hop).select("seed"), "seed", "left_semi")
@@ -254,7 +197,7 @@ def reach_from_each(
             break
         visited = table.read_all(schema, upto=hop - 1).select("seed", "id")
         found = (
-            _salted_join(frontier, e, hot, salts)
+            frontier.join(e, "id")
             .select("seed", F.col("dst").alias("id"))
             .distinct()
             .join(visited, ["seed", "id"], "left_anti")

@@ -16,6 +16,7 @@ from amity.sources import sinks
 from amity.sources.lines import read_table
 from amity.sources.tables import new_folder
 from amity.streaming import jobs
+from amity.streaming.source import clean
 
 
 def _events_path(folder: str) -> str:
@@ -93,7 +94,7 @@ def stream_reach_watch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_back_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of open one-way follows: the estimated chance each is returned."""
-    from amity.operators.followback import score_open_follows
+    """Every new follow with its outcome and the chance of a return as estimated when it was made."""
+    from amity.operators.followback import score_new_follows
 
-    return score_open_follows(read_table(spark, folder, "follow_events"))
+    return score_new_follows(clean(read_table(spark, folder, "follow_events")), read_table(spark, folder, "follow_context"))

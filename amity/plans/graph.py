@@ -107,14 +107,17 @@ def encode_adjacency_job(spark: SparkSession, lines_path: str, output: str) -> N
 # ------------------------------------------------------------- queries
 
 
-def parse_follow_lines_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed follows with their file and line, one per valid follow line."""
-    return inputs.parsed_follows(spark, folder).rows
+def parse_follow_lines_query(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed follows with their file and line, one per valid follow line; the rest is quarantined."""
+    return inputs.quarantined(inputs.parsed_follows(spark, folder), "follow-lines", quarantine)
 
 
-def parse_pair_lines_query(spark: SparkSession, folder: str, mode: str = "drop") -> DataFrame:
-    """Typed pairs with their file and line, one per valid pair line."""
-    return parse_pair_lines(inputs.line_table(spark, folder, "pair_lines"), mode).rows
+def parse_pair_lines_query(
+    spark: SparkSession, folder: str, mode: str = "drop", quarantine: str | None = None
+) -> DataFrame:
+    """Typed pairs with their file and line, one per valid pair line; the rest is quarantined."""
+    parsed = parse_pair_lines(inputs.line_table(spark, folder, "pair_lines"), mode)
+    return inputs.quarantined(parsed, "pair-lines", quarantine)
 
 
 def canonical_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from amity.sources.lines import (
     read_table,
     read_text_lines,
 )
+from amity.sources.tables import new_folder
 
 
 def load_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -99,14 +100,27 @@ def list_owners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct directed edges (src, dst) of the stored friend lists.
+    """Distinct directed edges (src, dst) of the folder's stored friend lists."""
+    return edges_of_lists(read_table(spark, folder, "friend_lists"))
+
+
+def edges_of_lists(raw: DataFrame) -> DataFrame:
+    """Distinct directed edges (src, dst) of friend lists (row_key, friends).
 
     Lists are exploded where they are read, so a long list becomes rows
     before any shuffle instead of travelling as one array value.
     """
-    raw = read_table(spark, folder, "friend_lists")
     return (
         raw.select(parse_id("row_key").alias("src"), F.explode(parse_id_list("friends")).alias("dst"))
         .where(F.col("src").isNotNull())
         .distinct()
     )
+
+
+def quarantined(parsed: Parsed, name: str, quarantine: str | None = None) -> DataFrame:
+    """The typed rows, after storing the rejected ones.
+
+    They go to a new folder under the work root, or to ``quarantine``.
+    """
+    parsed.rejects.write.mode("errorifexists").parquet(quarantine or new_folder(parsed.rejects.sparkSession, f"{name}-quarantine"))
+    return parsed.rows

@@ -18,16 +18,17 @@ from amity.sources import sinks
 from amity.sources.lines import normalize_seen_keys as normalize_keys
 from amity.sources.lines import parse_reach_requests as parse_requests
 from amity.sources.lines import read_table, seen_ids
-from amity.sources.tables import VersionedTable, new_folder
+from amity.sources.tables import VersionedTable, check_same_job, new_folder
 
 
 def _seen(spark: SparkSession, folder: str) -> DataFrame:
     return seen_ids(read_table(spark, folder, "seen_keys"))
 
 
-def parse_start_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The set of start users in the start-user files."""
-    return inputs.start_users(spark, folder)
+def parse_start_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """The set of start users in the start-user files; malformed lines are quarantined."""
+    parsed = inputs.parse_start_lines(read_table(spark, folder, "start_lines"))
+    return inputs.quarantined(parsed, "start-lines", quarantine).select("id").distinct()
 
 
 def normalize_seen_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,30 +64,32 @@ def merge_seen(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def expand_one_hop_job(spark: SparkSession, folder: str, frontier_path: str, output: str, seen_table: str) -> DataFrame:
-    """One lookup hop from a frontier file over the stored friend lists.
+def expand_one_hop_job(spark: SparkSession, lists_path: str, frontier_path: str, output: str, seen_table: str) -> DataFrame:
+    """One lookup hop from a frontier file over the friend lists stored at ``lists_path``.
 
-    Writes the next frontier as one id per line to ``output`` (skipped when a
-    previous run already wrote it) and commits the visited set plus every
-    output id as a new version of ``seen_table``. Returns the next frontier.
+    Writes the next frontier as one id per line to a version folder under
+    ``output`` and adds its users to the visited set in ``seen_table``, as a
+    new version. A rerun finishes what a stopped run left out and gives the
+    same frontier and visited set. Returns the next frontier.
     """
-    seen = VersionedTable(spark, seen_table)
-    if seen.last_step() is None:
-        seen.commit(_seen(spark, folder), step=0)
+    check_same_job(spark, output, "expand-one-hop", lists_path, frontier_path)
     frontier = inputs.parse_start_lines(inputs.load_lines(spark, frontier_path)).rows.select("id")
-    done = VersionedTable(spark, output + ".done")
-    if done.last_step() is None:
-        sinks.write_lines(traversal.expand_frontier(inputs.list_edges(spark, folder), frontier), output)
-        done.commit(spark.createDataFrame([(1,)], "done int"), step=0)
-    nxt = sinks.read_ids_text(spark, output)
-    seen.commit(traversal.merge_seen(seen.read(0), nxt), step=1)
+    found = VersionedTable(spark, output)
+    if found.last_step() is None:
+        ids = traversal.expand_frontier(inputs.edges_of_lists(spark.read.parquet(lists_path)), frontier)
+        found.commit(ids.select(F.col("id").cast("string").alias("value")), step=0, fmt="text")
+    nxt = sinks.read_ids_text(spark, found.folder(0))
+    seen = VersionedTable(spark, seen_table)
+    seen.commit(traversal.merge_seen(seen.read(schema="id long"), nxt))
     return nxt
 
 
 def expand_one_hop(spark: SparkSession, folder: str) -> DataFrame:
     """The next frontier from the start users over the stored friend lists."""
     out = new_folder(spark, "next-frontier")
-    return expand_one_hop_job(spark, folder, f"{folder}/start_lines.parquet", out, out + ".seen")
+    VersionedTable(spark, out + ".seen").commit(_seen(spark, folder))
+    lists, starts = f"{folder}/friend_lists.parquet", f"{folder}/start_lines.parquet"
+    return expand_one_hop_job(spark, lists, starts, out, out + ".seen")
 
 
 def walk_frontier(spark: SparkSession, folder: str, hops: int = 3) -> DataFrame:
@@ -148,6 +151,7 @@ def reach_count_from_user_job(
     from amity.operators.edges import mutual_edges, undirected_graph
     from amity.sources.lines import parse_follow_lines
 
+    check_same_job(spark, work, "reach-count", lines_path, source)
     parsed = parse_follow_lines(inputs.load_lines(spark, lines_path))
     graph_table = VersionedTable(spark, work + "/graph")
     if graph_table.last_step() is None:
@@ -162,7 +166,7 @@ def reach_count_from_user_job(
         graph_table.commit(undirected_graph(mutual), step=0)
     graph = graph_table.read(0)
     seeds = spark.createDataFrame([(int(source),)], "id long")
-    found = traversal.reach(graph, seeds, hops, VersionedTable(spark, work + "/visited"))
+    found = traversal.reach(graph, seeds, hops, VersionedTable(spark, work + "/visited"), edges_are_stored=True)
     # The visited set after k hops is stored as version k of the seen table.
     seen = VersionedTable(spark, work + "/seen")
     seen.commit(found.select("id"), step=hops)
@@ -224,6 +228,7 @@ def reach_by_closure_chain_job(spark: SparkSession, lines_path: str, source: int
     from amity.operators.edges import mutual_edges, symmetrize
     from amity.sources.lines import parse_follow_lines
 
+    check_same_job(spark, work, "closure-chain", lines_path, source)
     rounds_table = VersionedTable(spark, work + "/rounds")
     if rounds_table.last_step() is None:
         sym = symmetrize(mutual_edges(parse_follow_lines(inputs.load_lines(spark, lines_path)).rows))
@@ -233,9 +238,8 @@ def reach_by_closure_chain_job(spark: SparkSession, lines_path: str, source: int
         rounds_table.commit(_as_pair_text(traversal.closure_step(previous, source)), step=r, fmt="text")
     final = sinks.read_pairs_text(spark, rounds_table.folder(rounds))
     out = VersionedTable(spark, work + "/neighbors")
-    if out.last_step() is None:
-        out.commit(neighbors(final, source).select(F.col("id").cast("string").alias("value")), step=0, fmt="text")
-    return sinks.read_ids_text(spark, out.folder(0))
+    out.commit(neighbors(final, source).select(F.col("id").cast("string").alias("value")), step=rounds, fmt="text")
+    return sinks.read_ids_text(spark, out.folder(rounds))
 
 
 def _as_pair_text(pairs: DataFrame) -> DataFrame:
@@ -249,9 +253,9 @@ def reach_by_closure_chain(spark: SparkSession, folder: str, source: int = 41, r
     )
 
 
-def parse_reach_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid reach requests with normalized source, hops and method."""
-    return parse_requests(read_table(spark, folder, "reach_requests")).rows
+def parse_reach_requests(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Valid reach requests with normalized source, hops and method; the rest is quarantined."""
+    return inputs.quarantined(parse_requests(read_table(spark, folder, "reach_requests")), "requests", quarantine)
 
 
 def answer_requests(graph: DataFrame, mutual: DataFrame, requests: DataFrame, store: str | None = None) -> DataFrame:
@@ -281,27 +285,40 @@ def multi_source_reach_job(spark: SparkSession, folder: str, work: str) -> DataF
     """Answer every valid queued request and store the answers by request_id.
 
     Invalid requests are written to a quarantine table with the reason.
-    Requests that already have a stored answer are skipped, so a rerun after
-    a stop answers only the rest.
+    Requests without a stored answer are saved as a batch and answered
+    together; a rerun first finishes a batch that was stopped, then takes
+    the requests that came since.
     """
     from amity.sources.lines import parse_reach_requests as parse
 
+    check_same_job(spark, work, "multi-source-reach", folder)
     parsed = parse(read_table(spark, folder, "reach_requests"))
     answers = VersionedTable(spark, work + "/answers")
+    batches = VersionedTable(spark, work + "/batches")
     rejected = VersionedTable(spark, work + "/quarantine")
-    if rejected.last_step() is None:
-        rejected.commit(parsed.rejects, step=0)
-    schema = "request_id long, source long, hops int, method string, reached long"
-    done = answers.read_all(schema).select("request_id")
-    todo = parsed.rows.join(done, "request_id", "left_anti")
-    if not todo.isEmpty():
+    request = "request_id long, source long, hops int, method string"
+    known = rejected.read_all("request_id long").select("request_id")
+    new_rejects = parsed.rejects.join(known, "request_id", "left_anti").select(parsed.rejects.columns)
+    if rejected.last_step() is None or not new_rejects.isEmpty():
+        rejected.commit(new_rejects)
+
+    def answer(batch: int) -> None:
         pairs_table = VersionedTable(spark, work + "/mutual")
         if pairs_table.last_step() is None:
             pairs_table.commit(inputs.mutual_pairs(spark, folder), step=0)
         mutual = pairs_table.read(0, "src long, dst long")
-        graph = undirected_graph(mutual)
-        answers.commit(answer_requests(graph, mutual, todo, work + f"/search-{answers.last_step() or 0}"))
-    return answers.read_all(schema).drop("step")
+        found = answer_requests(undirected_graph(mutual), mutual, batches.read(batch, request), f"{work}/search-{batch}")
+        answers.commit(found, step=batch)
+
+    last = batches.last_step()
+    if last is not None and last not in answers.steps():
+        answer(last)
+    open_requests = parsed.rows.select("request_id", "source", "hops", "method").join(
+        batches.read_all(request).select("request_id"), "request_id", "left_anti"
+    )
+    if not open_requests.isEmpty():
+        answer(batches.commit(open_requests))
+    return answers.read_all(f"{request}, reached long").drop("step")
 
 
 def multi_source_reach(spark: SparkSession, folder: str) -> DataFrame:

@@ -345,3 +345,92 @@ FOLLOW_SKEW_SQL = f"""WITH {FOLLOWS}, per AS (SELECT dst AS id, count(*) AS line
 SELECT CAST(row_number() OVER (ORDER BY lines DESC, id) AS INTEGER) AS rank, id, lines,
        lines / (SELECT count(*) FROM follows) AS share
 FROM per ORDER BY lines DESC, id LIMIT 10"""
+
+
+# ------------------------------------------------- upkeep of stored results
+
+FRIEND_STORE_CHANGES_SQL = f"""WITH {FOLLOWS}, {LISTS},
+wanted AS (SELECT src, dst FROM mutual UNION SELECT dst, src FROM mutual)
+SELECT src AS id, dst AS friend, 'add' AS change FROM (SELECT * FROM wanted EXCEPT SELECT * FROM ledges)
+UNION ALL
+SELECT src, dst, 'remove' FROM (SELECT * FROM ledges EXCEPT SELECT * FROM wanted)"""
+FOLLOW_PERIODS_SQL = f"""WITH {EVENTS},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY src_user, dst_user ORDER BY event_time, ingest_time, event_id) AS n FROM clean),
+starts AS (
+  SELECT a.* FROM numbered a LEFT JOIN numbered b ON b.src_user = a.src_user AND b.dst_user = a.dst_user AND b.n = a.n - 1
+  WHERE a.action = 'follow' AND coalesce(b.action, 'unfollow') = 'unfollow'),
+ends AS (
+  SELECT s.src_user, s.dst_user, s.n, s.event_time, min(u.n) AS end_n
+  FROM starts s LEFT JOIN numbered u
+    ON u.src_user = s.src_user AND u.dst_user = s.dst_user AND u.n > s.n AND u.action = 'unfollow'
+  GROUP BY ALL)
+SELECT e.src_user, e.dst_user,
+  CAST(row_number() OVER (PARTITION BY e.src_user, e.dst_user ORDER BY e.n) AS INTEGER) AS period,
+  e.event_time AS started_at, u.event_time AS ended_at
+FROM ends e LEFT JOIN numbered u ON u.src_user = e.src_user AND u.dst_user = e.dst_user AND u.n = e.end_n"""
+REFRESHED_FRIEND_GRAPH_SQL = f"""WITH {FOLLOWS}, {EVENTS},
+known AS (
+  SELECT src_user AS src, dst_user AS dst FROM cur
+  UNION SELECT src, dst FROM dfollows d
+  WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.src_user = d.src AND c.dst_user = d.dst)),
+friends AS (SELECT a.src, a.dst FROM known a JOIN known b ON a.src = b.dst AND a.dst = b.src)
+SELECT src AS id, list(dst ORDER BY dst) AS friends FROM friends GROUP BY src"""
+NEW_REQUEST_ANSWERS_SQL = f"""WITH RECURSIVE {LISTS},
+req AS (SELECT * FROM ({VALID_REQUESTS_SQL}) WHERE requested_at > TIMESTAMP '2026-02-15 00:00:00'),
+around AS (SELECT src, dst FROM ledges UNION SELECT dst, src FROM ledges),
+hops AS (
+  SELECT 'lookup' AS method, src, dst FROM ledges UNION ALL SELECT 'closure', src, dst FROM around),
+want AS (
+  SELECT method, source, max(CASE WHEN method = 'closure' THEN hops + 1 ELSE hops END) AS depth FROM req GROUP BY ALL),
+each_walk(method, seed, id, hop, depth) AS (
+  SELECT method, source, source, 0, depth FROM want
+  UNION SELECT w.method, w.seed, e.dst, w.hop + 1, w.depth
+  FROM each_walk w JOIN hops e ON e.src = w.id AND e.method = w.method WHERE w.hop < w.depth),
+firsts AS (SELECT method, seed, id, min(hop) AS hop FROM each_walk GROUP BY ALL)
+SELECT r.request_id, r.source, r.hops, r.method,
+  CASE WHEN r.method = 'lookup'
+       THEN (SELECT count(*) FROM firsts f WHERE f.method = r.method AND f.seed = r.source AND f.hop <= r.hops)
+       ELSE (SELECT count(*) FROM firsts f WHERE f.method = r.method AND f.seed = r.source AND f.hop BETWEEN 1 AND r.hops + 1)
+            + (SELECT count(*) FROM ledges e WHERE e.src = r.source AND e.dst = r.source)
+  END AS reached
+FROM req r"""
+NEW_FOLLOWS_SQL = f"""WITH {EVENTS},
+made AS (SELECT * FROM clean WHERE action = 'follow' AND src_user <> dst_user),
+firsts AS (
+  SELECT DISTINCT ON (least(src_user, dst_user), greatest(src_user, dst_user)) *
+  FROM made ORDER BY least(src_user, dst_user), greatest(src_user, dst_user), event_time, ingest_time, event_id)
+SELECT event_id, src_user, dst_user, event_time AS followed_at,
+  EXISTS (SELECT 1 FROM made m WHERE m.src_user = f.dst_user AND m.dst_user = f.src_user
+          AND m.event_time <= f.event_time + INTERVAL 7 DAY) AS returned,
+  EXISTS (SELECT 1 FROM cur c WHERE c.src_user = f.src_user AND c.dst_user = f.dst_user)
+  AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.src_user = f.dst_user AND c.dst_user = f.src_user) AS open
+FROM firsts f"""
+
+
+def _names_one(text: str) -> str:
+    return f"{_parse(text)} IN (SELECT id FROM seeds)"
+
+
+def _lines_to_forget(table: str) -> str:
+    fields = "string_split_regex(value, '[,;\t]')"
+    return f"""SELECT '{table}', count(*) FILTER (WHERE hit), 0, count(*) FILTER (WHERE NOT hit) FROM (
+  SELECT len(list_intersect(list_transform({fields}, lambda x: {_parse("x")}), (SELECT list(id) FROM seeds))) > 0 AS hit FROM {table})"""
+
+
+def _keys_to_forget(table: str, test: str) -> str:
+    return f"SELECT '{table}', count(*) FILTER (WHERE hit), 0, count(*) FILTER (WHERE NOT hit) FROM (SELECT coalesce({test}, false) AS hit FROM {table})"
+
+
+FORGOTTEN_USERS_SQL = f"""WITH {START},
+gone AS (SELECT event_id FROM follow_events WHERE src_user IN (SELECT id FROM seeds) OR dst_user IN (SELECT id FROM seeds)),
+lists AS (
+  SELECT coalesce({_names_one("row_key")}, false) AS hit,
+    coalesce(len(list_intersect(list_transform(string_split(friends, ','), lambda x: {_parse("x")}), (SELECT list(id) FROM seeds))) > 0, false) AS loses
+  FROM friend_lists)
+{_lines_to_forget("follow_lines")} UNION ALL {_lines_to_forget("pair_lines")}
+UNION ALL SELECT 'friend_lists', count(*) FILTER (WHERE hit), count(*) FILTER (WHERE NOT hit AND loses), count(*) FILTER (WHERE NOT hit) FROM lists
+UNION ALL {_keys_to_forget("seen_keys", _names_one("row_key"))}
+UNION ALL {_keys_to_forget("reach_requests", _names_one("source_key"))}
+UNION ALL {_keys_to_forget("follow_events", "event_id IN (SELECT event_id FROM gone)")}
+UNION ALL {_keys_to_forget("follow_context", "event_id IN (SELECT event_id FROM gone)")}"""

@@ -18,13 +18,16 @@ def sample_lines_job(
 ) -> DataFrame:
     """Keep each raw line with probability percentage / 100 and store them.
 
-    The percentage is checked before any row is read. The sample is written
-    as Parquet rows (source_file, line_no, value) to ``output``.
+    The percentage is checked before any row is read. The kept lines are
+    written as text to ``output``, where other jobs can read them. Returns them
+    with their file and line number, from a table stored beside it.
     """
     sampling.check_percentage(percentage)
     kept = sampling.sample_rows(inputs.load_lines(spark, lines_path), percentage, seed)
-    kept.write.mode("errorifexists").parquet(output)
-    return spark.read.parquet(output)
+    kept.write.mode("errorifexists").parquet(output + ".rows")
+    stored = spark.read.schema(kept.schema).parquet(output + ".rows")
+    sinks.write_lines(stored, output, "value")
+    return stored
 
 
 def sample_lines(spark: SparkSession, folder: str, percentage: float = 50.0, seed: int | None = 42) -> DataFrame:

@@ -27,7 +27,8 @@ FOLLOW_SHAPE = rf"(?s)^{ID_FIELD},{ID_FIELD}(,.*)?$"
 # white space around an id is space, CR or LF. Trailing empty fields are
 # allowed; 'fail' mode also allows further fields of anything.
 _PAIR_ID = r"[ \r\n]*[+-]?[0-9]+[ \r\n]*"
-PAIR_SHAPE_DROP = rf"^{_PAIR_ID}\t{_PAIR_ID}\t*$"
+# \z, as $ would also match before a final line break.
+PAIR_SHAPE_DROP = rf"^{_PAIR_ID}\t{_PAIR_ID}\t*\z"
 PAIR_SHAPE_FAIL = rf"(?s)^{_PAIR_ID}\t{_PAIR_ID}(\t.*)?$"
 
 
@@ -124,7 +125,7 @@ def classify_pair_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
     shape = v.rlike(PAIR_SHAPE_DROP if mode == "drop" else PAIR_SHAPE_FAIL)
     src = F.when(shape, F.substring_index(v, "\t", 1).try_cast("bigint"))
     dst = F.when(shape, F.substring_index(F.substring_index(v, "\t", 2), "\t", -1).try_cast("bigint"))
-    stripped = F.regexp_replace(v, "\t+$", "")
+    stripped = F.regexp_replace(v, r"\t+\z", "")
     tabs = F.length(stripped) - F.length(F.replace(stripped, F.lit("\t"), F.lit("")))
     reason = (
         F.when(src.isNotNull() & dst.isNotNull(), F.lit(None).cast("string"))

@@ -48,6 +48,32 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the work root and read back.
+
+    For results that are read more than once, and for aggregates that are
+    joined on their key: adaptive execution splits a popular key's rows only
+    in joins of sides that were not just aggregated by it.
+    """
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def check_same_job(spark: SparkSession, work: str, *identity: object) -> None:
+    """Record what a work folder is for, and refuse another job's folder.
+
+    Saved steps only fit the input and parameters that they were made from.
+    """
+    table = VersionedTable(spark, work.rstrip("/") + ".job")
+    own = " ".join(str(i) for i in identity)
+    if table.last_step() is None:
+        table.commit(spark.createDataFrame([(own,)], "job string"), step=0)
+    saved = table.read(0, "job string").first()["job"]
+    if saved != own:
+        raise ValueError(f"{work} holds the steps of another job: {saved!r}, not {own!r}")
+
+
 class VersionedTable:
     """A table whose versions are immutable folders, found by their commit marks.
 

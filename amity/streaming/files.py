@@ -31,7 +31,7 @@ def pair_flags(follows: DataFrame) -> DataFrame:
     )
 
 
-def read_line_files(spark: SparkSession, path: str, fmt: str = "parquet", files_per_batch: int | None = 1) -> DataFrame:
+def read_line_files(spark: SparkSession, path: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
     """Line files under ``path`` as a stream of (source_file, line_no, value).
 
     Parquet files carry their own columns; text files get the file name and
@@ -48,7 +48,7 @@ def read_line_files(spark: SparkSession, path: str, fmt: str = "parquet", files_
 
 
 def fold_follow_files(
-    spark: SparkSession, path: str, work: str, fmt: str = "parquet", files_per_batch: int | None = 1
+    spark: SparkSession, path: str, work: str, fmt: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Take every follow file not yet taken and return the stored mutual pairs.
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from amity.sources.tables import VersionedTable
 from amity.streaming import replay
-from amity.streaming.keyed import DeltaLog, KeyedLog
+from amity.streaming.keyed import KeyedLog
 from amity.streaming.source import EVENT_SCHEMA, clean, corrupt_reason, last_event, normalized_action, read_events, run
 
 LAST = "struct<event_time:timestamp,ingest_time:timestamp,event_id:bigint,action:string>"
@@ -39,25 +39,18 @@ def dedupe_events(
     events_path: str,
     work: str,
     files_per_batch: int | None = None,
-    keep_ids_for: str | None = None,
 ) -> DataFrame:
     """Append each event once to the clean events table; quarantine corrupt ones.
 
     A redelivered event repeats its whole row, so one row per event_id is
-    kept. By default the state store remembers every id, which makes the
-    result the same for any arrival order. With ``keep_ids_for`` (such as
-    ``"2 days"``) an id is forgotten once the ingest-time watermark has
-    passed it by that much, which bounds the state; copies that arrive later
-    than that are dropped with the watermark's late rows. Corrupt events (no
+    kept. The state store remembers every id, so the result is the same for
+    any arrival order and no late event is lost. Corrupt events (no
     dst_user, or an action other than follow/unfollow after trimming and
     lower-casing) go to the quarantine table with a reason. Returns the clean
     events table.
     """
     raw = read_events(spark, events_path, files_per_batch)
-    if keep_ids_for:
-        events = raw.withWatermark("ingest_time", keep_ids_for).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        events = raw.dropDuplicates(["event_id"])
+    events = raw.dropDuplicates(["event_id"])
     classified = events.withColumn("reason", corrupt_reason()).withColumn("_action", normalized_action())
     clean_table = VersionedTable(spark, f"{work}/events")
     quarantine = VersionedTable(spark, f"{work}/quarantine")
@@ -92,9 +85,7 @@ def current_follows_stream(spark: SparkSession, events_path: str, work: str, fil
     (src_user, dst_user, followed_at).
     """
     log = follow_log(spark, work)
-    last = clean(read_events(spark, events_path, files_per_batch)).groupBy("src_user", "dst_user").agg(
-        F.max(last_event()).alias("last")
-    )
+    last = _last_events(read_events(spark, events_path, files_per_batch))
     run(last, f"{work}/checkpoint", lambda b, e: log.write(b, e))
     return current_follows_view(log)
 
@@ -127,64 +118,43 @@ def late_events(events: DataFrame, threshold_seconds: int = 7200) -> DataFrame:
 
 # ------------------------------------------------------ follower counts
 
-COUNT_STATE = "id long, followers long, following long, self long"
+COUNTS = "id long, followers long, following long, loops long"
 
 
-def _event_rows(events: DataFrame) -> DataFrame:
-    return events.select(
-        "src_user",
-        "dst_user",
-        F.unix_micros("event_time").alias("t"),
-        F.unix_micros("ingest_time").alias("g"),
-        F.col("event_id").alias("i"),
-        F.when(F.col("action") == "follow", 1).otherwise(0).alias("a"),
-    )
+def follower_counts_stream(spark: SparkSession, events_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep each user's current follower and following counts.
 
+    Each batch stores the last events of the pairs it changed and counts
+    anew for the users in them only.
+    """
+    follows = follow_log(spark, work)
+    counts = KeyedLog(spark, f"{work}/counts", ["id"], COUNTS, F.col("followers") + F.col("following") + F.col("loops") > 0)
 
-def follow_flips(events: DataFrame) -> DataFrame:
-    """(src_user, dst_user, d): +1 when a pair starts following, -1 when it stops.
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        follows.write(batch, epoch)
+        touched = _ends(follows.changes.read(epoch, FOLLOW_STATE), "src_user", "dst_user")
+        loop = (F.col("src_user") == F.col("dst_user")).cast("long")
+        one, none = 1 - loop, F.lit(0).cast("long")
+        per_end = F.array(
+            F.struct(F.col("dst_user").alias("id"), one.alias("followers"), none.alias("following"), loop.alias("loops")),
+            F.struct(F.col("src_user").alias("id"), none.alias("followers"), one.alias("following"), none.alias("loops")),
+        )
+        now = follows.current(epoch).select(F.inline(per_end)).join(touched, "id", "left_semi")
+        sums = now.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("followers", "following", "loops")])
+        counts.write(touched.distinct().join(sums, "id", "left").fillna(0), epoch)
 
-    The state store keeps each pair's last event, so a batch emits changes
-    without reading any stored table.
-    """
-    return _event_rows(clean(events)).groupBy("src_user", "dst_user").applyInPandasWithState(
-        replay.follow_flips, replay.FOLLOW_FLIPS, replay.LAST_FOLLOW, "update", GroupStateTimeout.NoTimeout
-    )
+    run(_last_events(read_events(spark, events_path, files_per_batch)), f"{work}/checkpoint", on_batch)
+    return counts.current().select("id", "followers", "following")
 
 
-def follower_counts_stream(spark: SparkSession, events_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep each user's current follower and following counts.
+def _last_events(events: DataFrame) -> DataFrame:
+    """The last event of each ordered pair."""
+    return clean(events).groupBy("src_user", "dst_user").agg(F.max(last_event()).alias("last"))
 
-    Each batch turns the pairs whose follow status changed into +1/-1 per
-    user and appends them to a counter log; the counts are the sums.
-    """
-    counts = DeltaLog(spark, f"{work}/counts", ["id"], COUNT_STATE)
-
-    def on_batch(flips: DataFrame, epoch: int) -> None:
-        loop = F.col("src_user") == F.col("dst_user")
-        deltas = flips.select(
-            F.inline(
-                F.array(
-                    F.struct(
-                        F.col("dst_user").alias("id"),
-                        F.when(~loop, F.col("d")).otherwise(0).alias("followers"),
-                        F.lit(0).alias("following"),
-                        F.when(loop, F.col("d")).otherwise(0).alias("self"),
-                    ),
-                    F.struct(
-                        F.col("src_user").alias("id"),
-                        F.lit(0).alias("followers"),
-                        F.when(~loop, F.col("d")).otherwise(0).alias("following"),
-                        F.lit(0).alias("self"),
-                    ),
-                )
-            )
-        ).groupBy("id").agg(*[F.sum(c).cast("long").alias(c) for c in ("followers", "following", "self")])
-        counts.write(deltas, epoch)
-
-    run(follow_flips(read_events(spark, events_path, files_per_batch)), f"{work}/checkpoint", on_batch)
-    live = (F.col("followers") + F.col("following") + F.col("self")) > 0
-    return counts.current().where(live).select("id", "followers", "following")
+
+def _ends(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Both users (id) of each pair, repeats and all."""
+    return pairs.select(F.explode(F.array(a, b)).alias("id"))
 
 
 # --------------------------------------------------------- mutual pairs
@@ -220,63 +190,39 @@ def mutual_pairs_stream(spark: SparkSession, events_path: str, work: str, files_
     return mutual_view(log)
 
 
-def mutual_flips(events: DataFrame) -> DataFrame:
-    """(src, dst, added): a pair starts (True) or stops (False) being mutual.
+def _friend_entries(pairs: DataFrame) -> DataFrame:
+    """Both orientations (id, friend) of mutual pairs; a self-pair once."""
+    up, down = F.struct(F.col("src").alias("id"), F.col("dst").alias("friend")), F.struct(F.col("dst").alias("id"), F.col("src").alias("friend"))
+    return pairs.select(F.inline(F.array_distinct(F.array(up, down))))
 
-    The state store keeps the last event of each direction of each pair.
-    """
-    ev = clean(events)
-    a = F.least("src_user", "dst_user")
-    shaped = _event_rows(ev).select(
-        a.alias("src"),
-        F.greatest("src_user", "dst_user").alias("dst"),
-        "t",
-        "g",
-        "i",
-        "a",
-        F.when(F.col("src_user") == a, 0).otherwise(1).alias("d"),
-        (F.col("src_user") == F.col("dst_user")).alias("self"),
-    )
-    return shaped.groupBy("src", "dst").applyInPandasWithState(
-        replay.mutual_flips, replay.MUTUAL_FLIPS, replay.LAST_BOTH, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-ENTRY_STATE = "id long, friend long, added boolean"
 
-
-def entry_log(spark: SparkSession, work: str) -> KeyedLog:
-    """Adjacency entries (id, friend) with whether they are present."""
-    return KeyedLog(spark, f"{work}/entries", ["id", "friend"], ENTRY_STATE, F.col("added"))
-
-
-def _entries(flips: DataFrame) -> DataFrame:
-    return flips.select(
-        F.explode(
-            F.array_distinct(
-                F.array(
-                    F.struct(F.col("src").alias("id"), F.col("dst").alias("friend"), F.col("added")),
-                    F.struct(F.col("dst").alias("id"), F.col("src").alias("friend"), F.col("added")),
-                )
-            )
-        ).alias("e")
-    ).select("e.*")
+LISTS = "id long, friends array<long>"
 
 
 def adjacency_stream(spark: SparkSession, events_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep a mutual-friend adjacency table, changing only entries that changed.
+    """Keep a mutual-friend adjacency table, rewriting only rows that changed.
 
-    A user's list holds its other mutual friends, ascending, and itself once
-    if it has a self-pair. Each batch writes the entries of the users whose
-    friends changed; users left with no friend have no row.
+    A user's list holds its mutual friends, ascending, and itself if it has a
+    self-pair; users left with no friend have no row. Each batch stores the
+    pairs it changed, lists the friends of the users in them anew, and writes
+    the lists that differ from the stored ones.
     """
-    entries = entry_log(spark, work)
-    run(mutual_flips(read_events(spark, events_path, files_per_batch)), f"{work}/checkpoint", lambda b, e: entries.write(_entries(b), e))
-    return adjacency_view(entries)
+    pairs = pair_log(spark, work)
+    lists = KeyedLog(spark, f"{work}/lists", ["id"], LISTS, F.size("friends") > 0)
 
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        pairs.write(batch, epoch)
+        touched = _ends(pairs.changes.read(epoch, PAIR_STATE), "src", "dst")
+        now = _friend_entries(mutual_view(pairs, epoch)).join(touched, "id", "left_semi")
+        new = now.groupBy("id").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
+        nobody = F.array().cast("array<long>")
+        rows = touched.distinct().join(new, "id", "left").select("id", F.coalesce("friends", nobody).alias("friends"))
+        stored_lists = lists.current(epoch - 1).withColumnRenamed("friends", "before")
+        changed = rows.join(stored_lists, "id", "left").where(F.col("friends") != F.coalesce("before", nobody))
+        lists.write(changed.select("id", "friends"), epoch)
 
-def adjacency_view(entries: KeyedLog, upto: int | None = None) -> DataFrame:
-    return entries.current(upto).groupBy("id").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
+    run(pair_state(clean(read_events(spark, events_path, files_per_batch))), f"{work}/checkpoint", on_batch)
+    return lists.current()
 
 
 def reach_watch_stream(
@@ -286,20 +232,20 @@ def reach_watch_stream(
 
     ``requests`` holds (request_id, source, hops). After a batch that
     changes any mutual pair, every answer is recomputed on the current
-    pairs in one multi-source traversal and stored as that batch's version.
+    pairs in one multi-source traversal and stored as a new version. Requests
+    that came since the last run are answered even without new events.
     """
     from amity.operators.traversal import reach_from_each
 
-    entries = entry_log(spark, work)
+    pairs = pair_log(spark, work)
     answers = VersionedTable(spark, f"{work}/answers")
     reqs = requests.select("request_id", "source", "hops")
 
-    def answer(epoch: int) -> DataFrame:
-        graph = entries.current(epoch).where(F.col("id") != F.col("friend")).select(
-            F.col("id").alias("src"), F.col("friend").alias("dst")
-        )
+    def answer(reqs: DataFrame, epoch: int | None = None) -> DataFrame:
+        entries = _friend_entries(mutual_view(pairs, epoch)).where("id <> friend")
+        graph = entries.select(F.col("id").alias("src"), F.col("friend").alias("dst"))
         seeds = reqs.select(F.col("source").alias("seed"), "hops")
-        found = reach_from_each(graph, seeds, f"{work}/search-{epoch}")
+        found = reach_from_each(graph, seeds)
         per_hop = found.groupBy("seed", "hop").agg(F.count(F.lit(1)).alias("n"))
         joined = reqs.join(per_hop, reqs["source"] == per_hop["seed"], "left").where(
             F.col("hop").isNull() | (F.col("hop") <= F.col("hops"))
@@ -308,15 +254,22 @@ def reach_watch_stream(
             F.coalesce(F.sum("n"), F.lit(1)).cast("long").alias("reached")
         )
 
-    def on_batch(flips: DataFrame, epoch: int) -> None:
-        entries.write(_entries(flips), epoch)
-        if answers.last_step() is None or not entries.changes.read(epoch, ENTRY_STATE).isEmpty():
-            answers.commit(answer(epoch), step=epoch)
-
-    run(mutual_flips(read_events(spark, events_path, files_per_batch)), f"{work}/checkpoint", on_batch)
-    if answers.last_step() is None:
-        answers.commit(answer(0), step=0)
-    return answers.read()
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        before = pairs.current(epoch - 1).select("src", "dst")
+        pairs.write(batch, epoch)
+        changed = pairs.changes.read(epoch, PAIR_STATE).select("src", "dst", is_mutual().alias("now"))
+        was = changed.join(before.withColumn("before", F.lit(True)), ["src", "dst"], "left")
+        flipped = was.where(F.coalesce("now", F.lit(False)) != F.coalesce("before", F.lit(False)))
+        if answers.last_step() is None or not flipped.isEmpty():
+            answers.commit(answer(reqs, epoch))
+
+    run(pair_state(clean(read_events(spark, events_path, files_per_batch))), f"{work}/checkpoint", on_batch)
+    schema = "request_id long, source long, hops int, reached long"
+    known = answers.read(schema=schema)
+    unanswered = reqs.join(known.select("request_id"), "request_id", "left_anti")
+    if answers.last_step() is None or not unanswered.isEmpty():
+        answers.commit(known.unionByName(answer(unanswered)))
+    return answers.read().join(reqs.select("request_id"), "request_id", "left_semi")
 
 
 # --------------------------------------------------- new mutuals per day
@@ -329,20 +282,14 @@ def new_mutuals_stream(
     events_path: str,
     work: str,
     files_per_batch: int | None = None,
-    fold_after: str | None = None,
 ) -> DataFrame:
     """Count per UTC day the events that turn a pair mutual: (day, new_mutuals, pairs).
 
-    Each pair's events are replayed in order in the state store. By default
-    the whole history is kept, which is exact for any arrival order. With
-    ``fold_after`` (such as ``"5 days"``), events older than the event-time
-    watermark are folded into a small summary, which bounds the state and
-    stays exact while no event arrives later than that.
+    Each pair's events are kept and replayed in order in the state store,
+    which is exact for any arrival order.
     """
     log = KeyedLog(spark, f"{work}/transitions", ["src", "dst"], NEW_MUTUALS)
     ev = clean(read_events(spark, events_path, files_per_batch)).where(F.col("src_user") != F.col("dst_user"))
-    if fold_after:
-        ev = ev.withWatermark("event_time", fold_after)
     a = F.least("src_user", "dst_user")
     shaped = ev.select(
         a.alias("src"),
@@ -354,11 +301,8 @@ def new_mutuals_stream(
         F.when(F.col("action") == "follow", 1).otherwise(0).alias("a"),
         "event_time",
     )
-    replayer, history = (
-        (replay.new_mutual_days_folding, replay.FOLDED_HISTORY) if fold_after else (replay.new_mutual_days, replay.HISTORY)
-    )
     days = shaped.groupBy("src", "dst").applyInPandasWithState(
-        replayer, NEW_MUTUALS, history, "update", GroupStateTimeout.NoTimeout
+        replay.new_mutual_days, NEW_MUTUALS, replay.HISTORY, "update", GroupStateTimeout.NoTimeout
     )
     run(days, f"{work}/checkpoint", lambda b, e: log.write(b, e))
     return daily_new_mutuals(log.current())
@@ -405,20 +349,15 @@ def hourly_follows_stream(
     stream = clean(read_events(spark, events_path, files_per_batch))
     deduped = stream.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
     closed = VersionedTable(spark, f"{work}/hourly")
-    query = run(hourly_follows(deduped), f"{work}/checkpoint", lambda b, e: closed.commit(b, step=e), mode="append")
+    run(hourly_follows(deduped), f"{work}/checkpoint", lambda b, e: closed.commit(b, step=e), mode="append")
     done = closed.read_all(HOURLY).drop("step")
-    watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
     events = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
-    if not watermark:
+    # Windows close in order, so all that come after the last one stored are still open.
+    last_closed = done.agg(F.max("window_start")).first()[0]
+    if last_closed is None:
         return done.unionByName(hourly_follows(dedupe_batch(events)))
-    mark = F.to_timestamp(F.lit(watermark))
-    # Open windows end after the watermark, so their events are at most an
-    # hour older than it; the filter on event_time reaches the Parquet scan.
-    recent = events.where(F.col("event_time") > mark - F.expr("INTERVAL 1 HOUR"))
-    still_open = hourly_follows(dedupe_batch(recent)).where(
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) > mark
-    )
-    return done.unionByName(still_open)
+    open_since = F.lit(last_closed) + F.expr("INTERVAL 1 HOUR")
+    return done.unionByName(hourly_follows(dedupe_batch(events.where(F.col("event_time") >= open_since))))
 
 
 # --------------------------------------------------- distinct followers

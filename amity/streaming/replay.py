@@ -50,124 +50,3 @@ def new_mutual_days(key: tuple, batches, state: GroupState):
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-# Last event of an ordered pair: event time, ingest time, event id, action.
-LAST_FOLLOW = "t long, g long, i long, a int"
-FOLLOW_FLIPS = "src_user long, dst_user long, d int"
-
-
-def _latest(pdf: pd.DataFrame) -> tuple:
-    top = pdf.sort_values(["t", "g", "i"]).iloc[-1]
-    return (int(top["t"]), int(top["g"]), int(top["i"]), int(top["a"]))
-
-
-def follow_flips(key: tuple, batches, state: GroupState):
-    """Emit +1 or -1 when an ordered pair's follow status changes.
-
-    The state is the pair's last event; the maximum is the same in any
-    arrival order and a repeated event changes nothing.
-    """
-    before = tuple(state.get) if state.exists else None
-    best = before
-    for pdf in batches:
-        if len(pdf):
-            cand = _latest(pdf)
-            if best is None or cand[:3] > best[:3]:
-                best = cand
-    if best is None:
-        return
-    if best != before:
-        state.update(best)
-    was = before[3] if before else 0
-    if best[3] != was:
-        yield pd.DataFrame({"src_user": [key[0]], "dst_user": [key[1]], "d": [best[3] - was]})
-
-
-# Last event of each direction of an unordered pair (-1 fields: none yet).
-LAST_BOTH = "ft long, fg long, fi long, fa int, rt long, rg long, ri long, ra int"
-MUTUAL_FLIPS = "src long, dst long, added boolean"
-
-
-def mutual_flips(key: tuple, batches, state: GroupState):
-    """Emit a row when an unordered pair starts or stops being mutual.
-
-    ``d`` of the input is 0 for events from the smaller id to the larger and
-    1 for the reverse; a self-follow counts for both directions.
-    """
-    none = (-1, -1, -1, -1)
-    s = tuple(state.get) if state.exists else none + none
-    fwd, rev = s[:4], s[4:]
-    before = fwd[3] == 1 and rev[3] == 1
-    for pdf in batches:
-        for d in (0, 1):
-            part = pdf[(pdf["d"] == d) | (pdf["self"])]
-            if len(part):
-                cand = _latest(part)
-                cur = fwd if d == 0 else rev
-                if cur[0] == -1 or cand[:3] > cur[:3]:
-                    if d == 0:
-                        fwd = cand
-                    else:
-                        rev = cand
-    state.update(fwd + rev)
-    after = fwd[3] == 1 and rev[3] == 1
-    if after != before:
-        yield pd.DataFrame({"src": [key[0]], "dst": [key[1]], "added": [after]})
-
-
-# Event history of a pair, plus what older events were folded into: the last
-# action of each direction (-1: none), whether the pair was mutual, and the
-# days on which it became mutual.
-FOLDED_HISTORY = HISTORY + ", base_ab int, base_ba int, base_mutual boolean, base_days array<int>"
-
-
-def new_mutual_days_folding(key: tuple, batches, state: GroupState):
-    """Like :func:`new_mutual_days`, folding events older than the watermark.
-
-    Events whose time is below the current event-time watermark can no
-    longer be preceded by a new arrival, so they are replayed once into a
-    base and dropped from the history; the state then holds only the events
-    within the lateness bound.
-    """
-    hist = {k: [] for k in "tgida"}
-    base_ab, base_ba, base_mutual, base_days = 0, 0, False, []
-    if state.exists:
-        saved = state.get
-        for k, v in zip("tgida", saved[:5]):
-            hist[k] = list(v)
-        base_ab, base_ba, base_mutual, base_days = int(saved[5]), int(saved[6]), bool(saved[7]), list(saved[8])
-    for pdf in batches:
-        for k in "tgida":
-            hist[k].extend(pdf[k].tolist())
-    events = pd.DataFrame(hist).drop_duplicates("i").sort_values(["t", "g", "i"])
-    last = {0: base_ab, 1: base_ba}
-    mutual = base_mutual
-    days = list(base_days)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    keep = []
-    for t, g, i, d, a in zip(events["t"], events["g"], events["i"], events["d"], events["a"]):
-        last[int(d)] = int(a)
-        now = last[0] == 1 and last[1] == 1
-        if now and not mutual:
-            days.append(int(t) // 86_400_000_000)
-        mutual = now
-        if int(t) >= watermark_us:
-            keep.append((int(t), int(g), int(i), int(d), int(a)))
-    # Fold the events below the watermark: replay them alone for the base.
-    fold_ab, fold_ba, fold_mutual, fold_days = base_ab, base_ba, base_mutual, list(base_days)
-    for t, d, a in zip(events["t"], events["d"], events["a"]):
-        if int(t) >= watermark_us:
-            break
-        if int(d) == 0:
-            fold_ab = int(a)
-        else:
-            fold_ba = int(a)
-        now = fold_ab == 1 and fold_ba == 1
-        if now and not fold_mutual:
-            fold_days.append(int(t) // 86_400_000_000)
-        fold_mutual = now
-    kept = list(zip(*keep)) if keep else [[], [], [], [], []]
-    state.update(tuple(list(c) for c in kept) + (fold_ab, fold_ba, fold_mutual, fold_days))
-    out_days = [(_EPOCH + dt.timedelta(days=x)).date() for x in days]
-    yield pd.DataFrame({"src": [key[0]], "dst": [key[1]], "days": [out_days]})

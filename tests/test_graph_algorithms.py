@@ -9,7 +9,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from amity.operators.followback import train
 from amity.plans import events, graph, inputs, reach, reference_sql as ref, samples, sketches
 from amity.sources.lines import read_table
 from tests.compare import assert_same_bag, duck_bag
@@ -148,17 +147,6 @@ def test_pick_random_with_few_rows(spark):
     assert sorted(r.id for r in pick_random(rows, 5, 42).collect()) == [10, 12]
 
 
-def test_follow_back_model_is_calibrated_on_held_out_follows(spark, sf_dir):
-    model, metrics = train(read_table(spark, sf_dir, "follow_events"))
-    assert metrics["n"] > 100
-    assert abs(metrics["mean_score"] - metrics["rate"]) < 0.05
-    assert 0.0 <= metrics["auc"] <= 1.0
-    scored = events.follow_back_prediction(spark, sf_dir)
-    keys = [(r.src_user, r.dst_user) for r in scored.collect()]
-    assert len(keys) == len(set(keys))
-    assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-
-
 def test_distance_is_symmetric(spark, sf_dir):
     ab = reach.distance_between(spark, sf_dir, a=41, b=12).first().hops
     ba = reach.distance_between(spark, sf_dir, a=12, b=41).first().hops

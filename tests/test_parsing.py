@@ -78,3 +78,30 @@ def test_pad_never_truncates(spark):
 
     out = [r.p for r in spark.createDataFrame([(41,), (123456789,), (1000000000096,)], "id long").select(pad_id("id").alias("p")).collect()]
     assert out == ["00000041", "123456789", "1000000000096"]
+
+
+def test_a_field_of_white_space_is_an_extra_field(spark):
+    from amity.sources.lines import parse_pair_lines
+
+    lines = spark.createDataFrame([("f", 1, "1\t2\t\r"), ("f", 2, "1\t2\t")], "source_file string, line_no long, value string")
+    parsed = parse_pair_lines(lines, "drop")
+    assert [r.line_no for r in parsed.rows.collect()] == [2]
+    assert [r.reason for r in parsed.rejects.collect()] == ["extra fields"]
+
+
+def test_queries_store_what_they_reject(spark, small_dir, tmp_path):
+    from amity.plans import graph, reach
+
+    # A made-up start file with a bad line, beside the given tables.
+    starts = spark.createDataFrame([("s", 1, "41"), ("s", 2, "forty-two")], "source_file string, line_no long, value string")
+    starts.write.parquet(str(tmp_path / "in" / "start_lines.parquet"))
+    for query, source in (
+        (graph.parse_follow_lines_query, small_dir),
+        (graph.parse_pair_lines_query, small_dir),
+        (reach.parse_start_lines, str(tmp_path / "in")),
+        (reach.parse_reach_requests, small_dir),
+    ):
+        folder = str(tmp_path / query.__name__)
+        query(spark, source, quarantine=folder)
+        assert spark.read.parquet(folder).where("reason is null").count() == 0
+        assert spark.read.parquet(folder).count() > 0

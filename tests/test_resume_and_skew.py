@@ -3,13 +3,17 @@ one user holds a third of all edges."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from amity.operators import edges, stats, traversal
 from amity.operators.components import connected_components
 from amity.plans import reach
-from amity.sources.tables import VersionedTable
+from amity.sources.tables import VersionedTable, stored
 from tests.compare import assert_same_bag
 
 
@@ -99,22 +103,81 @@ def test_hot_user_reach(spark):
     assert traversal.reach(g, seeds, 2).count() == leaves + 1
 
 
-def test_hot_user_path_gives_the_same_reach(spark):
+def test_hot_users_edges_are_split_over_tasks(spark):
+    """With low thresholds, joins with a hub's edges run as skewed joins."""
+    follows, leaves = hub_graph(spark, 20_000)
+    # Spark splits a partition by the tasks that wrote it, so the edges come from several files.
+    g = stored(edges.undirected_graph(edges.mutual_edges(follows)).repartition(8), "hub-graph")
+    frontier = stored(spark.range(1, leaves).toDF("id"), "hub-frontier")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        hop = traversal.frontier_edges(g, frontier)
+        hop.collect()
+        assert "skew=true" in hop._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_multi_source_reach_with_a_hub(spark):
     follows, leaves = hub_graph(spark)
     g = edges.undirected_graph(edges.mutual_edges(follows))
-    seeds = spark.createDataFrame([(2,)], "id long")
-    assert traversal.hot_sources(g, min_degree=100) == [1]
-    split = {tuple(r) for r in traversal.reach(g, seeds, 3, min_hot_degree=100).collect()}
-    plain = {tuple(r) for r in traversal.reach(g, seeds, 3).collect()}
-    assert split == plain and len(plain) == leaves + 1
-    walked = {r.id for r in traversal.walk_frontier(g, seeds, 2, min_hot_degree=100).collect()}
-    assert walked == {r.id for r in traversal.walk_frontier(g, seeds, 2).collect()}
+    seeds = spark.createDataFrame([(2, 2), (1, 1)], "seed long, hops int")
+    found = Counter(r.seed for r in traversal.reach_from_each(g, seeds).collect())
+    assert found == {2: leaves + 1, 1: leaves + 1}
 
 
-def test_hot_user_salted_multi_source_reach(spark):
+def test_components_of_a_star_and_a_wheel(spark):
     follows, leaves = hub_graph(spark)
-    g = edges.undirected_graph(edges.mutual_edges(follows))
-    seeds = spark.createDataFrame([(2, 2), (50, 3), (1, 1)], "seed long, hops int")
-    salted = Counter(map(tuple, traversal.reach_from_each(g, seeds, min_hot_degree=100, salts=5).collect()))
-    plain = Counter(map(tuple, traversal.reach_from_each(g, seeds).collect()))
-    assert salted == plain
+    wheel = edges.mutual_edges(follows)
+    star = wheel.where("src = 1")
+    for pairs in (wheel, star):
+        assert {(r.id, r.component) for r in connected_components(pairs).collect()} == {(i, 1) for i in range(1, leaves + 2)}
+
+
+def test_new_requests_are_answered_on_a_rerun(spark, small_dir, tmp_path):
+    """The same answers whether requests come at once or in two runs, also after a stop between."""
+    requests = spark.read.parquet(f"{small_dir}/reach_requests.parquet")
+    ids = sorted(r.request_id for r in requests.select("request_id").collect())
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    shutil.copytree(small_dir, folder, ignore=lambda _, names: [n for n in names if n not in ("follow_lines.parquet",)])
+    wanted = {tuple(r) for r in reach.multi_source_reach(spark, small_dir).collect()}
+    requests.where(F.col("request_id") <= ids[len(ids) // 2]).write.parquet(f"{folder}/reach_requests.parquet")
+    reach.multi_source_reach_job(spark, folder, work).collect()
+    requests.where(F.col("request_id") > ids[len(ids) // 2]).write.mode("append").parquet(f"{folder}/reach_requests.parquet")
+    assert {tuple(r) for r in reach.multi_source_reach_job(spark, folder, work).collect()} == wanted
+    assert {tuple(r) for r in reach.multi_source_reach_job(spark, folder, work).collect()} == wanted
+
+
+def test_more_closure_rounds_in_the_same_folder(spark, small_dir, tmp_path):
+    lines = f"{small_dir}/follow_lines.parquet"
+    reach.reach_by_closure_chain_job(spark, lines, 41, 0, str(tmp_path / "a"))
+    more = reach.reach_by_closure_chain_job(spark, lines, 41, 2, str(tmp_path / "a"))
+    fresh = reach.reach_by_closure_chain_job(spark, lines, 41, 2, str(tmp_path / "b"))
+    assert sorted(more.collect()) == sorted(fresh.collect())
+
+
+def test_a_half_written_hop_is_written_anew(spark, small_dir, tmp_path):
+    out, seen = str(tmp_path / "next"), str(tmp_path / "seen")
+    (tmp_path / "next" / "v00000000-0badc0de").mkdir(parents=True)
+    args = (spark, f"{small_dir}/friend_lists.parquet", f"{small_dir}/start_lines.parquet", out, seen)
+    first = sorted(reach.expand_one_hop_job(*args).collect())
+    visited = sorted(VersionedTable(spark, seen).read().collect())
+    assert first == sorted(reach.expand_one_hop(spark, small_dir).collect())
+    assert first == sorted(reach.expand_one_hop_job(*args).collect())
+    assert visited == sorted(VersionedTable(spark, seen).read().collect())
+
+
+def test_a_work_folder_refuses_another_question(spark, small_dir, tmp_path):
+    lines = f"{small_dir}/follow_lines.parquet"
+    reach.reach_count_from_user_job(spark, lines, 41, 1, str(tmp_path / "a"))
+    with pytest.raises(ValueError, match="another job"):
+        reach.reach_count_from_user_job(spark, lines, 42, 1, str(tmp_path / "a"))

@@ -88,19 +88,20 @@ def test_replayed_batch_changes_nothing(spark, small_dir, event_files):
     assert sorted(first) == sorted(again)
 
 
-def test_dedupe_with_bounded_id_memory(spark, small_dir, event_files):
-    base = tempfile.mkdtemp(prefix="bounded-")
-    incoming = os.path.join(base, "incoming")
+def test_hourly_counts_after_a_rerun_without_new_events(spark, small_dir, event_files):
+    base = tempfile.mkdtemp(prefix="hourly-again-")
+    incoming, work = os.path.join(base, "incoming"), os.path.join(base, "work")
     _arrive(event_files, incoming, range(PARTS))
-    result = jobs.dedupe_events(spark, incoming, os.path.join(base, "work"), files_per_batch=1, keep_ids_for="2 days")
-    assert_same_bag(result, duck_for(small_dir), ref.CLEAN_EVENTS_SQL)
+    jobs.hourly_follows_stream(spark, incoming, work)
+    assert_same_bag(jobs.hourly_follows_stream(spark, incoming, work), duck_for(small_dir), ref.HOURLY_FOLLOWS_SQL)
+
 
+def test_reach_watch_answers_new_requests_without_new_events(spark, small_dir, event_files):
+    from amity.plans.reach import parse_reach_requests
 
-def test_new_mutuals_with_folded_history(spark, small_dir, event_files):
-    base = tempfile.mkdtemp(prefix="folded-")
+    base = tempfile.mkdtemp(prefix="watch-again-")
     incoming, work = os.path.join(base, "incoming"), os.path.join(base, "work")
-    _arrive(event_files, incoming, [0, 1])
-    jobs.new_mutuals_stream(spark, incoming, work, files_per_batch=1, fold_after="5 days")
-    _arrive(event_files, incoming, [2, 3])
-    result = jobs.new_mutuals_stream(spark, incoming, work, files_per_batch=1, fold_after="5 days")
-    assert_same_bag(result, duck_for(small_dir), ref.DAILY_NEW_MUTUALS_SQL)
+    _arrive(event_files, incoming, range(PARTS))
+    requests = parse_reach_requests(spark, small_dir)
+    jobs.reach_watch_stream(spark, incoming, requests.orderBy("request_id").limit(2), work)
+    assert_same_bag(jobs.reach_watch_stream(spark, incoming, requests, work), duck_for(small_dir), ref.WATCHED_REACH_SQL)
