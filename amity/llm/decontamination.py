@@ -44,7 +44,8 @@ UNITS = frozenset(
 
 _NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*%?")
 _NAME = re.compile(r"[^\W\d_][^\W\d_]*(?:['-][^\W\d_]+)*")
-_EDGES = ".,;:!?\"'()[]{}<>*#&|“”‘’«»…"
+LINE_END = "\0"
+_EDGES = LINE_END + ".,;:!?\"'()[]{}<>*#&|“”‘’«»…"
 
 _SLOT_HASHES = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 LITERAL, NUMBER, UNIT, NAME = range(4)
@@ -55,10 +56,10 @@ def classify(word: str) -> tuple[str, int, bool]:
     """(value, kind, ends_sentence) of a word between white space.
 
     The kind NAME holds only inside a sentence; a capital letter at its start
-    tells nothing.
+    tells nothing. A line that ends, ends its sentence; ``LINE_END`` marks that.
     """
     value = word.strip(_EDGES)
-    ends = word.rstrip("\"')]}*#&|”’»").endswith((".", "!", "?", ":", "…"))
+    ends = word.rstrip("\"')]}*#&|”’»").endswith((".", "!", "?", ":", "…", LINE_END))
     if _NUMBER.fullmatch(value):
         return value, NUMBER, ends
     if value.lower() in UNITS:
@@ -73,7 +74,7 @@ class Templates:
 
     def __init__(self, texts: list[str | None], width: int):
         words = Numbering()
-        numbers = [words.of((t or "").split()) for t in texts]
+        numbers = [words.of((t or "").replace("\n", f"{LINE_END}\n").split()) for t in texts]
         classes = [classify(w) for w in words]
         self.values = [v for v, _, _ in classes]
         value_hashes = np.array([xxhash.xxh64_intdigest(v.encode()) for v in self.values], np.uint64)

@@ -1,4 +1,4 @@
-"""Intermediate results written to the session's shared folder.
+"""Intermediate results in the session's shared folder, and keys of documents.
 
 An expensive result that is read more than once is written once and read
 back. The files lie in ``spark.checkpoint.dir``, so a lost executor costs a
@@ -10,14 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.sources.tables import new_folder
+from amity.sources.tables import stored as stage
 
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder under the shared work root and read back."""
-    folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+__all__ = ["row_key", "stage"]
 
 
 def row_key(docs: DataFrame) -> Column:

@@ -27,7 +27,7 @@ def test_copies_and_changed_parameters_are_found(spark, documents, prose):
     found = {r["doc_id"]: r for r in decontamination.contaminated_pairs(docs, items(spark, QUESTION, prose(20, 9), None), 0.3).collect()}
     assert {1, 2} <= set(found) and not {3, 4} & set(found)
     assert found[1]["share"] == 1 and found[1]["changed_slots"] == 0
-    assert found[2]["changed_slots"] == 6
+    assert found[2]["changed_slots"] == 5  # 12, 5, Lucy, Peter and km
 
 
 def test_inconsistent_slots_do_not_match(spark, documents):
