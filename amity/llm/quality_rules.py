@@ -2,10 +2,10 @@
 
 Each text gets a vector of transformed shape statistics. For each language
 and source the centre and the covariance of its documents are estimated with
-the minimum covariance determinant: the estimate comes from the three
-quarters of the documents that lie closest together, so junk does not
-distort it. Documents far from the centre by Mahalanobis distance are
-rejected.
+the minimum covariance determinant: the estimate comes from the half of the
+documents that lie closest together, so junk does not distort it while it is
+the smaller part of its source. Documents far from the centre by Mahalanobis
+distance are rejected.
 
 The estimate starts from medians and median deviations. Each concentration
 step then takes the documents that lie nearest under the current estimate
@@ -27,14 +27,15 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
+# The covariance of a normal distribution with as many dimensions as there are statistics, over that of its core.
+CORE_SPREAD = 1.9122
 CONCENTRATION_STEPS = 3
 PRIOR_DOCS = 50
 # Differences of this size in a transformed statistic are never outliers by themselves.
 NOISE = {"word_length": 0.08, "symbols": 0.06, "capitals": 0.06, "repeated_words": 0.15, "repeated_lines": 0.15}
 DIMENSIONS = list(NOISE)
-# The median and the 0.99999 quantile of a chi-square with as many degrees of freedom as there are statistics.
-CHI_SQUARE_MEDIAN = 4.351
+# The 0.99999 quantile of a chi-square with as many degrees of freedom as there are statistics.
 MAX_DISTANCE = 30.86
 
 BLANKS = " \t\n\x0b\f\r"
@@ -123,7 +124,8 @@ def _moments(core: DataFrame) -> DataFrame:
 def _estimate(core: DataFrame, groups: DataFrame) -> DataFrame:
     """Centres and whitening matrices, for every row of ``groups``.
 
-    For a covariance C = L L', the columns are ``mean_a`` and the ``w_a_b`` of
+    The core is less spread out than all good documents; ``CORE_SPREAD``
+    makes up for that. For a covariance C = L L', the columns are ``mean_a`` and the ``w_a_b`` of
     the inverse of L.
     """
     own = _group_table(_moments(core), "group-moments")
@@ -136,7 +138,7 @@ def _estimate(core: DataFrame, groups: DataFrame) -> DataFrame:
         .selectExpr("lang", "source", *[f"(sum_{c} + {PRIOR_DOCS} * prior_{c}) / (n + {PRIOR_DOCS}) AS mean_{c}" for c in sums])
         .selectExpr(
             "*",
-            *[f"mean_{a}_{b} - mean_{a} * mean_{b} + {NOISE[a] ** 2 if a == b else 0.0}D AS c_{a}_{b}" for a, b in PAIRS],
+            *[f"{CORE_SPREAD}D * (mean_{a}_{b} - mean_{a} * mean_{b}) + {NOISE[a] ** 2 if a == b else 0.0}D AS c_{a}_{b}" for a, b in PAIRS],
         )
     )
 
@@ -171,9 +173,7 @@ def _nearest(measured: DataFrame) -> DataFrame:
 def outlier_distances(vectors: DataFrame) -> DataFrame:
     """``vectors`` (lang, source and the dimensions) with a robust ``distance`` each.
 
-    Squared Mahalanobis distances under the estimate of the row's group,
-    scaled so that the median document of the group is as far out as that of
-    a normal distribution.
+    Squared Mahalanobis distances under the estimate of the row's group.
     """
     groups = _group_table(vectors.select("lang", "source").distinct(), "groups")
     medians = vectors.groupBy("lang", "source").agg(*[F.percentile_approx(d, 0.5, 10000).alias(f"mid_{d}") for d in DIMENSIONS])
@@ -189,9 +189,7 @@ def outlier_distances(vectors: DataFrame) -> DataFrame:
     )
     for _ in range(CONCENTRATION_STEPS):
         measured = _distances(vectors, _estimate(_nearest(measured), groups))
-    middle = measured.groupBy("lang", "source").agg(F.percentile_approx("distance", 0.5, 10000).alias("middle"))
-    scale = F.greatest(F.col("middle") / CHI_SQUARE_MEDIAN, F.lit(1.0))
-    return measured.join(_group_table(middle, "group-middles"), ["lang", "source"]).withColumn("distance", F.col("distance") / scale).drop("middle")
+    return measured
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -37,6 +37,16 @@ def test_junk_is_an_outlier_and_prose_is_not(documents, prose):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _ in rows}
 
 
+def test_sources_with_nearly_half_junk_lose_all_of_it(documents, prose):
+    # Made-up junk, all of one kind: 35% of source a and 45% of source b.
+    good = [(i, prose(80 + 5 * i, i)) for i in range(130)]
+    symbols = [(1000 + i, " ".join(w + "#$%" for w in prose(100, 500 + i).split())) for i in range(70)]
+    capitals = [(2000 + i, prose(100, 700 + i).upper()) for i in range(106)]
+    docs = documents(good + symbols).unionByName(documents([(i + 5000, t) for i, t in good] + capitals, source="b"))
+    kept = {r["doc_id"] for r in quality_rules.judge_documents(docs).where("kept").collect()}
+    assert kept == {i for i, _ in good} | {i + 5000 for i, _ in good}
+
+
 def test_odd_rows_and_empty_tables(odd_documents):
     judged = quality_rules.judge_documents(odd_documents)
     assert judged.count() == odd_documents.count()
