@@ -6,9 +6,9 @@ words are hashed, and the hashes of documents and benchmark items are joined.
 So a question still matches after someone changed its numbers or names.
 
 A template alone says little where it is mostly placeholders. The values in
-the slots must therefore be consistent: over all of a document's windows that
-match an item, each value in the item stands for one value in the document
-and the other way round.
+the slots must therefore be consistent: over all windows of one occurrence of
+an item, each value in the item stands for one value in the document and the
+other way round. A document may hold an item twice with different values.
 
 The windows of documents never leave their task unless a bit filter of fixed
 size says that the benchmark may have them. The join decides; the filter only
@@ -157,19 +157,25 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, min_share: float =
     """(doc_id, item_id, windows, share, changed_slots): documents and the items they hold.
 
     ``share`` is the part of the item's windows that match with consistent
-    slots, ``min_share`` at least. ``changed_slots`` counts the item's values
+    slots in one place, ``min_share`` at least. ``changed_slots`` counts the item's values
     that the document replaces. Null texts and items of fewer than ``width``
     words have no windows and match nothing. Documents without a doc_id are
     reported together under a null doc_id.
     """
     items = stage(template_windows(benchmark, "item_id", width), "benchmark-windows")
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("item_windows"))
+    sizes = items.groupBy(F.col("id").alias("item_id")).agg(
+        F.count_distinct("at").alias("item_windows"), F.expr(f"(max(at) + {width}) div 2").alias("half")
+    )
     near = stage(template_windows(docs, "doc_id", width, bit_filter(items)), "candidate-windows")
     matches = near.withColumnRenamed("id", "doc_id").join(
         items.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots")), "hash"
     )
+    # Copies of an item begin at least its length apart. Places overlap by half, so that a copy with up to half
+    # as many words added lies in one. The null place is the whole document, for copies that are further torn apart.
+    begins = F.floor((F.col("at") - F.col("item_at")) / F.col("half"))
+    matches = matches.join(sizes.select("item_id", "half"), "item_id").withColumn("place", F.explode(F.array(begins, begins - 1, F.lit(None))))
     # How often each pair of values meets in a slot; a value stands for the one it meets most.
-    pair = ["doc_id", "item_id"]
+    pair = ["doc_id", "item_id", "place"]
     met = F.explode_outer(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")))
     slots = matches.select(*pair, "at", "item_at", met.alias("slot")).select(*pair, "at", "item_at", "slot.theirs", "slot.ours")
     counts = slots.where("theirs is not null").groupBy(*pair, "theirs", "ours").agg(F.count(F.lit(1)).alias("n"))
@@ -184,20 +190,23 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, min_share: float =
         return named, test
 
     ours, ours_test = same(best_ours, *pair, "theirs")
-    checked = slots.join(ours, ours_test, "left").drop("other_doc_id", "other_item_id", "other_theirs")
+    checked = slots.join(ours, ours_test, "left").drop(*[f"other_{c}" for c in (*pair, "theirs")])
     theirs, theirs_test = same(best_theirs, *pair, "ours")
     checked = checked.join(theirs, theirs_test, "left")
     fits = F.col("theirs").isNull() | ((F.col("ours") == F.col("chosen_ours")) & (F.col("theirs") == F.col("chosen_theirs")))
-    windows = checked.groupBy("doc_id", "item_id", "at", "item_at").agg(
+    windows = checked.groupBy(*pair, "at", "item_at").agg(
         F.bool_and(fits).alias("consistent"), F.collect_set(F.when(F.col("theirs") != F.col("ours"), F.col("theirs"))).alias("changed")
     )
     return (
         windows.where("consistent")
-        .groupBy("doc_id", "item_id")
+        .groupBy(*pair)
         .agg(
             F.count_distinct("item_at").alias("windows"),
             F.size(F.array_distinct(F.flatten(F.collect_set("changed")))).alias("changed_slots"),
         )
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct("windows", (-F.col("changed_slots")).alias("kept_slots"))).alias("best"))
+        .select("doc_id", "item_id", "best.windows", (-F.col("best.kept_slots")).alias("changed_slots"))
         .join(sizes, "item_id")
         .withColumn("share", F.col("windows") / F.col("item_windows"))
         .where(F.col("share") >= min_share)

@@ -38,6 +38,13 @@ def test_inconsistent_slots_do_not_match(spark, documents):
     assert [r["doc_id"] for r in found] == [2]
 
 
+def test_a_copy_beside_a_variant_is_found(spark, documents):
+    variant = QUESTION.replace("12", "40").replace("5", "7").replace("Lucy", "Anna").replace("Peter", "Omar")
+    docs = documents([(1, f"{QUESTION} {variant}"), (2, f"{variant}\n{QUESTION}\n{variant.replace('40', '90')}")])
+    found = decontamination.contaminated_pairs(docs, items(spark, QUESTION)).collect()
+    assert {(r["doc_id"], r["share"], r["changed_slots"]) for r in found} == {(1, 1.0, 0), (2, 1.0, 0)}
+
+
 def test_drop_keeps_columns_and_clean_rows(spark, documents, odd_documents, prose):
     docs = odd_documents.unionByName(documents([(50, f"{prose(9, 1)} {QUESTION}")]))
     kept = decontamination.drop_contaminated(docs, items(spark, QUESTION))
