@@ -10,6 +10,10 @@ the slots must therefore be consistent: over all windows of one occurrence of
 an item, each value in the item stands for one value in the document and the
 other way round. A document may hold an item twice with different values.
 
+Texts are read in two ways, and an item is found if one of them finds it. The
+second has no placeholders: it finds exact copies in any case, also of items that are
+mostly numbers or names. Items shorter than a window are looked up whole.
+
 The windows of documents never leave their task unless a bit filter of fixed
 size says that the benchmark may have them. The join decides; the filter only
 saves moving the rest.
@@ -32,6 +36,8 @@ from amity.llm.words import Numbering, text_chunks
 WINDOW_WORDS = 8
 MIN_LITERALS = 5
 FILTER_BITS = 24
+# Shorter items, in bytes without white space, are everyday phrases that say nothing about a document.
+MIN_ITEM_BYTES = 12
 
 # Units of measure and money, as they stand after a number.
 UNITS = frozenset(
@@ -45,18 +51,21 @@ UNITS = frozenset(
 _NUMBER = re.compile(r"[$€£]?[+-]?\d[\d.,:/]*%?")
 _NAME = re.compile(r"[^\W\d_][^\W\d_]*(?:['-][^\W\d_]+)*")
 LINE_END = "\0"
-_EDGES = LINE_END + ".,;:!?\"'()[]{}<>*#&|“”‘’«»…"
+_EDGES = LINE_END + ".,;:!?\"'()[]{}<>*#&|“”‘’«»…。，、；：？！（）「」『』《》【】"
+# Scripts that put no spaces between words; each of their characters counts as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 _SLOT_HASHES = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 LITERAL, NUMBER, UNIT, NAME = range(4)
 _FACTOR = 0x9FB21C651E98DF25
+READINGS = PLAIN, EXACT = range(2)
 
 
 def classify(word: str) -> tuple[str, int, bool]:
     """(value, kind, ends_sentence) of a word between white space.
 
-    The kind NAME holds only inside a sentence; a capital letter at its start
-    tells nothing. A line that ends, ends its sentence; ``LINE_END`` marks that.
+    The kind NAME holds only inside a sentence; a capital letter at its
+    start tells nothing. A line that ends, ends its sentence; ``LINE_END`` marks that.
     """
     value = word.strip(_EDGES)
     ends = word.rstrip("\"')]}*#&|”’»").endswith((".", "!", "?", ":", "…", LINE_END))
@@ -69,15 +78,21 @@ def classify(word: str) -> tuple[str, int, bool]:
     return value.lower(), LITERAL, ends
 
 
+def _split(text: str | None) -> list[str]:
+    text = (text or "").replace("\n", f"{LINE_END}\n")
+    return (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).split()
+
+
 class Templates:
-    """The template windows of a chunk of texts, each distinct word looked at once."""
+    """The words of a chunk of texts as templates, each distinct word looked at once."""
 
-    def __init__(self, texts: list[str | None], width: int):
+    def __init__(self, texts: list[str | None]):
         words = Numbering()
-        numbers = [words.of((t or "").replace("\n", f"{LINE_END}\n").split()) for t in texts]
+        numbers = [words.of(_split(t)) for t in texts]
         classes = [classify(w) for w in words]
         self.values = [v for v, _, _ in classes]
-        value_hashes = np.array([xxhash.xxh64_intdigest(v.encode()) for v in self.values], np.uint64)
+        encoded = [v.encode() for v in self.values]
+        self.value_hashes = np.array([xxhash.xxh64_intdigest(v) for v in encoded], np.uint64)
         kinds = np.array([k for _, k, _ in classes], np.int8)
         ends = np.array([e for _, _, e in classes], bool)
         blank = np.array([not v for v in self.values], bool)
@@ -85,57 +100,102 @@ class Templates:
         numbers = [n[~blank[n]] if len(n) else n for n in numbers]
         self.starts = np.cumsum([0, *map(len, numbers)])
         self.words = np.concatenate(numbers) if numbers else np.zeros(0, np.int32)
+        self.text = np.repeat(np.arange(len(numbers)), np.diff(self.starts))
         kind = kinds[self.words]
         opens = np.ones(len(kind), bool)
         opens[1:] = ends[self.words[:-1]]
         opens[self.starts[:-1][self.starts[:-1] < len(kind)]] = True
-        self.kinds = np.where((kind == NAME) & opens, LITERAL, kind)
-        typed = np.where(self.kinds == LITERAL, value_hashes[self.words], _SLOT_HASHES[self.kinds])
+        self.kinds = {PLAIN: np.where((kind == NAME) & opens, LITERAL, kind), EXACT: np.full_like(kind, LITERAL)}
+        self.value_bytes = np.array([len(v) for v in encoded], np.int64)
+
+    def windows(self, reading: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of the window that begins at each word, and whether it lies in one text and has enough ordinary words."""
+        kinds = self.kinds[reading]
+        typed = np.where(kinds == LITERAL, self.value_hashes[self.words], _SLOT_HASHES[kinds])
         n = max(0, len(typed) - width + 1)
-        self.hashes = np.zeros(n, np.uint64)
+        hashes = np.zeros(n, np.uint64)
         literals = np.zeros(n, np.int16)
         for i in range(width):
-            self.hashes = self.hashes * np.uint64(_FACTOR) + typed[i : i + n]
-            literals += self.kinds[i : i + n] == LITERAL
-        self.hashes ^= self.hashes >> np.uint64(29)
-        text = np.repeat(np.arange(len(numbers)), np.diff(self.starts))
-        self.text = text[:n]
-        self.usable = (self.text == text[width - 1 :][:n]) & (literals >= min(MIN_LITERALS, width))
-        self.width = width
-
-    def slots(self, at: int) -> list[str]:
+            hashes = hashes * np.uint64(_FACTOR) + typed[i : i + n]
+            literals += kinds[i : i + n] == LITERAL
+        hashes ^= hashes >> np.uint64(29)
+        return hashes, (self.text[:n] == self.text[width - 1 :][:n]) & (literals >= min(MIN_LITERALS, width))
+
+    def whole_texts(self, width: int) -> np.ndarray:
+        """Whether the window that begins at each word is a whole text, and long enough to tell something."""
+        n = max(0, len(self.words) - width + 1)
+        size = np.bincount(self.text, self.value_bytes[self.words], len(self.starts) - 1)
+        fits = (np.diff(self.starts) == width) & (size >= MIN_ITEM_BYTES)
+        return fits[self.text[:n]] & (self.starts[self.text[:n]] == np.arange(n))
+
+    def slots(self, reading: int, at: int, width: int) -> list[str]:
         """The values in the placeholders of a window, in order."""
-        own = range(at, at + self.width)
-        return [self.values[self.words[i]] for i in own if self.kinds[i] != LITERAL]
+        kinds = self.kinds[reading]
+        return [self.values[self.words[i]] for i in range(at, at + width) if kinds[i] != LITERAL]
+
+
+WINDOWS = "id long, reading int, words int, at long, hash long, slots array<string>"
+
+
+def _table(found: Templates, ids: pa.Array, reading: int, width: int, hashes: np.ndarray, keep: np.ndarray) -> pa.RecordBatch:
+    at = np.flatnonzero(keep)
+    return pa.record_batch(
+        {
+            "id": ids.take(pa.array(found.text[at])),
+            "reading": pa.array(np.full(len(at), reading, np.int32)),
+            "words": pa.array(np.full(len(at), width, np.int32)),
+            "at": pa.array(at - found.starts[found.text[at]], pa.int64()),
+            "hash": hashes[at].view(np.int64),
+            "slots": pa.array([found.slots(reading, i, width) for i in at], pa.list_(pa.string())),
+        }
+    )
+
+
+def item_windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """(id, reading, words, at, hash, slots) of the windows of each item in each reading.
+
+    Windows with fewer than ``MIN_LITERALS`` ordinary words are left out. An
+    item of fewer than ``width`` words is one exact window of its own length.
+    """
+
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            found = Templates(chunk.column("text").to_pylist())
+            for reading in READINGS:
+                yield _table(found, chunk.column("id"), reading, width, *found.windows(reading, width))
+            for short in range(1, width):
+                yield _table(found, chunk.column("id"), EXACT, short, found.windows(EXACT, short)[0], found.whole_texts(short))
+
+    return items.select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(windows, WINDOWS)
 
 
-def template_windows(texts: DataFrame, id_column: str, width: int = WINDOW_WORDS, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, at, hash, slots) of the template windows of each text.
+def document_windows(docs: DataFrame, wanted: np.ndarray, widths: list[int], width: int = WINDOW_WORDS) -> DataFrame:
+    """The windows of documents, as :func:`item_windows` has them, that items may have too.
 
-    Windows with fewer than ``MIN_LITERALS`` ordinary words are left out.
-    ``wanted`` is a bit filter over the top bits of hashes; windows outside
-    it are left out too.
+    ``wanted`` is a bit filter over the top bits of hashes. ``widths`` are the
+    lengths of the items that are shorter than ``width``. A window that is
+    the same in several readings is given once.
     """
 
+    def is_wanted(hashes: np.ndarray) -> np.ndarray:
+        top = hashes >> np.uint64(64 - FILTER_BITS)
+        return (wanted[top >> np.uint64(3)] >> (top & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            found = Templates(chunk.column("text").to_pylist(), width)
-            keep = found.usable
-            if wanted is not None:
-                top = found.hashes >> np.uint64(64 - FILTER_BITS)
-                keep = keep & (wanted[top >> np.uint64(3)] >> (top & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            at = np.flatnonzero(keep)
-            yield pa.record_batch(
-                {
-                    "id": chunk.column("id").take(pa.array(found.text[at])),
-                    "at": pa.array(at - found.starts[found.text[at]], pa.int64()),
-                    "hash": found.hashes[at].view(np.int64),
-                    "slots": pa.array([found.slots(i) for i in at], pa.list_(pa.string())),
-                }
-            )
-
-    given = texts.select(F.col(id_column).cast("long").alias("id"), "text")
-    return given.mapInArrow(windows, "id long, at long, hash long, slots array<string>")
+            found = Templates(chunk.column("text").to_pylist())
+            earlier = []
+            for reading in READINGS:
+                hashes, keep = found.windows(reading, width)
+                for other in earlier:
+                    keep &= hashes != other
+                earlier.append(hashes)
+                yield _table(found, chunk.column("id"), reading, width, hashes, keep & is_wanted(hashes))
+            for short in widths:
+                hashes, keep = found.windows(EXACT, short)
+                yield _table(found, chunk.column("id"), EXACT, short, hashes, keep & is_wanted(hashes))
+
+    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(windows, WINDOWS)
 
 
 def bit_filter(windows: DataFrame) -> np.ndarray:
@@ -157,25 +217,31 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, min_share: float =
     """(doc_id, item_id, windows, share, changed_slots): documents and the items they hold.
 
     ``share`` is the part of the item's windows that match with consistent
-    slots in one place, ``min_share`` at least. ``changed_slots`` counts the item's values
-    that the document replaces. Null texts and items of fewer than ``width``
-    words have no windows and match nothing. Documents without a doc_id are
+    slots in one place and one reading, ``min_share`` at least. ``changed_slots`` counts the item's values
+    that the document replaces. Null texts and items of under
+    ``MIN_ITEM_BYTES`` have no windows and match nothing. Documents without a doc_id are
     reported together under a null doc_id.
     """
-    items = stage(template_windows(benchmark, "item_id", width), "benchmark-windows")
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(
-        F.count_distinct("at").alias("item_windows"), F.expr(f"(max(at) + {width}) div 2").alias("half")
+    items = stage(item_windows(benchmark, width), "benchmark-windows")
+    counts = items.groupBy(F.col("id").alias("item_id"), "reading").agg(
+        F.count_distinct("at").alias("n"), F.expr("greatest(max(at + words) div 2, 1)").alias("half")
+    )
+    # A reading that leaves few windows usable must not decide on those alone.
+    plain = counts.where(F.col("reading") == PLAIN).select("item_id", (F.col("n") / 2).alias("least"))
+    sizes = counts.join(plain, "item_id", "left").select(
+        "item_id", "reading", "half", F.greatest("n", F.coalesce("least", F.lit(0))).alias("item_windows")
     )
-    near = stage(template_windows(docs, "doc_id", width, bit_filter(items)), "candidate-windows")
-    matches = near.withColumnRenamed("id", "doc_id").join(
-        items.select("hash", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots")), "hash"
+    widths = sorted(r["words"] for r in items.where(F.col("words") < width).select("words").distinct().collect())
+    near = stage(document_windows(docs, bit_filter(items), widths, width), "candidate-windows")
+    matches = near.select(F.col("id").alias("doc_id"), "at", "hash", "slots").join(
+        items.select("hash", "reading", F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots")), "hash"
     )
     # Copies of an item begin at least its length apart. Places overlap by half, so that a copy with up to half
     # as many words added lies in one. The null place is the whole document, for copies that are further torn apart.
     begins = F.floor((F.col("at") - F.col("item_at")) / F.col("half"))
-    matches = matches.join(sizes.select("item_id", "half"), "item_id").withColumn("place", F.explode(F.array(begins, begins - 1, F.lit(None))))
+    matches = matches.join(sizes, ["item_id", "reading"]).drop("item_windows").withColumn("place", F.explode(F.array(begins, begins - 1, F.lit(None))))
     # How often each pair of values meets in a slot; a value stands for the one it meets most.
-    pair = ["doc_id", "item_id", "place"]
+    pair = ["doc_id", "item_id", "reading", "place"]
     met = F.explode_outer(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")))
     slots = matches.select(*pair, "at", "item_at", met.alias("slot")).select(*pair, "at", "item_at", "slot.theirs", "slot.ours")
     counts = slots.where("theirs is not null").groupBy(*pair, "theirs", "ours").agg(F.count(F.lit(1)).alias("n"))
@@ -204,13 +270,12 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, min_share: float =
             F.count_distinct("item_at").alias("windows"),
             F.size(F.array_distinct(F.flatten(F.collect_set("changed")))).alias("changed_slots"),
         )
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("windows", (-F.col("changed_slots")).alias("kept_slots"))).alias("best"))
-        .select("doc_id", "item_id", "best.windows", (-F.col("best.kept_slots")).alias("changed_slots"))
-        .join(sizes, "item_id")
+        .join(sizes, ["item_id", "reading"])
         .withColumn("share", F.col("windows") / F.col("item_windows"))
         .where(F.col("share") >= min_share)
-        .select("doc_id", "item_id", "windows", "share", "changed_slots")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.struct("share", "windows", (-F.col("changed_slots")).alias("unchanged"))).alias("best"))
+        .select("doc_id", "item_id", "best.windows", "best.share", (-F.col("best.unchanged")).alias("changed_slots"))
     )
 
 

@@ -24,8 +24,9 @@ def test_copies_and_changed_parameters_are_found(spark, documents, prose):
     changed = QUESTION.replace("12", "40").replace("5", "7").replace("Lucy", "Anna").replace("Peter", "Omar").replace("km", "miles")
     inside = f"{prose(50, 1)}. {QUESTION.upper().lower()} {prose(50, 2)}"
     docs = documents([(1, f"{prose(40, 3)}\n{QUESTION}\n{prose(40, 4)}"), (2, changed), (3, prose(300, 5)), (4, None), (5, inside)])
-    found = {r["doc_id"]: r for r in decontamination.contaminated_pairs(docs, items(spark, QUESTION, prose(20, 9), None), 0.3).collect()}
+    found = {r["doc_id"]: r for r in decontamination.contaminated_pairs(docs, items(spark, QUESTION, prose(20, 9), None)).collect()}
     assert {1, 2} <= set(found) and not {3, 4} & set(found)
+    assert found[5]["share"] == 1  # in lower case
     assert found[1]["share"] == 1 and found[1]["changed_slots"] == 0
     assert found[2]["changed_slots"] == 5  # 12, 5, Lucy, Peter and km
 
@@ -45,6 +46,13 @@ def test_a_copy_beside_a_variant_is_found(spark, documents):
     assert {(r["doc_id"], r["share"], r["changed_slots"]) for r in found} == {(1, 1.0, 0), (2, 1.0, 0)}
 
 
+def test_short_items_and_items_of_numbers_are_found(spark, documents, prose):
+    texts = ["What is the capital of France?", "12 + 7 = 19, 30 - 4 = 26, 8 * 8 = 64", "法国的首都在哪里？", "法国的首都是哪一座城市？", "Yes"]
+    docs = documents([*[(i, f"{prose(30, i)}. {t} {prose(30, 50 + i)}") for i, t in enumerate(texts)], (9, "今天我们谈谈。法国的首都在哪里？谁知道。")])
+    found = decontamination.contaminated_pairs(docs, items(spark, *texts)).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3), (9, 2)}
+
+
 def test_drop_keeps_columns_and_clean_rows(spark, documents, odd_documents, prose):
     docs = odd_documents.unionByName(documents([(50, f"{prose(9, 1)} {QUESTION}")]))
     kept = decontamination.drop_contaminated(docs, items(spark, QUESTION))
