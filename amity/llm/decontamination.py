@@ -10,8 +10,10 @@ the slots must therefore be consistent: over all windows of one occurrence of
 an item, each value in the item stands for one value in the document and the
 other way round. A document may hold an item twice with different values.
 
-Texts are read in two ways, and an item is found if one of them finds it. The
-second has no placeholders: it finds exact copies in any case, also of items that are
+Texts are read in three ways, and an item is found if one of them finds it. A
+name that begins a sentence looks like any other first word, so one reading
+takes such words as ordinary ones and another takes them as names. The third
+has no placeholders: it finds exact copies in any case, also of items that are
 mostly numbers or names. Items shorter than a window are looked up whole.
 
 The windows of documents never leave their task unless a bit filter of fixed
@@ -58,13 +60,13 @@ _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3
 _SLOT_HASHES = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 LITERAL, NUMBER, UNIT, NAME = range(4)
 _FACTOR = 0x9FB21C651E98DF25
-READINGS = PLAIN, EXACT = range(2)
+READINGS = PLAIN, NAMES_FIRST, EXACT = range(3)
 
 
 def classify(word: str) -> tuple[str, int, bool]:
     """(value, kind, ends_sentence) of a word between white space.
 
-    The kind NAME holds only inside a sentence; a capital letter at its
+    The kind NAME is certain only inside a sentence; a capital letter at its
     start tells nothing. A line that ends, ends its sentence; ``LINE_END`` marks that.
     """
     value = word.strip(_EDGES)
@@ -105,7 +107,7 @@ class Templates:
         opens = np.ones(len(kind), bool)
         opens[1:] = ends[self.words[:-1]]
         opens[self.starts[:-1][self.starts[:-1] < len(kind)]] = True
-        self.kinds = {PLAIN: np.where((kind == NAME) & opens, LITERAL, kind), EXACT: np.full_like(kind, LITERAL)}
+        self.kinds = {PLAIN: np.where((kind == NAME) & opens, LITERAL, kind), NAMES_FIRST: kind, EXACT: np.full_like(kind, LITERAL)}
         self.value_bytes = np.array([len(v) for v in encoded], np.int64)
 
     def windows(self, reading: int, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -53,6 +53,16 @@ def test_short_items_and_items_of_numbers_are_found(spark, documents, prose):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3), (9, 2)}
 
 
+def test_names_that_begin_sentences_can_change(spark, documents):
+    item = (
+        "Tom has 12 apples in a large basket at home. Tom then buys 5 more apples at the market near the old bridge."
+        " Ann eats 3 of the apples before dinner. How many apples are left in the basket now?"
+    )
+    changed = item.replace("Tom", "Omar").replace("Ann", "Lucy").replace("12", "31")
+    found = decontamination.contaminated_pairs(documents([(1, changed), (2, item.upper())]), items(spark, item)).collect()
+    assert {r["doc_id"]: r["changed_slots"] for r in found} == {1: 3, 2: 0}
+
+
 def test_drop_keeps_columns_and_clean_rows(spark, documents, odd_documents, prose):
     docs = odd_documents.unionByName(documents([(50, f"{prose(9, 1)} {QUESTION}")]))
     kept = decontamination.drop_contaminated(docs, items(spark, QUESTION))
