@@ -6,6 +6,7 @@ Vocabulary files are looked up in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,14 @@ from amity.llm import (
     language_model,
     license_scan,
     line_dedup,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sharding,
     simhash,
     token_files,
+    vector_codes,
+    web_archives,
 )
 from amity.sources.tables import new_folder
 
@@ -96,3 +100,44 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document's notices name."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"), license_scan.notice_templates(spark))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What newly written web archives hold for every page: its payload's size and digest, or the page it repeats."""
+    archive = new_folder(spark, "web-archives")
+    pages = _table(spark, folder, "pages").select("page_id", "url", F.col("html").alias("payload"))
+    web_archives.write_page_archives(pages, archive)
+    web_archives.normalise_archives(spark, f"{archive}/streams", archive)
+    records = web_archives.read_archives(spark.read.parquet(f"{archive}/index"))
+    digest = F.when(F.col("record_type") == "response", F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1))
+    page = {c: F.expr(f"try_cast(substring_index({c}, ':', -1) as bigint)") for c in ("record_id", "refers_to")}
+    return records.select(
+        page["record_id"].alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page["refers_to"].alias("refers_to")
+    )
+
+
+def vector_codes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, how far it is off, and a digest of the codebooks."""
+    coded, books = vector_codes.encode_vectors(_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_group_errors(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of runs of repeated words in every document, its longest one, and digests of all of them and of what is left."""
+    found = periodic_runs.find_runs(docs, min_length=6, min_repeats=4)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
