@@ -17,6 +17,7 @@ reading one block.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import gcd
@@ -30,14 +31,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from amity.llm.byte_bpe import SPLIT_PATTERN
-from amity.llm.words import encode_texts, text_chunks
+from amity.llm.words import text_chunks
 
 BLOCK_IDS = 1 << 20
 CHUNK_BYTES = 8 << 20
-# Once so many are kept, no more are added; frequent ones come early.
-KNOWN_PIECES = 250_000
-# How byte-level vocabularies write a space.
-SPACE = "\u0120"
+# Once more are kept, all are forgotten.
+KNOWN_SEGMENTS = 1_000_000
+# White space on both sides of a space is one piece with it, so the text can't be cut there.
+_SPANNED_SPACE = regex.compile(r"\s (?:\s|\Z)")
+# Byte-level vocabularies write a byte that prints in Latin-1 as itself, and the others as the signs from 256 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTED)))}
 BLOCK_SCHEMA = (
     "part int, first_id long, n_ids long, bits int, doc_ids array<long>, doc_ends array<long>, payload binary"
 )
@@ -80,49 +84,66 @@ def unpack(payload: bytes, bits: int, start: int = 0, stop: int | None = None) -
     return ids.ravel()[start - skipped : stop - skipped]
 
 
-class PieceEncoder:
-    """Encodes the distinct pieces of texts with a byte-level BPE tokenizer.
+class TextEncoder:
+    """Encodes whole texts with the merge model of a byte-level BPE tokenizer.
 
-    Such a tokenizer encodes each match of its split pattern on its own, so a
-    text's ids are those of its pieces in a row. Pieces of a space and letters
-    are encoded many in a row: only their first token can hold a space, which
-    tells them apart again.
+    Such a tokenizer encodes each match of its split pattern on its own. No
+    match goes on past a space after another character, so texts are first cut
+    at their spaces, which is fast. Only segments not met before are split by
+    the pattern, and only pieces not met before go through the model.
     """
 
-    def __init__(self, definition: str, batch: int = 2000):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.batch = batch
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, pieces: list[str]) -> list[np.ndarray]:
-        found = [self.known.get(p) for p in pieces]
-        worded = [i for i, p in enumerate(pieces) if found[i] is None and p[0] == " " and p[1:].isalpha()]
-        for i in range(0, len(worded), self.batch):
-            own = worded[i : i + self.batch]
-            ids = self._encode(["".join([pieces[k] for k in own])])[0]
-            for k, part in zip(own, np.split(ids, np.flatnonzero(self.opens[ids])[1:]), strict=True):
-                found[k] = part
-        others = [i for i, ids in enumerate(found) if ids is None]
-        for i in range(0, len(others), self.batch):
-            own = others[i : i + self.batch]
-            for k, ids in zip(own, self._encode([pieces[k] for k in own])):
-                found[k] = ids
-        if len(self.known) < KNOWN_PIECES:
-            self.known.update(zip(pieces, found))
-        return found
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __init__(self, definition: str, split_pattern: str = SPLIT_PATTERN, most: int = KNOWN_SEGMENTS):
+        self.model = Tokenizer.from_str(definition).model
+        self.pattern = regex.compile(split_pattern)
+        self.most = most
+        # A segment stands for itself after a space; with a space before it, for itself without one.
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The token ids of each text; none for a null or empty one."""
+        known = self.known
+        if len(known) > self.most:
+            known.clear()
+        whole = {i: self._by_piece(t) for i, t in enumerate(texts) if t and _SPANNED_SPACE.search(t)}
+        cut = [f" {t}".split(" ")[1:] if t and i not in whole else [] for i, t in enumerate(texts)]
+        for segments in cut:
+            if segments and segments[0]:
+                segments[0] = " " + segments[0]
+            else:
+                del segments[:1]
+        for segment in set().union(*cut):
+            if segment not in known:
+                after_space = segment[:1] != " "
+                text = f" {segment}" if after_space else segment[1:]
+                known[segment] = self._encode(text) if after_space and segment.isalpha() else self._by_piece(text)
+        for i, segments in enumerate(cut):
+            yield np.frombuffer(whole[i] if i in whole else b"".join(map(known.__getitem__, segments)), np.uint32)
+
+    def _by_piece(self, text: str) -> bytes:
+        found = []
+        for piece in self.pattern.findall(text):
+            key = piece[1:] if piece[0] == " " else f" {piece}"
+            ids = self.known.get(key)
+            if ids is None or piece[:2] == "  ":  # several spaces are no segment
+                ids = self._encode(piece)
+                if piece[:2] != "  ":
+                    self.known[key] = ids
+            found.append(ids)
+        return b"".join(found)
+
+    def _encode(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            signs = piece.replace(" ", chr(BYTE_SIGNS[0x20]))
+        else:
+            signs = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return array("I", [token.id for token in self.model.tokenize(signs)]).tobytes()
 
 
 @lru_cache(1)
-def _piece_encoder(definition: str) -> PieceEncoder:
+def _text_encoder(definition: str) -> TextEncoder:
     """One per Python worker, which runs many tasks and so meets frequent words again."""
-    return PieceEncoder(definition)
+    return TextEncoder(definition)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
@@ -136,7 +157,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     bits = bits_for(max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1))
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pattern = _piece_encoder(definition), regex.compile(SPLIT_PATTERN)
+        encode = _text_encoder(definition)
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, ids, filled = [], [], 0
 
@@ -153,8 +174,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             return pa.record_batch({k: pa.array(v, t) for (k, v), t in zip(row.items(), _BLOCK_TYPES)})
 
         for chunk in text_chunks(batches, limit=CHUNK_BYTES):
-            encoded = encode_texts(chunk.column("text").to_pylist(), encoder.encode, pattern)
-            for doc_id, text_ids in zip(chunk.column("doc_id").to_pylist(), encoded):
+            for doc_id, text_ids in zip(chunk.column("doc_id").to_pylist(), encode(chunk.column("text").to_pylist())):
                 doc_ids.append(doc_id)
                 ids.append(np.append(text_ids, np.uint32(end_id)))
                 filled += len(ids[-1])
