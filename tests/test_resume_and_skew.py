@@ -148,7 +148,8 @@ def test_new_requests_are_answered_on_a_rerun(spark, small_dir, tmp_path):
     requests = spark.read.parquet(f"{small_dir}/reach_requests.parquet")
     ids = sorted(r.request_id for r in requests.select("request_id").collect())
     folder, work = str(tmp_path / "in"), str(tmp_path / "work")
-    shutil.copytree(small_dir, folder, ignore=lambda _, names: [n for n in names if n not in ("follow_lines.parquet",)])
+    (tmp_path / "in").mkdir()
+    shutil.copyfile(f"{small_dir}/follow_lines.parquet", f"{folder}/follow_lines.parquet")
     wanted = {tuple(r) for r in reach.multi_source_reach(spark, small_dir).collect()}
     requests.where(F.col("request_id") <= ids[len(ids) // 2]).write.parquet(f"{folder}/reach_requests.parquet")
     reach.multi_source_reach_job(spark, folder, work).collect()
