@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amity.llm.staging import stage
+from amity.llm.staging import row_key, stage
 from amity.llm.words import ascii_lower_words
 from amity.operators.components import connected_components
 
@@ -185,6 +185,22 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame
     )
 
 
+def _first_of_groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, first): the least ``id`` of each fingerprint's group, from rows (id, fingerprint).
+
+    Tables are stored before they are joined, so that the fingerprints of a
+    very large group can be split over tasks.
+    """
+    distinct = stage(marked.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
+    linked = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+    grouped = distinct.join(linked.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")
+    )
+    grouped = stage(grouped, "linked-fingerprints")
+    names = stage(grouped.groupBy("component").agg(F.min("id").alias("first")), "group-names")
+    return stage(grouped.join(names, "component").select("fingerprint", "first"), "fingerprint-groups")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id): the near-duplicate group of each document.
 
@@ -194,26 +210,25 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     Every input row gives one row. Rows without a doc_id take part, but
     cannot name a group; a group of nothing else has a null component_id.
     """
-    marked = stage(docs.select("doc_id", fingerprint_column("text", shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    linked = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    grouped = distinct.join(linked.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component")
-    )
-    names = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = stage(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint-groups")
-    return marked.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    marked = stage(docs.select(F.col("doc_id").alias("id"), fingerprint_column("text", shingle_words).alias("fingerprint")), "fingerprints")
+    return marked.join(_first_of_groups(marked, max_bits), "fingerprint").select(
+        F.col("id").alias("doc_id"),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("first").alias("component_id"),
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one of the smallest doc_id.
 
-    All columns stay. Of several rows with that doc_id one stays; rows
-    without a doc_id cannot be chosen or named and all stay.
+    All columns stay. Different texts that share a doc_id are different
+    documents, and documents without a doc_id stay only if their group has no
+    other. Of rows that are given more than once, one stays.
     """
-    groups = simhash_groups(docs.select("doc_id", "text"), shingle_words, max_bits)
-    chosen = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(stage(chosen, "kept-documents").hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    # A column of the input may have any name, so the key gets one that none has.
+    key = max(["row", *docs.columns], key=len) + "_key"
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key(docs).alias("key"))
+    marked = stage(docs.select(named.alias("id"), fingerprint_column("text", shingle_words).alias("fingerprint")), "fingerprints")
+    chosen = _first_of_groups(marked, max_bits).select(F.col("first.key").alias(key)).distinct()
+    kept = docs.withColumn(key, row_key(docs)).join(stage(chosen, "kept-documents").hint("merge"), key, "left_semi")
+    return kept.dropDuplicates([key]).select(docs.columns)

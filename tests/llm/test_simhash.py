@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 from amity.llm import simhash
 
 
@@ -67,10 +69,13 @@ def test_groups_equal_brute_force(documents, prose):
 
 def test_one_document_of_each_group_stays(documents, prose):
     text = prose(200, 1)
-    docs = documents([(5, text), (3, text), (4, prose(200, 2)), (3, text), (None, text)])
+    other = prose(200, 2)
+    docs = documents([(5, text), (3, text), (4, other), (3, text), (None, text), (None, prose(200, 3)), (None, prose(200, 3)), (4, prose(200, 4))])
+    docs = docs.withColumn("row_key", F.lit("given"))
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 3, 4]
+    found = {(r["doc_id"], r["text"]) for r in kept.collect()}
+    assert found == {(3, text), (4, other), (4, prose(200, 4)), (None, prose(200, 3))} and kept.count() == 4
 
 
 def test_odd_rows_and_empty_tables(odd_documents):
