@@ -14,7 +14,8 @@ Texts are read in three ways, and an item is found if one of them finds it. A
 name that begins a sentence looks like any other first word, so one reading
 takes such words as ordinary ones and another takes them as names. The third
 has no placeholders: it finds exact copies in any case, also of items that are
-mostly numbers or names. Items shorter than a window are looked up whole.
+mostly numbers or names. Items shorter than a window are looked up whole, and
+very short ones only as sentences of their own.
 
 The windows of documents never leave their task unless a bit filter of fixed
 size says that the benchmark may have them. The join decides; the filter only
@@ -32,14 +33,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amity.llm.staging import stage
+from amity.llm.staging import row_key, stage
 from amity.llm.words import Numbering, text_chunks
 
 WINDOW_WORDS = 8
 MIN_LITERALS = 5
 FILTER_BITS = 24
-# Shorter items, in bytes without white space, are everyday phrases that say nothing about a document.
-MIN_ITEM_BYTES = 12
+# Shorter items, in bytes without white space, could be part of an everyday phrase. They count where they stand as
+# a sentence or line of their own, and not at all if they are a single word.
+SHORT_ITEM_BYTES = 12
+_SENTENCE = np.uint64(0x2545F4914F6CDD1D)
 
 # Units of measure and money, as they stand after a number.
 UNITS = frozenset(
@@ -108,6 +111,7 @@ class Templates:
         opens[1:] = ends[self.words[:-1]]
         opens[self.starts[:-1][self.starts[:-1] < len(kind)]] = True
         self.kinds = {PLAIN: np.where((kind == NAME) & opens, LITERAL, kind), NAMES_FIRST: kind, EXACT: np.full_like(kind, LITERAL)}
+        self.opens = np.append(opens, True)
         self.value_bytes = np.array([len(v) for v in encoded], np.int64)
 
     def windows(self, reading: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,12 +127,18 @@ class Templates:
         hashes ^= hashes >> np.uint64(29)
         return hashes, (self.text[:n] == self.text[width - 1 :][:n]) & (literals >= min(MIN_LITERALS, width))
 
-    def whole_texts(self, width: int) -> np.ndarray:
-        """Whether the window that begins at each word is a whole text, and long enough to tell something."""
-        n = max(0, len(self.words) - width + 1)
-        size = np.bincount(self.text, self.value_bytes[self.words], len(self.starts) - 1)
-        fits = (np.diff(self.starts) == width) & (size >= MIN_ITEM_BYTES)
-        return fits[self.text[:n]] & (self.starts[self.text[:n]] == np.arange(n))
+    def whole_texts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of the window that begins at each word, and whether it is a whole text that can be looked up."""
+        hashes = self.windows(EXACT, width)[0]
+        at = np.arange(len(hashes))
+        whole = (np.diff(self.starts) == width)[self.text[at]] & (self.starts[self.text[at]] == at)
+        short = (np.bincount(self.text, self.value_bytes[self.words], len(self.starts) - 1) < SHORT_ITEM_BYTES)[self.text[at]]
+        return np.where(short, hashes ^ _SENTENCE, hashes), whole & (~short | (width > 1))
+
+    def sentences(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash that a short item has, for the window that begins at each word, and whether it is a sentence or line."""
+        hashes, inside = self.windows(EXACT, width)
+        return hashes ^ _SENTENCE, inside & self.opens[: len(hashes)] & self.opens[width:][: len(hashes)]
 
     def slots(self, reading: int, at: int, width: int) -> list[str]:
         """The values in the placeholders of a window, in order."""
@@ -166,7 +176,7 @@ def item_windows(items: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
             for reading in READINGS:
                 yield _table(found, chunk.column("id"), reading, width, *found.windows(reading, width))
             for short in range(1, width):
-                yield _table(found, chunk.column("id"), EXACT, short, found.windows(EXACT, short)[0], found.whole_texts(short))
+                yield _table(found, chunk.column("id"), EXACT, short, *found.whole_texts(short))
 
     return items.select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(windows, WINDOWS)
 
@@ -194,8 +204,8 @@ def document_windows(docs: DataFrame, wanted: np.ndarray, widths: list[int], wid
                 earlier.append(hashes)
                 yield _table(found, chunk.column("id"), reading, width, hashes, keep & is_wanted(hashes))
             for short in widths:
-                hashes, keep = found.windows(EXACT, short)
-                yield _table(found, chunk.column("id"), EXACT, short, hashes, keep & is_wanted(hashes))
+                for hashes, keep in (found.windows(EXACT, short), found.sentences(short)):
+                    yield _table(found, chunk.column("id"), EXACT, short, hashes, keep & is_wanted(hashes))
 
     return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(windows, WINDOWS)
 
@@ -220,8 +230,8 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, min_share: float =
 
     ``share`` is the part of the item's windows that match with consistent
     slots in one place and one reading, ``min_share`` at least. ``changed_slots`` counts the item's values
-    that the document replaces. Null texts and items of under
-    ``MIN_ITEM_BYTES`` have no windows and match nothing. Documents without a doc_id are
+    that the document replaces. Null texts and
+    items of a single short word have no windows and match nothing. Documents without a doc_id are
     reported together under a null doc_id.
     """
     items = stage(item_windows(benchmark, width), "benchmark-windows")
@@ -284,7 +294,10 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, min_share: float =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay.
 
-    Documents without a doc_id are kept only if none of them holds an item.
+    Each row is judged by its own text, also where doc_ids are null or repeated.
     """
-    found = contaminated_pairs(docs, benchmark, min_share).select(F.col("doc_id").alias("found_doc")).distinct()
-    return docs.join(stage(found, "contaminated-documents"), F.col("doc_id").eqNullSafe(F.col("found_doc")), "left_anti")
+    # A column of the input may have any name, so the key gets one that none has.
+    key = max(["row", *docs.columns], key=len) + "_key"
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    found = contaminated_pairs(keyed, benchmark, min_share).select(F.col("doc_id").alias(key)).distinct()
+    return docs.withColumn(key, row_key(docs)).join(stage(found, "contaminated-documents"), key, "left_anti").drop(key)

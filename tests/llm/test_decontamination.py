@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from amity.llm import decontamination
 
 
@@ -53,6 +55,21 @@ def test_short_items_and_items_of_numbers_are_found(spark, documents, prose):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (2, 2), (3, 3), (9, 2)}
 
 
+def test_very_short_items_are_found_as_sentences(spark, documents, prose):
+    texts = ["What is 2+2?", "the cat", "Yes"]
+    inside = [f"{prose(30, 1)}. What is 2+2? {prose(30, 2)}", f"{prose(9, 3)}\nThe cat\n{prose(9, 4)}", "We saw the cat there. Yes. Yes", "what is 2+2"]
+    found = decontamination.contaminated_pairs(documents(list(enumerate(inside))), items(spark, *texts)).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (3, 0)}
+
+
+def test_documents_are_dropped_one_by_one(spark, documents, prose):
+    clean = [(7, prose(50, 1)), (None, prose(50, 2)), (None, None)]
+    docs = documents([*clean, (7, QUESTION), (None, QUESTION)]).withColumns({"found_doc": F.lit(1), "row_key": F.lit(2)})
+    kept = decontamination.drop_contaminated(docs, items(spark, QUESTION))
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == set(clean)
+
+
 def test_names_that_begin_sentences_can_change(spark, documents):
     item = (
         "Tom has 12 apples in a large basket at home. Tom then buys 5 more apples at the market near the old bridge."
