@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from amity.functions.ids import is_blank
 from amity.operators import adjacency, edges, stats
+from amity.operators.communities import communities
 from amity.operators.components import component_sizes as sizes_of_components
 from amity.operators.components import connected_components as components_of
 from amity.plans import inputs
@@ -26,7 +27,7 @@ from amity.sources.lines import (
     parse_follow_lines,
     parse_pair_lines,
 )
-from amity.sources.tables import VersionedTable, new_folder
+from amity.sources.tables import VersionedTable, check_same_job, new_folder
 
 # ---------------------------------------------------------------- jobs
 
@@ -290,6 +291,23 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return sizes_of_components(mutual, components_of(mutual))
 
 
+def friend_communities_job(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Group the users of the follow files into communities, with all steps saved under ``work``.
+
+    A rerun with the same ``work`` goes on after the last saved step.
+    """
+    check_same_job(spark, work, "friend-communities", folder)
+    mutual = VersionedTable(spark, f"{work}/mutual")
+    if mutual.last_step() is None:
+        mutual.commit(inputs.mutual_pairs(spark, folder), step=0)
+    return communities(mutual.read(0, "src long, dst long"), f"{work}/levels")
+
+
+def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user with a friend, and the least id of the community it belongs to."""
+    return friend_communities_job(spark, folder, new_folder(spark, "friend-communities"))
+
+
 def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     """Triangles of the mutual-friendship graph through each user."""
     return stats.triangle_counts(stats.common_friends(inputs.mutual_pairs(spark, folder)))
