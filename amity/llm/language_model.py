@@ -1,29 +1,34 @@
 """Text probabilities from a weighted backoff automaton of word n-grams.
 
-The model has a state for each word seen in training, one for "any word",
-and arcs for the word pairs seen: an arc from h to w is worth the smoothed
-probability of w after h. Where a state has no arc for the next word, its
-failure arc leads to the state "any word" and costs its weight. One pass from
-left to right follows the arcs and adds up their logarithms.
-
-Smoothing gives each state ``PRIOR`` extra observations, spread as in the
-state "any word", whose own probabilities are add-one estimates:
+The states of the automaton are contexts: up to ``len(PRIORS)`` words in a row
+that training texts have, and the empty context. An arc leads from a context
+to the next word and carries its smoothed probability. Where a state has no
+arc for the next word, its failure arc leads to the state of one word less and
+costs its weight; failure arcs chain until a state has the word. One pass from
+left to right follows the arcs, goes on from the longest context that the text
+then ends in, and adds up the logarithms.
+
+Smoothing gives each context h a prior number of further observations, spread
+as in the context h' that lacks its first word. The empty context has add-one
+estimates:
 
     p(w) = (c(w) + 1) / (N + V + 1)
-    p(w | h) = (c(h w) + PRIOR * p(w)) / (c(h) + PRIOR)
+    p(w | h) = (c(h w) + prior * p(w | h')) / (c(h) + prior)
 
-which makes the failure arc of h worth PRIOR / (c(h) + PRIOR).
+which makes the failure arc of h worth prior / (c(h) + prior).
 
 The automaton of a large corpus fits in no single memory, so it is never put
 together. Documents are encoded in blocks. Each block asks for the counts of
-its own words and pairs; the questions of all blocks meet by ranges of
-n-gram hashes, where the counts are summed and sent back; and each block
-builds just the part of the automaton that its texts can reach. Every block
-names an n-gram once, so frequent words make no task larger.
+its own n-grams; the questions of all blocks meet by ranges of n-gram hashes,
+where the counts are summed and sent back; and each block builds just the part
+of the automaton that its texts can reach. Every block names an n-gram once,
+so frequent words make no task larger, and there are as many ranges as keep
+each at a bounded number of n-grams.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -36,17 +41,20 @@ from pyspark.sql import functions as F
 from amity.llm.staging import stage
 from amity.llm.words import Numbering, ascii_lower_words, text_chunks
 
-PRIOR = 20.0
+# For contexts of one word, two words and so on.
+PRIORS = (30.0, 5.0, 5.0)
 BLOCK_BYTES = 8 << 20
+RANGE_TOKENS = 2 << 20
+# Two n-grams of a corpus share a hash of log2(tokens) + this many bits with a chance of 2 ** -this.
+SPARE_BITS = 24
 
-# The end token; no word contains a space.
+# The end token; no word contains a space. It also stands before the first word of a text.
 END = b" "
-_PAIR = np.uint64(1 << 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCKS = "block string, doc_ids array<long>, held_out array<boolean>, doc_ends array<long>, words binary, hashes binary"
-_QUESTIONS = "range int, block string, ngrams binary, counts binary"
-_ANSWERS = "range int, block string, counts binary, tokens long, types long"
+_QUESTIONS = "range int, block string, ngrams array<binary>, counts array<binary>"
+_ANSWERS = "range int, block string, counts array<binary>, tokens long, types long"
 
 
 def is_held_out(doc_id: int | None, folds: int = 7, held_out_fold: int = 2) -> bool:
@@ -54,6 +62,16 @@ def is_held_out(doc_id: int | None, folds: int = 7, held_out_fold: int = 2) -> b
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % folds == held_out_fold
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers with their bytes grouped by place, so that they compress well."""
+    return zlib.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T), 1)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _encoded_blocks(docs: DataFrame, folds: int, held_out_fold: int) -> DataFrame:
     """Texts as word numbers, in blocks that each have a word list of their own."""
 
@@ -62,15 +80,14 @@ def _encoded_blocks(docs: DataFrame, folds: int, held_out_fold: int) -> DataFram
             words = Numbering({END: 0})
             encoded = [words.of([*ascii_lower_words(t), END]) for t in chunk.column("text").to_pylist()]
             ids = chunk.column("doc_id").to_pylist()
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) & ~_PAIR
-            name = xxhash.xxh64_hexdigest(repr((ids, len(words), int(hashes.sum()))))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
             yield pa.record_batch(
                 {
-                    "block": [name],
+                    "block": [uuid.uuid4().hex],
                     "doc_ids": pa.array([ids], pa.list_(pa.int64())),
                     "held_out": pa.array([[is_held_out(i, folds, held_out_fold) for i in ids]], pa.list_(pa.bool_())),
                     "doc_ends": pa.array([np.cumsum([len(e) for e in encoded])], pa.list_(pa.int64())),
-                    "words": [np.concatenate(encoded).tobytes()],
+                    "words": [_pack(np.concatenate(encoded))],
                     "hashes": [hashes.tobytes()],
                 }
             )
@@ -79,79 +96,90 @@ def _encoded_blocks(docs: DataFrame, folds: int, held_out_fold: int) -> DataFram
 
 
 class Block:
-    """One block's tokens and its n-grams: words first, then pairs, each in order of their hashes."""
+    """One block's tokens and its n-grams of each length, in order of their hashes.
+
+    ``inside[k]`` says of each token whether the n-gram of k + 1 tokens that it
+    ends lies within its text, and ``at[k]`` which n-gram that is.
+    """
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, orders: int, bits: int):
         self.doc_ids, self.held_out = row["doc_ids"], np.array(row["held_out"], bool)
         self.ends = np.array(row["doc_ends"], np.int64)
-        words = np.frombuffer(row["words"], np.int32)
+        self.starts = np.append(0, self.ends[:-1])
         hashes = np.frombuffer(row["hashes"], np.uint64)
-        self.token = hashes[words]
-        before = np.append(hashes[:1], self.token[:-1])  # the end of a text starts the next one
-        pairs = (before * _MIX ^ (before >> np.uint64(31))) + self.token
-        pairs = (pairs ^ (pairs >> np.uint64(32))) * _MIX | _PAIR
-        self.word_ngrams, self.word_at = np.unique(self.token, return_inverse=True)
-        self.pair_ngrams, self.pair_at = np.unique(pairs, return_inverse=True)
-        self.before_at = np.append(np.searchsorted(self.word_ngrams, hashes[0]), self.word_at[:-1])
-
-    def training_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each word and each pair occurs in the block's training documents."""
-        lengths = np.diff(np.append(0, self.ends))
-        used = np.repeat(~self.held_out, lengths)
-        return (
-            np.bincount(self.word_at[used], minlength=len(self.word_ngrams)),
-            np.bincount(self.pair_at[used], minlength=len(self.pair_ngrams)),
-        )
-
-
-def _range_cuts(ngrams: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range of equal width begins in sorted hashes without their top bit."""
-    bounds = np.array([(i << 63) // ranges for i in range(ranges + 1)], np.uint64)
-    return np.searchsorted(ngrams & ~_PAIR, bounds)
-
-
-def _squeeze(ngrams: np.ndarray) -> bytes:
-    """Sorted hashes as differences, their bytes grouped by place so that they compress well."""
-    steps = np.diff(ngrams, prepend=np.uint64(0))
-    return zlib.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T[::-1]), 1)
-
-
-def _expand(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)[::-1]
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
-def _pack_counts(counts: np.ndarray) -> bytes:
-    return zlib.compress(np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T), 1)
-
-
-def _unpack_counts(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint64).ravel().astype(np.int64)
+        token = hashes[_unpack(row["words"], np.int32)]
+        place = np.arange(len(token)) - np.repeat(self.starts, self.ends - self.starts)
+        self.ngrams, self.at, self.inside = [], [], []
+        ending = token
+        for order in range(1, orders + 1):
+            if order > 1:
+                before = np.append(hashes[:1], ending[:-1])
+                if order == 2:
+                    before[self.starts] = hashes[0]
+                ending = (before * _MIX ^ (before >> np.uint64(31))) + token
+                ending = (ending ^ (ending >> np.uint64(32))) * _MIX
+            inside = place >= order - 2
+            distinct, at = np.unique(ending[inside] >> np.uint64(64 - bits), return_inverse=True)
+            self.ngrams.append(distinct)
+            self.at.append(at)
+            self.inside.append(inside)
+        self.end_at = int(np.searchsorted(self.ngrams[0], hashes[0] >> np.uint64(64 - bits)))
+
+    def training_counts(self) -> list[np.ndarray]:
+        """How often each n-gram occurs in the block's training documents, by length."""
+        used = np.repeat(~self.held_out, self.ends - self.starts)
+        return [np.bincount(at[used[i]], minlength=len(n)) for at, i, n in zip(self.at, self.inside, self.ngrams)]
+
+    def cuts(self, ranges: int, bits: int) -> list[np.ndarray]:
+        """Where each of the ranges of equal width begins in the n-grams, by length."""
+        bounds = np.array([(i << bits) // ranges for i in range(ranges + 1)], np.uint64)
+        return [np.append(np.searchsorted(n, bounds[:-1]), len(n)) for n in self.ngrams]
+
+    def traverse(self, counts: list[np.ndarray], tokens: int, types: int, priors: tuple[float, ...]) -> dict:
+        """Follow the automaton through all texts, given the counts of the block's n-grams.
+
+        ``p`` is what the next word is worth in the state of each length, from
+        the empty context up. Where a context lacks the word, that is its
+        failure arc's weight times the worth in the next shorter one; where
+        the context is unknown, its failure arc is free.
+        """
+        seen = counts[0][self.at[0]]
+        p = (seen + 1) / (tokens + types + 1)
+        base, known = np.log10(p), seen > 0
+        for order, prior in enumerate(priors, 1):
+            context = np.append(0, seen[:-1])
+            if order == 1:
+                context[self.starts] = counts[0][self.end_at]
+            inside = self.inside[order]
+            seen = np.zeros(len(p), np.int64)
+            seen[inside] = counts[order][self.at[order]]
+            p = np.where(inside, (seen + prior * p) / (context + prior), p)
+        return {
+            "doc_id": pa.array(self.doc_ids, pa.int64()),
+            "held_out": pa.array(self.held_out),
+            "n_tokens": pa.array(self.ends - self.starts, pa.int64()),
+            "n_known": pa.array(np.add.reduceat(known.astype(np.int64), self.starts)),
+            "train_tokens": pa.array(np.full(len(self.starts), tokens, np.int64)),
+            "base_score": pa.array(np.add.reduceat(base, self.starts)),
+            "score": pa.array(np.add.reduceat(np.log10(p), self.starts)),
+        }
 
 
-def _questions(blocks: DataFrame, ranges: int) -> DataFrame:
+def _questions(blocks: DataFrame, orders: int, ranges: int, bits: int) -> DataFrame:
     """Each block's n-grams with its own training counts, by range of hashes."""
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                word_counts, pair_counts = block.training_counts()
-                word_cuts, pair_cuts = _range_cuts(block.word_ngrams, ranges), _range_cuts(block.pair_ngrams, ranges)
-                for r in range(ranges):
-                    w, p = slice(*word_cuts[r : r + 2]), slice(*pair_cuts[r : r + 2])
-                    ngrams = np.append(block.word_ngrams[w], block.pair_ngrams[p])
-                    if len(ngrams):
-                        counts = np.append(word_counts[w], pair_counts[p])
-                        yield pa.record_batch(
-                            {
-                                "range": pa.array([r], pa.int32()),
-                                "block": [row["block"]],
-                                "ngrams": [_squeeze(ngrams)],
-                                "counts": [_pack_counts(counts)],
-                            }
-                        )
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            block = Block(row, orders, bits)
+            own = list(zip(block.ngrams, block.training_counts(), block.cuts(ranges, bits)))
+            yield pa.record_batch(
+                {
+                    "range": pa.array(range(ranges), pa.int32()),
+                    "block": [row["block"]] * ranges,
+                    "ngrams": [[_pack(np.diff(n[c[r] : c[r + 1]], prepend=np.uint64(0))) for n, _, c in own] for r in range(ranges)],
+                    "counts": [[_pack(k[c[r] : c[r + 1]]) for _, k, c in own] for r in range(ranges)],
+                }
+            )
 
     return blocks.mapInArrow(ask, _QUESTIONS)
 
@@ -162,82 +190,59 @@ def _answer(questions: pa.Table) -> pa.Table:
     The first answer also carries the range's number of training tokens and
     of distinct words among them.
     """
-    ngrams = [_expand(x) for x in questions.column("ngrams").to_pylist()]
-    counts = [_unpack_counts(x) for x in questions.column("counts").to_pylist()]
-    distinct, at = np.unique(np.concatenate(ngrams), return_inverse=True)
-    sums = np.zeros(len(distinct), np.int64)
-    np.add.at(sums, at, np.concatenate(counts))
-    words = sums[distinct < _PAIR]
     n = questions.num_rows
-    cuts = np.cumsum([len(x) for x in ngrams])[:-1]
+    answers, words = [[] for _ in range(n)], None
+    for ngrams, counts in zip(zip(*questions.column("ngrams").to_pylist()), zip(*questions.column("counts").to_pylist())):
+        ngrams = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in ngrams]
+        distinct, at = np.unique(np.concatenate(ngrams), return_inverse=True)
+        sums = np.zeros(len(distinct), np.int64)
+        np.add.at(sums, at, np.concatenate([_unpack(x, np.int64) for x in counts]))
+        words = sums if words is None else words
+        for answer, own in zip(answers, np.split(at, np.cumsum([len(x) for x in ngrams])[:-1])):
+            answer.append(_pack(sums[own]))
     return pa.table(
         {
             "range": questions.column("range"),
             "block": questions.column("block"),
-            "counts": [_pack_counts(sums[i]) for i in np.split(at, cuts)],
+            "counts": pa.array(answers, pa.list_(pa.binary())),
             "tokens": pa.array([int(words.sum())] + [0] * (n - 1), pa.int64()),
             "types": pa.array([int((words > 0).sum())] + [0] * (n - 1), pa.int64()),
         }
     )
 
 
-def _traverse(block: Block, words: np.ndarray, pairs: np.ndarray, tokens: int, types: int, prior: float) -> dict:
-    """Follow the arcs of the block's texts, given the counts of its words and pairs."""
-    any_word = (words + 1) / (tokens + types + 1)
-    state = words[block.before_at]
-    p_any = any_word[block.word_at]
-    seen = pairs[block.pair_at]
-    failure = np.log10(prior / (state + prior)) + np.log10(p_any)
-    arc = np.log10((seen + prior * p_any) / (state + prior))
-    starts = np.append(0, block.ends[:-1])
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts)
-
-    return {
-        "doc_id": pa.array(block.doc_ids, pa.int64()),
-        "held_out": pa.array(block.held_out),
-        "n_tokens": pa.array(block.ends - starts, pa.int64()),
-        "n_known": pa.array(total((words[block.word_at] > 0).astype(np.int64))),
-        "train_tokens": pa.array(np.full(len(starts), tokens, np.int64)),
-        "base_score": pa.array(total(np.log10(p_any))),
-        "score": pa.array(total(np.where(seen > 0, arc, failure))),
-    }
-
-
 def score_documents(
-    docs: DataFrame, prior: float = PRIOR, folds: int = 7, held_out_fold: int = 2, ranges: int | None = None
+    docs: DataFrame,
+    priors: tuple[float, ...] = PRIORS,
+    folds: int = 7,
+    held_out_fold: int = 2,
+    range_tokens: int = RANGE_TOKENS,
 ) -> DataFrame:
     """Log10 probabilities of all whole texts under a model of the training documents.
 
     (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score).
     Tokens are the words between ASCII white space, A-Z lower-cased, and one
     end token per text; a null or empty text is the end token alone.
-    ``base_score`` is the probability under the state "any word" only.
-    Documents are held out by a fold of their doc_id; those without one are
-    trained on. Every input row gives one row. Words are told apart by 63-bit
-    hashes. ``ranges`` sets how many tasks sum counts and should grow with
-    the corpus; the default is ``spark.sql.shuffle.partitions``.
+    ``base_score`` is the probability under the empty context only. There is
+    a prior for each length of context. Documents are held out by a fold of
+    their doc_id; those without one are trained on. Every input row gives one
+    row. N-grams are told apart by hashes, which get longer as the corpus
+    grows. A range of hashes holds the n-grams of about ``range_tokens`` tokens.
     """
-    spark = docs.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders = len(priors) + 1
     blocks = stage(_encoded_blocks(docs, folds, held_out_fold), "encoded-blocks")
-    answers = stage(_questions(blocks, ranges).groupBy("range").applyInArrow(_answer, _ANSWERS), "ngram-counts")
+    size = blocks.agg(F.sum(F.element_at("doc_ends", -1))).first()[0] or 1
+    bits, ranges = min(64, size.bit_length() + SPARE_BITS), -(-size // range_tokens)
+    questions = _questions(blocks, orders, ranges, bits)
+    answers = stage(questions.groupBy("range").applyInArrow(_answer, _ANSWERS), "ngram-counts")
     tokens, types = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        by_range = [_unpack_counts(c) for _, c in sorted(zip(counts.column("range").to_pylist(), counts.column("counts").to_pylist()))]
-        parts = []
-        # Rows given twice in the same order can make equal blocks; they ask and are answered twice.
-        for row in texts.to_pylist():
-            block = Block(row)
-            cuts = np.diff(_range_cuts(block.word_ngrams, ranges)), np.diff(_range_cuts(block.pair_ngrams, ranges))
-            own = by_range[:: texts.num_rows]
-            asked = [n for n in zip(*cuts) if sum(n)]
-            words = np.concatenate([c[:w] for c, (w, _) in zip(own, asked)])
-            pairs = np.concatenate([c[w:] for c, (w, _) in zip(own, asked)])
-            parts.append(pa.table(_traverse(block, words, pairs, tokens, types, prior)))
-        return pa.concat_tables(parts)
+        (row,) = texts.to_pylist()
+        order = np.argsort(counts.column("range").to_numpy())
+        by_range = counts.column("counts").take(pa.array(order)).to_pylist()
+        sums = [np.concatenate([_unpack(x, np.int64) for x in own]) for own in zip(*by_range)]
+        return pa.table(Block(row, orders, bits).traverse(sums, tokens, types, priors))
 
     return (
         blocks.groupBy("block")
