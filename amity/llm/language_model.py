@@ -45,8 +45,9 @@ from amity.llm.words import Numbering, ascii_lower_words, text_chunks
 PRIORS = (30.0, 5.0, 5.0)
 BLOCK_BYTES = 8 << 20
 RANGE_TOKENS = 2 << 20
-# Two n-grams of a corpus share a hash of log2(tokens) + this many bits with a chance of 2 ** -this.
-SPARE_BITS = 24
+# Words have hashes of 64 bits. Those of longer n-grams have log2(tokens) + this many bits, so that one in 2 ** this
+# shares its hash with another n-gram of the corpus.
+SPARE_BITS = 18
 
 # The end token; no word contains a space. It also stands before the first word of a text.
 END = b" "
@@ -76,12 +77,11 @@ def _encoded_blocks(docs: DataFrame, folds: int, held_out_fold: int) -> DataFram
     """Texts as word numbers, in blocks that each have a word list of their own."""
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, limit=BLOCK_BYTES):
-            words = Numbering({END: 0})
-            encoded = [words.of([*ascii_lower_words(t), END]) for t in chunk.column("text").to_pylist()]
-            ids = chunk.column("doc_id").to_pylist()
+        words, ids, encoded, size = Numbering({END: 0}), [], [], 0
+
+        def block() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-            yield pa.record_batch(
+            return pa.record_batch(
                 {
                     "block": [uuid.uuid4().hex],
                     "doc_ids": pa.array([ids], pa.list_(pa.int64())),
@@ -92,6 +92,16 @@ def _encoded_blocks(docs: DataFrame, folds: int, held_out_fold: int) -> DataFram
                 }
             )
 
+        for chunk in text_chunks(batches, limit=BLOCK_BYTES // 4):
+            ids += chunk.column("doc_id").to_pylist()
+            encoded += [words.of([*ascii_lower_words(t), END]) for t in chunk.column("text").to_pylist()]
+            size += chunk.column("text").nbytes
+            if size >= BLOCK_BYTES:
+                yield block()
+                words, ids, encoded, size = Numbering({END: 0}), [], [], 0
+        if ids:
+            yield block()
+
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(blocks, _BLOCKS)
 
 
@@ -102,7 +112,7 @@ class Block:
     ends lies within its text, and ``at[k]`` which n-gram that is.
     """
 
-    def __init__(self, row: dict, orders: int, bits: int):
+    def __init__(self, row: dict, bits: list[int]):
         self.doc_ids, self.held_out = row["doc_ids"], np.array(row["held_out"], bool)
         self.ends = np.array(row["doc_ends"], np.int64)
         self.starts = np.append(0, self.ends[:-1])
@@ -111,7 +121,7 @@ class Block:
         place = np.arange(len(token)) - np.repeat(self.starts, self.ends - self.starts)
         self.ngrams, self.at, self.inside = [], [], []
         ending = token
-        for order in range(1, orders + 1):
+        for order, kept in enumerate(bits, 1):
             if order > 1:
                 before = np.append(hashes[:1], ending[:-1])
                 if order == 2:
@@ -119,21 +129,21 @@ class Block:
                 ending = (before * _MIX ^ (before >> np.uint64(31))) + token
                 ending = (ending ^ (ending >> np.uint64(32))) * _MIX
             inside = place >= order - 2
-            distinct, at = np.unique(ending[inside] >> np.uint64(64 - bits), return_inverse=True)
+            distinct, at = np.unique(ending[inside] >> np.uint64(64 - kept), return_inverse=True)
             self.ngrams.append(distinct)
             self.at.append(at)
             self.inside.append(inside)
-        self.end_at = int(np.searchsorted(self.ngrams[0], hashes[0] >> np.uint64(64 - bits)))
+        self.end_at = int(np.searchsorted(self.ngrams[0], hashes[0] >> np.uint64(64 - bits[0])))
 
     def training_counts(self) -> list[np.ndarray]:
         """How often each n-gram occurs in the block's training documents, by length."""
         used = np.repeat(~self.held_out, self.ends - self.starts)
         return [np.bincount(at[used[i]], minlength=len(n)) for at, i, n in zip(self.at, self.inside, self.ngrams)]
 
-    def cuts(self, ranges: int, bits: int) -> list[np.ndarray]:
+    def cuts(self, ranges: int, bits: list[int]) -> list[np.ndarray]:
         """Where each of the ranges of equal width begins in the n-grams, by length."""
-        bounds = np.array([(i << bits) // ranges for i in range(ranges + 1)], np.uint64)
-        return [np.append(np.searchsorted(n, bounds[:-1]), len(n)) for n in self.ngrams]
+        bounds = [np.array([(i << b) // ranges for i in range(ranges)], np.uint64) for b in bits]
+        return [np.append(np.searchsorted(n, b), len(n)) for n, b in zip(self.ngrams, bounds)]
 
     def traverse(self, counts: list[np.ndarray], tokens: int, types: int, priors: tuple[float, ...]) -> dict:
         """Follow the automaton through all texts, given the counts of the block's n-grams.
@@ -165,12 +175,12 @@ class Block:
         }
 
 
-def _questions(blocks: DataFrame, orders: int, ranges: int, bits: int) -> DataFrame:
+def _questions(blocks: DataFrame, ranges: int, bits: list[int]) -> DataFrame:
     """Each block's n-grams with its own training counts, by range of hashes."""
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            block = Block(row, orders, bits)
+            block = Block(row, bits)
             own = list(zip(block.ngrams, block.training_counts(), block.cuts(ranges, bits)))
             yield pa.record_batch(
                 {
@@ -226,14 +236,12 @@ def score_documents(
     ``base_score`` is the probability under the empty context only. There is
     a prior for each length of context. Documents are held out by a fold of
     their doc_id; those without one are trained on. Every input row gives one
-    row. N-grams are told apart by hashes, which get longer as the corpus
-    grows. A range of hashes holds the n-grams of about ``range_tokens`` tokens.
+    row. N-grams are told apart by hashes (see ``SPARE_BITS``). A range of hashes holds the n-grams of about ``range_tokens`` tokens.
     """
-    orders = len(priors) + 1
     blocks = stage(_encoded_blocks(docs, folds, held_out_fold), "encoded-blocks")
     size = blocks.agg(F.sum(F.element_at("doc_ends", -1))).first()[0] or 1
-    bits, ranges = min(64, size.bit_length() + SPARE_BITS), -(-size // range_tokens)
-    questions = _questions(blocks, orders, ranges, bits)
+    bits = [64] + [min(64, size.bit_length() + SPARE_BITS)] * len(priors)
+    questions = _questions(blocks, -(-size // range_tokens), bits)
     answers = stage(questions.groupBy("range").applyInArrow(_answer, _ANSWERS), "ngram-counts")
     tokens, types = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
 
@@ -242,7 +250,7 @@ def score_documents(
         order = np.argsort(counts.column("range").to_numpy())
         by_range = counts.column("counts").take(pa.array(order)).to_pylist()
         sums = [np.concatenate([_unpack(x, np.int64) for x in own]) for own in zip(*by_range)]
-        return pa.table(Block(row, orders, bits).traverse(sums, tokens, types, priors))
+        return pa.table(Block(row, bits).traverse(sums, tokens, types, priors))
 
     return (
         blocks.groupBy("block")
