@@ -47,7 +47,7 @@ BLOCK_BYTES = 8 << 20
 RANGE_TOKENS = 2 << 20
 # Words have hashes of 64 bits. Those of longer n-grams have log2(tokens) + this many bits, so that one in 2 ** this
 # shares its hash with another n-gram of the corpus.
-SPARE_BITS = 18
+SPARE_BITS = 16
 
 # The end token; no word contains a space. It also stands before the first word of a text.
 END = b" "
@@ -118,7 +118,7 @@ class Block:
         self.starts = np.append(0, self.ends[:-1])
         hashes = np.frombuffer(row["hashes"], np.uint64)
         token = hashes[_unpack(row["words"], np.int32)]
-        place = np.arange(len(token)) - np.repeat(self.starts, self.ends - self.starts)
+        place = (np.arange(len(token)) - np.repeat(self.starts, self.ends - self.starts)).astype(np.int32)
         self.ngrams, self.at, self.inside = [], [], []
         ending = token
         for order, kept in enumerate(bits, 1):
@@ -131,7 +131,7 @@ class Block:
             inside = place >= order - 2
             distinct, at = np.unique(ending[inside] >> np.uint64(64 - kept), return_inverse=True)
             self.ngrams.append(distinct)
-            self.at.append(at)
+            self.at.append(at.astype(np.int32))
             self.inside.append(inside)
         self.end_at = int(np.searchsorted(self.ngrams[0], hashes[0] >> np.uint64(64 - bits[0])))
 
