@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from amity.llm.staging import stage
 from amity.llm.words import Numbering, ascii_lower_words, text_chunks
+from amity.sources.tables import new_folder
 
 # For contexts of one word, two words and so on.
 PRIORS = (30.0, 5.0, 5.0)
@@ -47,7 +48,7 @@ BLOCK_BYTES = 8 << 20
 RANGE_TOKENS = 2 << 20
 # Words have hashes of 64 bits. Those of longer n-grams have log2(tokens) + this many bits, so that one in 2 ** this
 # shares its hash with another n-gram of the corpus.
-SPARE_BITS = 16
+SPARE_BITS = 24
 
 # The end token; no word contains a space. It also stands before the first word of a text.
 END = b" "
@@ -105,6 +106,18 @@ def _encoded_blocks(docs: DataFrame, folds: int, held_out_fold: int) -> DataFram
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(blocks, _BLOCKS)
 
 
+def _dealt_by_block(blocks: DataFrame) -> DataFrame:
+    """``blocks`` stored in buckets, so that their answers come to them and they are never shuffled."""
+    spark = blocks.sparkSession
+    name = f"encoded_blocks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.bucketBy(buckets, "block").option("path", new_folder(spark, "encoded-blocks")).saveAsTable(name, format="parquet")
+    stored = spark.table(name)
+    # The files stay; only the name goes.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 class Block:
     """One block's tokens and its n-grams of each length, in order of their hashes.
 
@@ -238,7 +251,7 @@ def score_documents(
     their doc_id; those without one are trained on. Every input row gives one
     row. N-grams are told apart by hashes (see ``SPARE_BITS``). A range of hashes holds the n-grams of about ``range_tokens`` tokens.
     """
-    blocks = stage(_encoded_blocks(docs, folds, held_out_fold), "encoded-blocks")
+    blocks = _dealt_by_block(_encoded_blocks(docs, folds, held_out_fold))
     size = blocks.agg(F.sum(F.element_at("doc_ends", -1))).first()[0] or 1
     bits = [64] + [min(64, size.bit_length() + SPARE_BITS)] * len(priors)
     questions = _questions(blocks, -(-size // range_tokens), bits)
