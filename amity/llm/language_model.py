@@ -31,11 +31,12 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.llm.staging import stage
@@ -55,8 +56,8 @@ END = b" "
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCKS = "block string, doc_ids array<long>, held_out array<boolean>, doc_ends array<long>, words binary, hashes binary"
-_QUESTIONS = "range int, block string, ngrams array<binary>, counts array<binary>"
-_ANSWERS = "range int, block string, counts array<binary>, tokens long, types long"
+_QUESTIONS = "shortest int, range int, block string, ngrams array<binary>, counts array<binary>"
+_ANSWERS = "shortest int, range int, block string, counts array<binary>, tokens long, types long"
 
 
 def is_held_out(doc_id: int | None, folds: int = 7, held_out_fold: int = 2) -> bool:
@@ -118,14 +119,30 @@ def _dealt_by_block(blocks: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """What is written within lets go of its shuffle files at once; it will be read back, not computed again."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 class Block:
     """One block's tokens and its n-grams of each length, in order of their hashes.
 
     ``inside[k]`` says of each token whether the n-gram of k + 1 tokens that it
-    ends lies within its text, and ``at[k]`` which n-gram that is.
+    ends lies within its text, and ``at[k]`` which n-gram that is. N-grams of
+    fewer than ``shortest`` tokens are left out.
     """
 
-    def __init__(self, row: dict, bits: list[int]):
+    def __init__(self, row: dict, bits: list[int], shortest: int = 1):
         self.doc_ids, self.held_out = row["doc_ids"], np.array(row["held_out"], bool)
         self.ends = np.array(row["doc_ends"], np.int64)
         self.starts = np.append(0, self.ends[:-1])
@@ -141,12 +158,15 @@ class Block:
                     before[self.starts] = hashes[0]
                 ending = (before * _MIX ^ (before >> np.uint64(31))) + token
                 ending = (ending ^ (ending >> np.uint64(32))) * _MIX
+            if order < shortest:
+                continue
             inside = place >= order - 2
             distinct, at = np.unique(ending[inside] >> np.uint64(64 - kept), return_inverse=True)
             self.ngrams.append(distinct)
             self.at.append(at.astype(np.int32))
             self.inside.append(inside)
-        self.end_at = int(np.searchsorted(self.ngrams[0], hashes[0] >> np.uint64(64 - bits[0])))
+        if shortest == 1:
+            self.end_at = int(np.searchsorted(self.ngrams[0], hashes[0] >> np.uint64(64 - bits[0])))
 
     def training_counts(self) -> list[np.ndarray]:
         """How often each n-gram occurs in the block's training documents, by length."""
@@ -188,15 +208,16 @@ class Block:
         }
 
 
-def _questions(blocks: DataFrame, ranges: int, bits: list[int]) -> DataFrame:
-    """Each block's n-grams with its own training counts, by range of hashes."""
+def _questions(blocks: DataFrame, ranges: int, bits: list[int], shortest: int) -> DataFrame:
+    """Each block's n-grams of ``shortest`` tokens or more with its own training counts, by range of hashes."""
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            block = Block(row, bits)
-            own = list(zip(block.ngrams, block.training_counts(), block.cuts(ranges, bits)))
+            block = Block(row, bits, shortest)
+            own = list(zip(block.ngrams, block.training_counts(), block.cuts(ranges, bits[shortest - 1 :])))
             yield pa.record_batch(
                 {
+                    "shortest": pa.array([shortest] * ranges, pa.int32()),
                     "range": pa.array(range(ranges), pa.int32()),
                     "block": [row["block"]] * ranges,
                     "ngrams": [[_pack(np.diff(n[c[r] : c[r + 1]], prepend=np.uint64(0))) for n, _, c in own] for r in range(ranges)],
@@ -225,6 +246,7 @@ def _answer(questions: pa.Table) -> pa.Table:
             answer.append(_pack(sums[own]))
     return pa.table(
         {
+            "shortest": questions.column("shortest"),
             "range": questions.column("range"),
             "block": questions.column("block"),
             "counts": pa.array(answers, pa.list_(pa.binary())),
@@ -254,20 +276,28 @@ def score_documents(
     blocks = _dealt_by_block(_encoded_blocks(docs, folds, held_out_fold))
     size = blocks.agg(F.sum(F.element_at("doc_ends", -1))).first()[0] or 1
     bits = [64] + [min(64, size.bit_length() + SPARE_BITS)] * len(priors)
-    questions = _questions(blocks, -(-size // range_tokens), bits)
-    answers = stage(questions.groupBy("range").applyInArrow(_answer, _ANSWERS), "ngram-counts")
+    ranges = -(-size // range_tokens)
+
+    def sums(bits: list[int], shortest: int) -> DataFrame:
+        with _freed_shuffles(docs.sparkSession):
+            return stage(_questions(blocks, ranges, bits, shortest).groupBy("range").applyInArrow(_answer, _ANSWERS), "ngram-counts")
+
+    # In two steps, so that the questions of both never lie on disk together.
+    answers = sums(bits[:2], 1)
     tokens, types = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
+    if len(bits) > 2:
+        answers = answers.unionByName(sums(bits, 3))
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         (row,) = texts.to_pylist()
-        order = np.argsort(counts.column("range").to_numpy())
-        by_range = counts.column("counts").take(pa.array(order)).to_pylist()
-        sums = [np.concatenate([_unpack(x, np.int64) for x in own]) for own in zip(*by_range)]
+        counts = counts.sort_by([("shortest", "ascending"), ("range", "ascending")]).column("counts").to_pylist()
+        steps = counts[:ranges], counts[ranges:]
+        sums = [np.concatenate([_unpack(x, np.int64) for x in own]) for step in steps for own in zip(*step)]
         return pa.table(Block(row, bits).traverse(sums, tokens, types, priors))
 
     return (
         blocks.groupBy("block")
-        .cogroup(answers.select("block", "range", "counts").groupBy("block"))
+        .cogroup(answers.select("block", "shortest", "range", "counts").groupBy("block"))
         .applyInArrow(
             score,
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
