@@ -12,7 +12,7 @@ task; nothing else of the history is moved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.sources.tables import stored
@@ -76,22 +76,41 @@ def score_new_follows(events: DataFrame, context: DataFrame, cutoff: str = "2026
     """:func:`new_follows` with ``score``, the estimated chance of a return within a week.
 
     ``context`` has (event_id, surface, shared_groups) for most follows;
-    missing values are a class of their own. Only follows whose week was
-    over at ``cutoff`` are learned from.
+    missing values are a class of their own. A follow's score rests on those
+    whose week was over when its day began, or ``cutoff``'s day if that is
+    earlier, so later events never change it.
     """
     known = context.select(
         "event_id",
         F.coalesce(normalized_action("surface"), F.lit("")).alias("surface"),
         F.coalesce(F.when(F.col("shared_groups") > MANY_GROUPS, MANY_GROUPS).otherwise(F.col("shared_groups")), F.lit(-1)).alias("groups"),
     )
-    classed = stored(new_follows(events).join(known, "event_id", "left").fillna({"surface": "", "groups": -1}), "new-follows")
-    over = classed.where(F.col("followed_at") + F.expr(f"INTERVAL {RETURN_DAYS} DAYS") < F.lit(cutoff).cast("timestamp"))
-    luck = F.col("returned").cast("double")
-    average = over.agg(F.avg(luck)).first()[0]
-    average = 0.5 if average is None else average
-    chances = over.groupBy("surface", "groups").agg(
-        ((F.sum(luck) + PRIOR_FOLLOWS * average) / (F.count(F.lit(1)) + PRIOR_FOLLOWS)).alias("chance")
+    made = F.least(F.to_date("followed_at"), F.to_date(F.lit(cutoff))).alias("day")
+    classed = stored(
+        new_follows(events).join(known, "event_id", "left").fillna({"surface": "", "groups": -1}).select("*", made), "new-follows"
     )
-    return classed.join(stored(chances, "return-chances"), ["surface", "groups"], "left").select(
-        "event_id", "src_user", "dst_user", "followed_at", "returned", "open", F.coalesce("chance", F.lit(average)).alias("score")
+    chances = stored(_running_chances(classed), "return-chances")
+    return classed.join(chances, ["surface", "groups", "day"]).select(
+        "event_id", "src_user", "dst_user", "followed_at", "returned", "open", F.col("chance").alias("score")
     )
+
+
+def _running_chances(follows: DataFrame) -> DataFrame:
+    """(surface, groups, day, chance) as known when each day with follows began.
+
+    Follows are first added up by class and day, so the running sums have one
+    row for each of these and not one for each follow.
+    """
+    asked = follows.select("surface", "groups", "day", F.lit(0).alias("n"), F.lit(0).alias("hits"))
+    over = F.date_add(F.to_date("followed_at"), RETURN_DAYS + 1).alias("day")
+    learned = follows.select("surface", "groups", over, F.lit(1).alias("n"), F.col("returned").cast("int").alias("hits"))
+    daily = stored(asked.unionByName(learned).groupBy("surface", "groups", "day").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")), "returns-by-day")
+    until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = daily.groupBy("day").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).select(
+        "day", F.coalesce(F.try_divide(F.sum("hits").over(until), F.sum("n").over(until)), F.lit(0.5)).alias("average")
+    )
+    own = until.partitionBy("surface", "groups")
+    hits, n = F.sum("hits").over(own), F.sum("n").over(own)
+    running = daily.select("surface", "groups", "day", hits.alias("hits"), n.alias("n"))
+    chance = (F.col("hits") + PRIOR_FOLLOWS * F.col("average")) / (F.col("n") + PRIOR_FOLLOWS)
+    return running.join(overall, "day").select("surface", "groups", "day", chance.alias("chance"))

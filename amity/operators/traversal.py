@@ -15,13 +15,15 @@ not; adaptive execution splits the partitions of very popular users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amity.operators.edges import symmetrize
 from amity.sources.tables import VersionedTable, new_folder
 
 ID_SCHEMA = "id long"
+# Sources that share one bitmap, the bits of a long.
+BLOCK = 64
 
 
 def init_seen(seeds: DataFrame) -> DataFrame:
@@ -86,6 +88,13 @@ def frontier_edges(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     return edges.select("src", "dst").join(frontier.select(F.col("id").alias("src")), "src", "left_semi")
 
 
+def newly_found(edges: DataFrame, table: VersionedTable, hop: int) -> DataFrame:
+    """Users (id) one step from those of the hop before, and not in ``table`` yet."""
+    visited = table.read_all(ID_SCHEMA, upto=hop - 1).select("id")
+    reached = frontier_edges(edges, table.read(hop - 1, ID_SCHEMA)).select(F.col("dst").alias("id"))
+    return reached.distinct().join(visited, "id", "left_anti")
+
+
 def reach(
     edges: DataFrame,
     seeds: DataFrame,
@@ -112,17 +121,9 @@ def reach(
         last = 0
     e = edges if edges_are_stored else pinned_edges(edges, table)
     for hop in range(last + 1, hops + 1):
-        frontier = table.read(hop - 1, ID_SCHEMA)
-        if _is_empty(frontier):
+        if _is_empty(table.read(hop - 1, ID_SCHEMA)):
             break
-        visited = table.read_all(ID_SCHEMA, upto=hop - 1).select("id")
-        found = (
-            frontier_edges(e, frontier)
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(visited, "id", "left_anti")
-        )
-        table.commit(found, step=hop)
+        table.commit(newly_found(e, table, hop), step=hop)
     return table.read_all(ID_SCHEMA, upto=hops).select("id", F.col("step").cast("int").alias("hop"))
 
 
@@ -166,44 +167,76 @@ def walk_frontier(
     return load(min(hops, table.last_step()))
 
 
-def reach_from_each(
-    edges: DataFrame,
-    seeds: DataFrame,
-    store: VersionedTable | str | None = None,
-) -> DataFrame:
-    """Reach of every seed on its own: (seed, id, hop), seed at hop 0.
+def _numbered(seeds: DataFrame) -> DataFrame:
+    """(seed, limit, block, bit): each distinct seed's deepest hop and its place in a bitmap.
 
-    ``seeds`` has columns seed and hops, the depth wanted for that seed. The
-    frontier is a set of (seed, id) rows, so all seeds advance together in
-    one join per hop instead of one job per seed.
+    Seeds are spread over blocks of 64 by hash; a hash bucket with more than
+    64 continues in further blocks.
+    """
+    per_seed = seeds.groupBy(F.col("seed").cast("long").alias("seed")).agg(F.max("hops").cast("int").alias("limit"))
+    buckets = seeds.agg(F.count_distinct("seed")).first()[0] // BLOCK + 1
+    bucket = F.pmod(F.xxhash64("seed"), F.lit(buckets))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("seed")) - 1
+    return (
+        per_seed.where("seed IS NOT NULL")
+        .withColumn("bucket", bucket)
+        .withColumn("place", place)
+        .select(
+            "seed",
+            "limit",
+            (F.col("bucket") + F.floor(F.col("place") / BLOCK) * buckets).alias("block"),
+            (F.col("place") % BLOCK).alias("bit"),
+        )
+    )
+
+
+def reach_counts(edges: DataFrame, seeds: DataFrame, store: VersionedTable | str | None = None) -> DataFrame:
+    """(seed, hop, users): how many users each seed reaches first at each hop, itself at hop 0.
+
+    ``seeds`` has columns seed and hops, the depth wanted for that seed. All
+    seeds advance together, 64 to a row: a row (block, id, mask) says which
+    seeds of a block reached the user at this hop. One aggregation a hop
+    merges what arrives at a user and takes away what came before. Each hop
+    is a step of ``store``, and a rerun resumes after the last saved one.
     """
     spark = edges.sparkSession
     table = _store(spark, store, "reach-each")
-    schema = "seed long, id long"
+    schema = "block long, id long, mask long"
     limits_table = VersionedTable(spark, table.path + ".limits")
     if limits_table.last_step() is None:
-        limits_table.commit(seeds.groupBy(F.col("seed").cast("long").alias("seed")).agg(F.max("hops").cast("int").alias("limit")), step=0)
-    limits = limits_table.read(0, "seed long, limit int")
+        limits_table.commit(_numbered(seeds), step=0)
+    limits = limits_table.read(0, "seed long, limit int, block long, bit int")
+    own_bit = F.expr("shiftleft(1L, bit)")
+    if table.last_step() is None:
+        table.commit(limits.select("block", F.col("seed").alias("id"), own_bit.alias("mask")), step=0)
     last = table.last_step()
-    if last is None:
-        table.commit(limits.select("seed", F.col("seed").alias("id")), step=0)
-        last = 0
     deepest = limits.agg(F.max("limit")).first()[0] or 0
-    pinned = pinned_edges(edges, table)
-    e = pinned.select(F.col("src").alias("id"), "dst")
+    e = pinned_edges(edges, table).select(F.col("src").alias("id"), "dst")
     for hop in range(last + 1, deepest + 1):
-        frontier = table.read(hop - 1, schema).join(limits.where(F.col("limit") >= hop).select("seed"), "seed", "left_semi")
+        frontier = table.read(hop - 1, schema)
         if _is_empty(frontier):
             break
-        visited = table.read_all(schema, upto=hop - 1).select("seed", "id")
+        going_on = limits.where(F.col("limit") >= hop).groupBy("block").agg(F.bit_or(own_bit).alias("going_on"))
+        arriving = (
+            frontier.join(going_on, "block")
+            .select("block", "id", F.col("mask").bitwiseAND(F.col("going_on")).alias("new"))
+            .where("new <> 0")
+            .join(e, "id")
+            .select("block", F.col("dst").alias("id"), "new", F.lit(0).cast("long").alias("old"))
+        )
+        before = table.read_all(schema, upto=hop - 1).select("block", "id", F.lit(0).cast("long").alias("new"), F.col("mask").alias("old"))
         found = (
-            frontier.join(e, "id")
-            .select("seed", F.col("dst").alias("id"))
-            .distinct()
-            .join(visited, ["seed", "id"], "left_anti")
+            arriving.unionByName(before)
+            .groupBy("block", "id")
+            .agg(F.bit_or("new").alias("new"), F.bit_or("old").alias("old"))
+            .select("block", "id", F.expr("new & ~old").alias("mask"))
+            .where("mask <> 0")
         )
         table.commit(found, step=hop)
-    return table.read_all(schema, upto=deepest).select("seed", "id", F.col("step").cast("int").alias("hop"))
+    bits = [F.sum(F.getbit("mask", F.lit(i))).alias(f"bit_{i}") for i in range(BLOCK)]
+    per_block = table.read_all(schema, upto=deepest).groupBy("block", F.col("step").cast("int").alias("hop")).agg(*bits)
+    per_bit = per_block.select("block", "hop", F.posexplode(F.array(*[f"bit_{i}" for i in range(BLOCK)])).alias("bit", "users"))
+    return per_bit.where("users > 0").join(limits, ["block", "bit"]).select("seed", "hop", "users")
 
 
 def closure_step(edges: DataFrame, source: int) -> DataFrame:
@@ -259,8 +292,6 @@ def hop_counts(edges: DataFrame, source: int, hops: int, store: VersionedTable |
     found = reach(edges, spark.createDataFrame([(int(source),)], ID_SCHEMA), hops, store)
     per_hop = found.groupBy("hop").agg(F.count(F.lit(1)).alias("users"))
     all_hops = spark.range(hops + 1).select(F.col("id").cast("int").alias("hop"))
-    from pyspark.sql import Window
-
     w = Window.orderBy("hop").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         all_hops.join(per_hop, "hop", "left")
@@ -270,31 +301,33 @@ def hop_counts(edges: DataFrame, source: int, hops: int, store: VersionedTable |
 
 
 def distance(edges: DataFrame, a: int, b: int, limit: int, store: VersionedTable | str | None = None) -> int | None:
-    """Length of a shortest path from ``a`` to ``b`` if at most ``limit``.
+    """Length of a shortest path from ``a`` to ``b`` if at most ``limit``, else None.
 
-    A breadth-first search from ``a`` that stops at the first hop reaching
-    ``b``; returns None when ``b`` is farther or unreachable.
+    Searches from both ends, always on from the end that found fewer users
+    last, until the two meet. Two searches of half the depth visit far fewer
+    users than one, above all around popular ones. Steps follow edge
+    direction, against it from ``b``. Each end's hops are saved next to
+    ``store``, and a rerun resumes after them.
     """
     if a == b:
         return 0
     spark = edges.sparkSession
     table = _store(spark, store, "distance")
-    if table.last_step() is None:
-        table.commit(spark.createDataFrame([(int(a),)], ID_SCHEMA), step=0)
     e = pinned_edges(edges, table)
-    for hop in range(1, limit + 1):
-        if table.folder(hop) is None:
-            frontier = table.read(hop - 1, ID_SCHEMA)
-            if _is_empty(frontier):
-                return None
-            visited = table.read_all(ID_SCHEMA, upto=hop - 1).select("id")
-            found = (
-                e.join(frontier.select(F.col("id").alias("src")), "src", "left_semi")
-                .select(F.col("dst").alias("id"))
-                .distinct()
-                .join(visited, "id", "left_anti")
-            )
-            table.commit(found, step=hop)
-        if not table.read(hop, ID_SCHEMA).where(F.col("id") == F.lit(b).cast("bigint")).isEmpty():
-            return hop
+    ways = (e, e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    ends = [VersionedTable(spark, f"{table.path}.{name}") for name in ("start", "goal")]
+    for end, user in zip(ends, (a, b)):
+        end.commit(spark.createDataFrame([(int(user),)], ID_SCHEMA), step=0)
+    hops, sizes = [0, 0], [1, 1]
+    while sum(hops) < limit:
+        i = int(sizes[1] < sizes[0])
+        hops[i] += 1
+        if ends[i].folder(hops[i]) is None:
+            ends[i].commit(newly_found(ways[i], ends[i], hops[i]), step=hops[i])
+        found = ends[i].read(hops[i], ID_SCHEMA)
+        sizes[i] = found.count()
+        if not sizes[i]:
+            return None
+        if not found.join(ends[1 - i].read(hops[1 - i], ID_SCHEMA), "id", "left_semi").isEmpty():
+            return sum(hops)
     return None

@@ -110,8 +110,8 @@ def reach_with_hops(spark: SparkSession, folder: str, hops: int = 3) -> DataFram
 def reach_per_seed(spark: SparkSession, folder: str, hops: int = 3) -> DataFrame:
     """For each start user on its own, the users within ``hops`` list steps."""
     seeds = inputs.start_users(spark, folder).select(F.col("id").alias("seed"), F.lit(hops).alias("hops"))
-    found = traversal.reach_from_each(inputs.list_edges(spark, folder), seeds)
-    return found.groupBy("seed").agg(F.count(F.lit(1)).alias("reached"))
+    found = traversal.reach_counts(inputs.list_edges(spark, folder), seeds)
+    return found.groupBy("seed").agg(F.sum("users").alias("reached"))
 
 
 def resume_reach(spark: SparkSession, folder: str, hops: int = 2, store: str | None = None) -> DataFrame:
@@ -267,8 +267,7 @@ def answer_requests(graph: DataFrame, mutual: DataFrame, requests: DataFrame, st
     """
     depth = F.when(F.col("method") == "closure", F.col("hops") + 1).otherwise(F.col("hops"))
     seeds = requests.select(F.col("source").alias("seed"), depth.alias("hops"))
-    found = traversal.reach_from_each(graph, seeds, store)
-    per_hop = found.groupBy("seed", "hop").agg(F.count(F.lit(1)).alias("n"))
+    per_hop = traversal.reach_counts(graph, seeds, store).withColumnRenamed("users", "n")
     loops = mutual.where(F.col("src") == F.col("dst")).select(F.col("src").alias("seed"), F.lit(1).alias("loop"))
     joined = requests.join(per_hop, per_hop["seed"] == requests["source"], "left").where(
         F.col("hop").isNull() | (F.col("hop") <= depth)
@@ -286,8 +285,9 @@ def multi_source_reach_job(spark: SparkSession, folder: str, work: str) -> DataF
 
     Invalid requests are written to a quarantine table with the reason.
     Requests without a stored answer are saved as a batch and answered
-    together; a rerun first finishes a batch that was stopped, then takes
-    the requests that came since.
+    together, on the follow files as they are then; a rerun first finishes a
+    batch that was stopped, then takes the requests that came since. Answers
+    once given stay.
     """
     from amity.sources.lines import parse_reach_requests as parse
 
@@ -304,9 +304,9 @@ def multi_source_reach_job(spark: SparkSession, folder: str, work: str) -> DataF
 
     def answer(batch: int) -> None:
         pairs_table = VersionedTable(spark, work + "/mutual")
-        if pairs_table.last_step() is None:
-            pairs_table.commit(inputs.mutual_pairs(spark, folder), step=0)
-        mutual = pairs_table.read(0, "src long, dst long")
+        if pairs_table.folder(batch) is None:
+            pairs_table.commit(inputs.mutual_pairs(spark, folder), step=batch)
+        mutual = pairs_table.read(batch, "src long, dst long")
         found = answer_requests(undirected_graph(mutual), mutual, batches.read(batch, request), f"{work}/search-{batch}")
         answers.commit(found, step=batch)
 

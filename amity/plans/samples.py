@@ -74,8 +74,7 @@ def trial_reach_from_picks(
     graph = undirected_graph(mutual_edges(sample))
     picks = pick_random_users(spark, folder, n, seed)
     seeds = picks.select(F.col("id").alias("seed"), F.lit(hops).alias("hops")).distinct()
-    found = traversal.reach_from_each(graph, seeds)
-    counts = found.groupBy("seed").agg(F.count(F.lit(1)).alias("reached"))
+    counts = traversal.reach_counts(graph, seeds).groupBy("seed").agg(F.sum("users").alias("reached"))
     return picks.join(counts, picks["id"] == counts["seed"], "left").select(
         "pick", "id", F.coalesce("reached", F.lit(1)).cast("long").alias("reached")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from amity.sources.tables import VersionedTable
+from amity.sources.tables import VersionedTable, stored
 from amity.streaming import replay
 from amity.streaming.keyed import KeyedLog
 from amity.streaming.source import EVENT_SCHEMA, clean, corrupt_reason, last_event, normalized_action, read_events, run
@@ -230,23 +230,27 @@ def reach_watch_stream(
 ) -> DataFrame:
     """Keep the reach of each request's source current as mutual pairs change.
 
-    ``requests`` holds (request_id, source, hops). After a batch that
-    changes any mutual pair, every answer is recomputed on the current
-    pairs in one multi-source traversal and stored as a new version. Requests
-    that came since the last run are answered even without new events.
+    ``requests`` holds (request_id, source, hops). A pair that became or
+    ceased to be mutual can alter the reach of a source only if one of its
+    users is less than ``hops`` steps away. One search from all these users
+    finds such sources; only they are answered anew, and all answers are
+    stored as a new version. Requests that came since the last run are
+    answered even without new events.
     """
-    from amity.operators.traversal import reach_from_each
+    from amity.operators.traversal import reach, reach_counts
 
     pairs = pair_log(spark, work)
     answers = VersionedTable(spark, f"{work}/answers")
     reqs = requests.select("request_id", "source", "hops")
+    schema = "request_id long, source long, hops int, reached long"
 
-    def answer(reqs: DataFrame, epoch: int | None = None) -> DataFrame:
+    def friendships(epoch: int | None = None) -> DataFrame:
         entries = _friend_entries(mutual_view(pairs, epoch)).where("id <> friend")
-        graph = entries.select(F.col("id").alias("src"), F.col("friend").alias("dst"))
+        return entries.select(F.col("id").alias("src"), F.col("friend").alias("dst"))
+
+    def answer(reqs: DataFrame, epoch: int | None = None) -> DataFrame:
         seeds = reqs.select(F.col("source").alias("seed"), "hops")
-        found = reach_from_each(graph, seeds)
-        per_hop = found.groupBy("seed", "hop").agg(F.count(F.lit(1)).alias("n"))
+        per_hop = reach_counts(friendships(epoch), seeds).withColumnRenamed("users", "n")
         joined = reqs.join(per_hop, reqs["source"] == per_hop["seed"], "left").where(
             F.col("hop").isNull() | (F.col("hop") <= F.col("hops"))
         )
@@ -254,17 +258,30 @@ def reach_watch_stream(
             F.coalesce(F.sum("n"), F.lit(1)).cast("long").alias("reached")
         )
 
+    def touched_requests(flipped: DataFrame, epoch: int) -> DataFrame:
+        turned = flipped.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        graph = friendships(epoch).unionByName(flipped).unionByName(turned)
+        users = flipped.select(F.explode(F.array("src", "dst")).alias("id"))
+        deepest = reqs.agg(F.max("hops")).first()[0] or 0
+        near = reach(graph, users, max(deepest - 1, 0)).withColumnRenamed("id", "source")
+        return reqs.join(near, "source").where("hop < hops").select(reqs.columns)
+
     def on_batch(batch: DataFrame, epoch: int) -> None:
         before = pairs.current(epoch - 1).select("src", "dst")
         pairs.write(batch, epoch)
         changed = pairs.changes.read(epoch, PAIR_STATE).select("src", "dst", is_mutual().alias("now"))
         was = changed.join(before.withColumn("before", F.lit(True)), ["src", "dst"], "left")
         flipped = was.where(F.coalesce("now", F.lit(False)) != F.coalesce("before", F.lit(False)))
-        if answers.last_step() is None or not flipped.isEmpty():
+        if answers.last_step() is None:
             answers.commit(answer(reqs, epoch))
+            return
+        flipped = stored(flipped.select("src", "dst"), "flipped-pairs")
+        if not flipped.isEmpty():
+            altered = stored(touched_requests(flipped, epoch), "altered-requests")
+            known = answers.read(schema=schema).join(altered, "request_id", "left_anti")
+            answers.commit(known.unionByName(answer(altered, epoch)))
 
     run(pair_state(clean(read_events(spark, events_path, files_per_batch))), f"{work}/checkpoint", on_batch)
-    schema = "request_id long, source long, hops int, reached long"
     known = answers.read(schema=schema)
     unanswered = reqs.join(known.select("request_id"), "request_id", "left_anti")
     if answers.last_step() is None or not unanswered.isEmpty():

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from amity.operators import edges, stats, traversal
+from amity.operators import adjacency, edges, stats, traversal
 from amity.operators.components import connected_components
 from amity.plans import reach
 from amity.sources.tables import VersionedTable, stored
@@ -109,6 +109,8 @@ def test_hot_users_edges_are_split_over_tasks(spark):
     # Spark splits a partition by the tasks that wrote it, so the edges come from several files.
     g = stored(edges.undirected_graph(edges.mutual_edges(follows)).repartition(8), "hub-graph")
     frontier = stored(spark.range(1, leaves).toDF("id"), "hub-frontier")
+    lists = stored(adjacency.adjacency_directed(g.where("src < 100")), "hub-lists")
+    starts = stored(spark.range(20_000).select(F.when(F.col("id") % 3 == 0, 2).otherwise(F.col("id")).alias("id")), "hot-starts")
     small = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -122,6 +124,9 @@ def test_hot_users_edges_are_split_over_tasks(spark):
         hop = traversal.frontier_edges(g, frontier)
         hop.collect()
         assert "skew=true" in hop._jdf.queryExecution().executedPlan().toString()
+        looked_up = adjacency.lookup_friends(lists, starts)
+        looked_up.collect()
+        assert "skew=true" in looked_up._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
@@ -131,8 +136,45 @@ def test_multi_source_reach_with_a_hub(spark):
     follows, leaves = hub_graph(spark)
     g = edges.undirected_graph(edges.mutual_edges(follows))
     seeds = spark.createDataFrame([(2, 2), (1, 1)], "seed long, hops int")
-    found = Counter(r.seed for r in traversal.reach_from_each(g, seeds).collect())
-    assert found == {2: leaves + 1, 1: leaves + 1}
+    found = {(r.seed, r.hop): r.users for r in traversal.reach_counts(g, seeds).collect()}
+    assert found == {(2, 0): 1, (2, 1): 3, (2, 2): leaves - 3, (1, 0): 1, (1, 1): leaves}
+
+
+def test_many_sources_are_counted_like_each_alone(spark, tmp_path):
+    """200 sources fill several bitmaps; a stopped search goes on where it was."""
+    ring = [(i, (i + step) % 300) for i in range(300) for step in (1, 7)]
+    g = spark.createDataFrame(ring, "src long, dst long")
+    seeds = spark.createDataFrame([(i, i % 5) for i in range(200)] + [(1000, 3), (0, 2)], "seed long, hops int")
+    wanted = {(1000, 0): 1}
+    for seed in range(200):
+        near, seen = {seed}, {seed}
+        for hop in range(max(seed % 5, 2 * (seed == 0)) + 1):
+            wanted[seed, hop] = len(near)
+            near = {(i + step) % 300 for i in near for step in (1, 7)} - seen
+            seen |= near
+    traversal.reach_counts(g, seeds, str(tmp_path / "a"))
+    shutil.copytree(tmp_path / "a.limits", tmp_path / "b.limits")
+    for step in (0, 1):
+        (folder,) = (tmp_path / "a").glob(f"v{step:08d}-*")
+        shutil.copytree(folder, tmp_path / "b" / folder.name)
+    for name in ("a", "b"):
+        found = traversal.reach_counts(g, seeds, str(tmp_path / name)).collect()
+        assert {(r.seed, r.hop): r.users for r in found} == wanted
+
+
+def test_distance_from_both_ends(spark, tmp_path):
+    """Two hubs with 300 leaves each, seven steps apart: neither end's search takes in both."""
+    path = [(i, i + 1) for i in range(7)]
+    leaves = [(hub, 1000 * (hub + 1) + i) for hub in (1, 6) for i in range(300)]
+    g = edges.undirected_graph(spark.createDataFrame(path + leaves, "src long, dst long"))
+    assert traversal.distance(g, 0, 7, 7, str(tmp_path / "a")) == 7
+    assert traversal.distance(g, 7, 0, 6) is None
+    assert traversal.distance(g, 1000 * 2, 1000 * 7 + 1, 9) == 7
+    assert traversal.distance(g, 0, 99, 9) is None
+    for end in ("start", "goal"):
+        assert VersionedTable(spark, str(tmp_path / f"a.{end}")).read_all("id long").count() < 310
+    one_way = spark.createDataFrame(path, "src long, dst long")
+    assert traversal.distance(one_way, 0, 3, 5) == 3 and traversal.distance(one_way, 3, 0, 5) is None
 
 
 def test_components_of_a_star_and_a_wheel(spark):

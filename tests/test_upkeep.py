@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from amity.operators.followback import score_new_follows
 from amity.operators.rank import user_rank
 from amity.plans import events, forget, inputs, reference_sql as ref, upkeep
+from amity.sources.lines import read_table
+from amity.streaming.source import clean
 from tests.compare import assert_same_bag
 
 
@@ -46,6 +49,19 @@ def test_follow_back_scores(spark, sf_dir, duck):
     assert auc >= 0.7
 
 
+def test_later_events_do_not_change_earlier_scores(spark, sf_dir):
+    clean_events = clean(read_table(spark, sf_dir, "follow_events"))
+    context = read_table(spark, sf_dir, "follow_context")
+    end = "2026-02-10"
+
+    def scores(known):
+        return sorted(score_new_follows(known, context).where(F.col("followed_at") < end).select("event_id", "score").collect())
+
+    whole = scores(clean_events)
+    assert len({r.score for r in whole}) > 20
+    assert scores(clean_events.where(F.col("event_time") < end)) == whole
+
+
 def test_user_rank_solves_its_equation(spark, small_dir):
     follows = inputs.follows(spark, small_dir)
     found = user_rank(follows).toPandas().set_index("id").sort_index()
