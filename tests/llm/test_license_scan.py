@@ -21,3 +21,32 @@ def test_odd_rows_and_empty_tables(spark, odd_documents):
     assert license_scan.scan_licenses(odd_documents, notices).count() == 0
     assert license_scan.scan_licenses(odd_documents.limit(0), notices).count() == 0
     assert license_scan.scan_licenses(odd_documents, notices.limit(0)).count() == 0
+
+
+def test_altered_notices_are_found(spark, documents, prose):
+    """One word in 25 is another one, as where a holder's name stands."""
+    long = [(name, text.split()) for name, text in license_scan.NOTICES if len(text.split()) > 20]
+    rows = []
+    for n, (_, words) in enumerate(long):
+        for shift in range(5):
+            changed = ["Examplecorp" if i % 25 == 4 * shift + 3 else w for i, w in enumerate(words)]
+            rows.append((n * 10 + shift, f"{prose(33 + shift, n)} {' '.join(changed)} {prose(50, n + 50)}"))
+    found = license_scan.scan_licenses(documents(rows), license_scan.notice_templates(spark)).collect()
+    by_doc = {(r["doc_id"], r["license_id"]) for r in found}
+    assert sum((i, long[i // 10][0]) in by_doc for i, _ in rows) >= 0.95 * len(rows)
+
+
+def test_a_text_of_three_clauses_is_not_one_of_two(spark, documents):
+    notices = dict(license_scan.NOTICES)
+    two, three = notices["BSD-2-Clause"], notices["BSD-3-Clause"]
+    theirs = three.replace("the copyright holder nor", "Example Inc. nor")
+    docs = documents([(1, f"Copyright 2001 Example Inc. All rights reserved. {two}"), (2, three), (3, theirs)])
+    found = {(r["doc_id"], r["license_id"]) for r in license_scan.scan_licenses(docs, license_scan.notice_templates(spark)).collect()}
+    assert found == {(1, "BSD-2-Clause"), (1, "LicenseRef-all-rights-reserved"), (2, "BSD-3-Clause"), (3, "BSD-3-Clause")}
+
+
+def test_words_far_apart_make_no_notice(spark, documents, prose):
+    halves = "This work is licensed under the GNU", "General Public License, version 3."
+    docs = documents([(1, f"{halves[0]} {prose(400, 1)} {halves[1]}"), (2, f"{prose(400, 2)} {' '.join(halves)}")])
+    found = license_scan.scan_licenses(docs, license_scan.notice_templates(spark)).collect()
+    assert [(r["doc_id"], r["license_id"]) for r in found] == [(2, "GPL-3.0")]
