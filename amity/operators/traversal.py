@@ -168,22 +168,21 @@ def walk_frontier(
 
 
 def _numbered(seeds: DataFrame) -> DataFrame:
-    """(seed, limit, block, bit): each distinct seed's deepest hop and its place in a bitmap.
+    """(seed, depth, block, bit): each distinct seed's deepest hop and its place in a bitmap.
 
-    Seeds are spread over blocks of 64 by hash; a hash bucket with more than
-    64 continues in further blocks.
+    Seeds of one depth share blocks of 64. They are spread over them by hash;
+    a hash bucket with more than 64 continues in further blocks.
     """
-    per_seed = seeds.groupBy(F.col("seed").cast("long").alias("seed")).agg(F.max("hops").cast("int").alias("limit"))
+    per_seed = seeds.where("seed IS NOT NULL").groupBy(F.col("seed").cast("long").alias("seed")).agg(F.max("hops").cast("int").alias("depth"))
     buckets = seeds.agg(F.count_distinct("seed")).first()[0] // BLOCK + 1
     bucket = F.pmod(F.xxhash64("seed"), F.lit(buckets))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("seed")) - 1
+    place = F.row_number().over(Window.partitionBy("depth", "bucket").orderBy("seed")) - 1
     return (
-        per_seed.where("seed IS NOT NULL")
-        .withColumn("bucket", bucket)
+        per_seed.withColumn("bucket", bucket)
         .withColumn("place", place)
         .select(
             "seed",
-            "limit",
+            "depth",
             (F.col("bucket") + F.floor(F.col("place") / BLOCK) * buckets).alias("block"),
             (F.col("place") % BLOCK).alias("bit"),
         )
@@ -194,49 +193,43 @@ def reach_counts(edges: DataFrame, seeds: DataFrame, store: VersionedTable | str
     """(seed, hop, users): how many users each seed reaches first at each hop, itself at hop 0.
 
     ``seeds`` has columns seed and hops, the depth wanted for that seed. All
-    seeds advance together, 64 to a row: a row (block, id, mask) says which
-    seeds of a block reached the user at this hop. One aggregation a hop
+    seeds advance together, 64 to a row: a row (depth, block, id, mask) says
+    which seeds of a block reached the user at this hop. One aggregation a hop
     merges what arrives at a user and takes away what came before. Each hop
     is a step of ``store``, and a rerun resumes after the last saved one.
     """
     spark = edges.sparkSession
     table = _store(spark, store, "reach-each")
-    schema = "block long, id long, mask long"
+    schema = "depth int, block long, id long, mask long"
+    user = ["depth", "block", "id"]
     limits_table = VersionedTable(spark, table.path + ".limits")
     if limits_table.last_step() is None:
         limits_table.commit(_numbered(seeds), step=0)
-    limits = limits_table.read(0, "seed long, limit int, block long, bit int")
-    own_bit = F.expr("shiftleft(1L, bit)")
+    limits = limits_table.read(0, "seed long, depth int, block long, bit int")
     if table.last_step() is None:
-        table.commit(limits.select("block", F.col("seed").alias("id"), own_bit.alias("mask")), step=0)
+        table.commit(limits.select("depth", "block", F.col("seed").alias("id"), F.expr("shiftleft(1L, bit)").alias("mask")), step=0)
     last = table.last_step()
-    deepest = limits.agg(F.max("limit")).first()[0] or 0
+    deepest = limits.agg(F.max("depth")).first()[0] or 0
     e = pinned_edges(edges, table).select(F.col("src").alias("id"), "dst")
     for hop in range(last + 1, deepest + 1):
-        frontier = table.read(hop - 1, schema)
+        frontier = table.read(hop - 1, schema).where(F.col("depth") >= hop)
         if _is_empty(frontier):
             break
-        going_on = limits.where(F.col("limit") >= hop).groupBy("block").agg(F.bit_or(own_bit).alias("going_on"))
-        arriving = (
-            frontier.join(going_on, "block")
-            .select("block", "id", F.col("mask").bitwiseAND(F.col("going_on")).alias("new"))
-            .where("new <> 0")
-            .join(e, "id")
-            .select("block", F.col("dst").alias("id"), "new", F.lit(0).cast("long").alias("old"))
-        )
-        before = table.read_all(schema, upto=hop - 1).select("block", "id", F.lit(0).cast("long").alias("new"), F.col("mask").alias("old"))
+        nobody = F.lit(0).cast("long")
+        arriving = frontier.join(e, "id").select("depth", "block", F.col("dst").alias("id"), F.col("mask").alias("new"), nobody.alias("old"))
+        before = table.read_all(schema, upto=hop - 1).where(F.col("depth") >= hop).select(*user, nobody.alias("new"), F.col("mask").alias("old"))
         found = (
             arriving.unionByName(before)
-            .groupBy("block", "id")
+            .groupBy(*user)
             .agg(F.bit_or("new").alias("new"), F.bit_or("old").alias("old"))
-            .select("block", "id", F.expr("new & ~old").alias("mask"))
+            .select(*user, F.expr("new & ~old").alias("mask"))
             .where("mask <> 0")
         )
         table.commit(found, step=hop)
     bits = [F.sum(F.getbit("mask", F.lit(i))).alias(f"bit_{i}") for i in range(BLOCK)]
-    per_block = table.read_all(schema, upto=deepest).groupBy("block", F.col("step").cast("int").alias("hop")).agg(*bits)
-    per_bit = per_block.select("block", "hop", F.posexplode(F.array(*[f"bit_{i}" for i in range(BLOCK)])).alias("bit", "users"))
-    return per_bit.where("users > 0").join(limits, ["block", "bit"]).select("seed", "hop", "users")
+    per_block = table.read_all(schema, upto=deepest).groupBy("depth", "block", F.col("step").cast("int").alias("hop")).agg(*bits)
+    per_bit = per_block.select("depth", "block", "hop", F.posexplode(F.array(*[f"bit_{i}" for i in range(BLOCK)])).alias("bit", "users"))
+    return per_bit.where("users > 0").join(limits, ["depth", "block", "bit"]).select("seed", "hop", "users")
 
 
 def closure_step(edges: DataFrame, source: int) -> DataFrame:
