@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amity.functions.ids import is_blank
-from amity.operators import adjacency, edges, stats
+from amity.operators import adjacency, audiences, edges, stats
 from amity.operators.communities import communities
 from amity.operators.components import component_sizes as sizes_of_components
 from amity.operators.components import connected_components as components_of
@@ -316,3 +316,8 @@ def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
 def follow_skew_report(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The most-followed users and their share of all valid follow lines."""
     return stats.follow_skew(inputs.follows(spark, folder), n)
+
+
+def similar_audiences(spark: SparkSession, folder: str, min_shared: int = 3, min_similarity: float = 0.3) -> DataFrame:
+    """Pairs of users who are followed by largely the same people."""
+    return audiences.similar_audiences(inputs.follows(spark, folder), min_shared, min_similarity)

@@ -354,21 +354,40 @@ wanted AS (SELECT src, dst FROM mutual UNION SELECT dst, src FROM mutual)
 SELECT src AS id, dst AS friend, 'add' AS change FROM (SELECT * FROM wanted EXCEPT SELECT * FROM ledges)
 UNION ALL
 SELECT src, dst, 'remove' FROM (SELECT * FROM ledges EXCEPT SELECT * FROM wanted)"""
-FOLLOW_PERIODS_SQL = f"""WITH {EVENTS},
+PERIODS = f"""{EVENTS},
 numbered AS (
   SELECT *, row_number() OVER (PARTITION BY src_user, dst_user ORDER BY event_time, ingest_time, event_id) AS n FROM clean),
 starts AS (
   SELECT a.* FROM numbered a LEFT JOIN numbered b ON b.src_user = a.src_user AND b.dst_user = a.dst_user AND b.n = a.n - 1
   WHERE a.action = 'follow' AND coalesce(b.action, 'unfollow') = 'unfollow'),
 ends AS (
-  SELECT s.src_user, s.dst_user, s.n, s.event_time, min(u.n) AS end_n
+  SELECT s.event_id, s.src_user, s.dst_user, s.n, s.event_time, min(u.n) AS end_n
   FROM starts s LEFT JOIN numbered u
     ON u.src_user = s.src_user AND u.dst_user = s.dst_user AND u.n > s.n AND u.action = 'unfollow'
-  GROUP BY ALL)
-SELECT e.src_user, e.dst_user,
-  CAST(row_number() OVER (PARTITION BY e.src_user, e.dst_user ORDER BY e.n) AS INTEGER) AS period,
-  e.event_time AS started_at, u.event_time AS ended_at
-FROM ends e LEFT JOIN numbered u ON u.src_user = e.src_user AND u.dst_user = e.dst_user AND u.n = e.end_n"""
+  GROUP BY ALL),
+periods AS (
+  SELECT e.event_id, e.src_user, e.dst_user,
+    CAST(row_number() OVER (PARTITION BY e.src_user, e.dst_user ORDER BY e.n) AS INTEGER) AS period,
+    e.event_time AS started_at, u.event_time AS ended_at
+  FROM ends e LEFT JOIN numbered u ON u.src_user = e.src_user AND u.dst_user = e.dst_user AND u.n = e.end_n)"""
+FOLLOW_PERIODS_SQL = f"WITH {PERIODS} SELECT src_user, dst_user, period, started_at, ended_at FROM periods"
+FOLLOW_RETENTION_SQL = f"""WITH {PERIODS},
+aged AS (
+  SELECT coalesce(nullif(lower(trim(surface, {_WS})), ''), 'unknown') AS surface, ended_at IS NOT NULL AS over,
+    (epoch_us(coalesce(ended_at, (SELECT max(event_time) FROM clean))) - epoch_us(started_at)) // 86400000000 AS age
+  FROM periods LEFT JOIN follow_context USING (event_id)),
+days AS (SELECT surface, CAST(unnest(range(max(age) + 1)) AS INTEGER) AS day FROM aged GROUP BY surface),
+counted AS (
+  SELECT surface, day, count(*) AS at_risk, count(*) FILTER (over AND age = day) AS ended
+  FROM days JOIN aged USING (surface) WHERE age >= day GROUP BY surface, day)
+SELECT surface, day, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY surface ORDER BY day) AS kept FROM counted"""
+SIMILAR_AUDIENCES_SQL = f"""WITH {FOLLOWS},
+fans AS (SELECT src AS fan, dst AS id FROM dfollows WHERE src <> dst),
+sizes AS (SELECT id, count(*) AS size FROM fans GROUP BY id),
+both_follow AS (SELECT x.id AS a, y.id AS b, count(*) AS shared FROM fans x JOIN fans y ON x.fan = y.fan AND x.id < y.id GROUP BY ALL)
+SELECT a, b, shared, shared / (s.size + t.size - shared) AS similarity
+FROM both_follow JOIN sizes s ON s.id = a JOIN sizes t ON t.id = b
+WHERE shared >= 3 AND shared / (s.size + t.size - shared) >= 0.3"""
 REFRESHED_FRIEND_GRAPH_SQL = f"""WITH {FOLLOWS}, {EVENTS},
 known AS (
   SELECT src_user AS src, dst_user AS dst FROM cur

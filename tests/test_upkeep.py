@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from amity.operators.audiences import similar_audiences
 from amity.operators.followback import score_new_follows
 from amity.operators.rank import user_rank
-from amity.plans import events, forget, inputs, reference_sql as ref, upkeep
+from amity.plans import events, forget, graph, inputs, reference_sql as ref, upkeep
 from amity.sources.lines import read_table
 from amity.streaming.source import clean
 from tests.compare import assert_same_bag
@@ -19,6 +20,8 @@ from tests.compare import assert_same_bag
     [
         (upkeep.diff_friend_store, ref.FRIEND_STORE_CHANGES_SQL),
         (upkeep.follow_periods, ref.FOLLOW_PERIODS_SQL),
+        (upkeep.follow_retention, ref.FOLLOW_RETENTION_SQL),
+        (graph.similar_audiences, ref.SIMILAR_AUDIENCES_SQL),
         (upkeep.refresh_friend_graph, ref.REFRESHED_FRIEND_GRAPH_SQL),
         (upkeep.reach_requests_incremental, ref.NEW_REQUEST_ANSWERS_SQL),
         (forget.forget_users, ref.FORGOTTEN_USERS_SQL),
@@ -62,6 +65,23 @@ def test_later_events_do_not_change_earlier_scores(spark, sf_dir):
     assert scores(clean_events.where(F.col("event_time") < end)) == whole
 
 
+def test_wide_followers_count_but_make_few_candidates(spark):
+    """Users 0 and 1 follow everybody; audiences are alike only where others agree too."""
+    follows = [(fan, 100 + i) for fan in (0, 1) for i in range(200)]
+    follows += [(1000 + i // 2 * 4 + j, 100 + i) for i in range(200) for j in range(2 if i % 8 < 4 else 4)]
+    fans = {}
+    for fan, user in follows:
+        fans.setdefault(user, set()).add(fan)
+    wanted = {
+        (a, b, len(fans[a] & fans[b]), len(fans[a] & fans[b]) / len(fans[a] | fans[b]))
+        for a in fans
+        for b in fans
+        if a < b and len(fans[a] & fans[b]) >= 3 and len(fans[a] & fans[b]) / len(fans[a] | fans[b]) >= 0.5
+    }
+    found = similar_audiences(spark.createDataFrame(follows + follows[:50], "src long, dst long"), 3, 0.5)
+    assert len(wanted) == 100 and {tuple(r) for r in found.collect()} == wanted
+
+
 def test_user_rank_solves_its_equation(spark, small_dir):
     follows = inputs.follows(spark, small_dir)
     found = user_rank(follows).toPandas().set_index("id").sort_index()
