@@ -8,7 +8,8 @@ retrieved it hold enough of its shingles.
 
 With one value per band, a notice that makes up the share s of a window's
 shingles is retrieved with probability 1 - (1 - s) ** BANDS. The shortest
-notice below has 2 shingles of 16, which gives 0.995; 4 of 16 give 0.99999.
+notice below has 2 shingles of 16, which gives 0.986 for each of the two windows
+that it lies in; 4 of 16 give 0.9999.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from amity.llm.staging import stage
 
 WINDOW_SHINGLES = 16
 STEP = 8
-BANDS = 40
+BANDS = 32
 MIN_CONTAINMENT = 0.8
 
 BSD_CONDITIONS = (
@@ -129,26 +130,31 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
     numbered = stage(templates.distinct().select("license_id", "text", F.xxhash64("license_id", "text").alias("template")), "templates")
     pieces = _windows(numbered, ["template"], STEP)
     values = F.array_compact(F.array(*[f"shingle_{i}" for i in range(STEP)]))
-    wholes = (
+    wholes = stage(
         numbered.join(pieces.select("template", F.explode(values).alias("shingle")).distinct(), "template")
         .groupBy("license_id", "template")
-        .agg(F.collect_list("shingle").alias("template_shingles"))
+        .agg(F.collect_list("shingle").alias("template_shingles")),
+        "template-shingles",
     )
     wanted = stage(_banded(pieces, STEP).select("template", "band", "min_hash").distinct(), "template-bands")
     own = F.array_compact(F.array(*[f"shingle_{i}" for i in range(WINDOW_SHINGLES)]))
+    # Many texts share a few common word pairs with a long notice. Each pair of a real one also lies in a
+    # window with eight of its pairs, or all of a shorter one; three or half of them are asked for.
+    telling = F.least(F.lit(3), F.size("template_shingles") / 2)
     retrieved = stage(
         _banded(_windows(docs, ["doc_id"], WINDOW_SHINGLES), WINDOW_SHINGLES)
         .join(wanted, ["band", "min_hash"])
-        .select("doc_id", "window", "template", own.alias("shingles"))
+        .join(wholes.drop("license_id"), "template")
+        .select("doc_id", "window", "template", F.array_intersect(own, "template_shingles").alias("found"), telling.alias("telling"))
+        .where(F.size("found") >= F.col("telling"))
+        .drop("telling")
         .distinct(),
         "retrieved-windows",
     )
     # Words of a notice stand together: each stretch is twice as long as the notice, and overlaps the next by half.
     length = F.size("template_shingles") * 5 / 4 + WINDOW_SHINGLES + STEP
     stretch = F.floor(F.col("window") / length)
-    hits = retrieved.join(stage(wholes, "template-shingles"), "template").select(
-        "*", F.array_intersect("shingles", "template_shingles").alias("found"), F.explode(F.array(stretch, stretch - 1)).alias("stretch")
-    )
+    hits = retrieved.join(wholes, "template").select("*", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
     verified = (
         hits.groupBy("doc_id", "license_id", "template", "stretch")
         .agg(

@@ -24,16 +24,17 @@ def test_odd_rows_and_empty_tables(spark, odd_documents):
 
 
 def test_altered_notices_are_found(spark, documents, prose):
-    """One word in 25 is another one, as where a holder's name stands."""
+    """One word in 25 is another one, but none that tells one licence from another."""
+    telling = {"Library", "Lesser", "Affero", "1,", "2", "2.1", "3"}
     long = [(name, text.split()) for name, text in license_scan.NOTICES if len(text.split()) > 20]
     rows = []
     for n, (_, words) in enumerate(long):
         for shift in range(5):
-            changed = ["Examplecorp" if i % 25 == 4 * shift + 3 else w for i, w in enumerate(words)]
+            changed = ["Examplecorp" if i % 25 == 4 * shift + 3 and w not in telling else w for i, w in enumerate(words)]
             rows.append((n * 10 + shift, f"{prose(33 + shift, n)} {' '.join(changed)} {prose(50, n + 50)}"))
     found = license_scan.scan_licenses(documents(rows), license_scan.notice_templates(spark)).collect()
     by_doc = {(r["doc_id"], r["license_id"]) for r in found}
-    assert sum((i, long[i // 10][0]) in by_doc for i, _ in rows) >= 0.95 * len(rows)
+    assert [i for i, _ in rows if (i, long[i // 10][0]) not in by_doc] == []
 
 
 def test_a_text_of_three_clauses_is_not_one_of_two(spark, documents):
