@@ -30,18 +30,17 @@ def lines_without(lines: DataFrame, users: DataFrame) -> DataFrame:
 
 def lists_without(lists: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Friend lists (row_key, friends) without ``users``: unchanged rows, and rows that lost items."""
-    rows = stored(_without(lists, users, "row_key"), "lists-to-keep")
-    items = rows.distinct().select("row_key", "friends", F.posexplode(F.split("friends", ",")).alias("at", "item"))
-    named = items.withColumn("id", parse_id("item"))
-    naming = stored(named.join(users, "id", "left_semi").select("row_key", "friends").distinct(), "lists-to-change")
-    left = named.join(naming, ["row_key", "friends"], "left_semi").join(users, "id", "left_anti")
+    # Items carry the number of their row, not its text, which can be as long as they are many.
+    numbered = _without(lists, users, "row_key").withColumn("row", F.monotonically_increasing_id())
+    rows = stored(numbered, "lists-to-keep")
+    items = rows.select("row", F.posexplode(F.split("friends", ",")).alias("at", "item")).withColumn("id", parse_id("item"))
+    naming = stored(items.join(users, "id", "left_semi").select("row").distinct(), "lists-to-change")
+    left = items.join(naming, "row", "left_semi").join(users, "id", "left_anti")
     in_order = F.transform(F.sort_array(F.collect_list(F.struct("at", "item"))), lambda x: x["item"])
-    shorter = left.groupBy("row_key", "friends").agg(F.array_join(in_order, ",").alias("shorter"))
-    new = naming.join(shorter, ["row_key", "friends"], "left").fillna("", ["shorter"])
-    changed = rows.join(new, ["row_key", "friends"]).select("row_key", F.col("shorter").alias("friends"))
-    same = rows.alias("r").join(
-        naming.alias("n"), F.col("r.row_key").eqNullSafe(F.col("n.row_key")) & (F.col("r.friends") == F.col("n.friends")), "left_anti"
-    )
+    shorter = left.groupBy("row").agg(F.array_join(in_order, ",").alias("shorter"))
+    new = naming.join(shorter, "row", "left").fillna("", ["shorter"])
+    changed = stored(rows.join(new, "row").select("row_key", F.col("shorter").alias("friends")), "changed-lists")
+    same = rows.join(naming, "row", "left_anti").select("row_key", "friends")
     return same, changed
 
 

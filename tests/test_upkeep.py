@@ -102,3 +102,12 @@ def test_lists_lose_only_the_items_that_name_forgotten_users(spark):
     same, changed = forget.lists_without(spark.createDataFrame(lists, "row_key string, friends string"), users)
     assert sorted(map(tuple, same.collect()), key=str) == [("2", "1"), ("4", None)]
     assert sorted(map(tuple, changed.collect())) == [("01", "2,4,x"), ("5", "")]
+
+
+def test_a_very_long_list_loses_one_item(spark):
+    """A list of 30,000 friends is 270 kB of text, which must not travel with each of its items."""
+    friends = [f"{i:08d}" for i in range(30_000)]
+    lists = spark.createDataFrame([("1", ",".join(friends)), ("2", "5")], "row_key string, friends string")
+    same, changed = forget.lists_without(lists, spark.createDataFrame([(7,)], "id long"))
+    assert [tuple(r) for r in same.collect()] == [("2", "5")]
+    assert [tuple(r) for r in changed.collect()] == [("1", ",".join(friends[:7] + friends[8:]))]
