@@ -19,10 +19,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from amity.sources.tables import VersionedTable, stored
-from amity.streaming import replay
 from amity.streaming.keyed import KeyedLog
 from amity.streaming.source import EVENT_SCHEMA, clean, corrupt_reason, last_event, normalized_action, read_events, run
 
@@ -294,6 +292,26 @@ def reach_watch_stream(
 NEW_MUTUALS = "src long, dst long, days array<date>"
 
 
+def new_mutual_days(history: Column) -> Column:
+    """The UTC day of each event that turns a pair mutual, from the pair's events in any order.
+
+    Events are structs (event_time, ingest_time, event_id, up, follows), with
+    ``up`` for the smaller id following or unfollowing the larger.
+    """
+
+    def after(state: Column, event: Column) -> Column:
+        up = F.when(event["up"], event["follows"]).otherwise(state["up"])
+        down = F.when(event["up"], state["down"]).otherwise(event["follows"])
+        day = F.date_from_unix_date(F.floor(F.unix_micros(event["event_time"]) / 86_400_000_000).cast("int"))
+        turned = up & down & ~(state["up"] & state["down"])
+        days = F.when(turned, F.array_append(state["days"], day)).otherwise(state["days"])
+        return F.struct(up.alias("up"), down.alias("down"), days.alias("days")).cast(state_type)
+
+    state_type = "struct<up:boolean,down:boolean,days:array<date>>"
+    start = F.struct(F.lit(False).alias("up"), F.lit(False).alias("down"), F.array().cast("array<date>").alias("days"))
+    return F.aggregate(F.array_sort(history), start.cast(state_type), after, lambda state: state["days"])
+
+
 def new_mutuals_stream(
     spark: SparkSession,
     events_path: str,
@@ -302,25 +320,16 @@ def new_mutuals_stream(
 ) -> DataFrame:
     """Count per UTC day the events that turn a pair mutual: (day, new_mutuals, pairs).
 
-    Each pair's events are kept and replayed in order in the state store,
-    which is exact for any arrival order.
+    The state store keeps each pair's events as a set. A late or redelivered
+    event just lands in its place, and the pair's days are worked out anew
+    from all of them, which is exact for any arrival order.
     """
     log = KeyedLog(spark, f"{work}/transitions", ["src", "dst"], NEW_MUTUALS)
-    ev = clean(read_events(spark, events_path, files_per_batch)).where(F.col("src_user") != F.col("dst_user"))
-    a = F.least("src_user", "dst_user")
-    shaped = ev.select(
-        a.alias("src"),
-        F.greatest("src_user", "dst_user").alias("dst"),
-        F.unix_micros("event_time").alias("t"),
-        F.unix_micros("ingest_time").alias("g"),
-        F.col("event_id").alias("i"),
-        F.when(F.col("src_user") == a, 0).otherwise(1).alias("d"),
-        F.when(F.col("action") == "follow", 1).otherwise(0).alias("a"),
-        "event_time",
-    )
-    days = shaped.groupBy("src", "dst").applyInPandasWithState(
-        replay.new_mutual_days, NEW_MUTUALS, replay.HISTORY, "update", GroupStateTimeout.NoTimeout
-    )
+    events = clean(read_events(spark, events_path, files_per_batch)).where(F.col("src_user") != F.col("dst_user"))
+    up, follows = F.col("src_user") < F.col("dst_user"), F.col("action") == "follow"
+    event = F.struct("event_time", "ingest_time", "event_id", up.alias("up"), follows.alias("follows"))
+    pairs = events.groupBy(F.least("src_user", "dst_user").alias("src"), F.greatest("src_user", "dst_user").alias("dst"))
+    days = pairs.agg(F.collect_set(event).alias("history")).select("src", "dst", new_mutual_days(F.col("history")).alias("days"))
     run(days, f"{work}/checkpoint", lambda b, e: log.write(b, e))
     return daily_new_mutuals(log.current())
 

@@ -9,6 +9,7 @@ reference SQL over all events.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -105,3 +106,26 @@ def test_reach_watch_answers_new_requests_without_new_events(spark, small_dir, e
     requests = parse_reach_requests(spark, small_dir)
     jobs.reach_watch_stream(spark, incoming, requests.orderBy("request_id").limit(2), work)
     assert_same_bag(jobs.reach_watch_stream(spark, incoming, requests, work), duck_for(small_dir), ref.WATCHED_REACH_SQL)
+
+
+def test_days_on_which_a_pair_became_mutual(spark):
+    """Any order of the events gives the same days; a copy of an event counts once."""
+    events = [  # day of January 2026, event_id, up, follows
+        (1, 1, True, True),
+        (2, 2, False, True),
+        (3, 3, True, False),
+        (5, 4, True, True),
+        (5, 5, True, False),
+        (5, 6, True, True),
+        (6, 7, False, True),
+    ]
+    schema = "history array<struct<event_time:timestamp,ingest_time:timestamp,event_id:bigint,up:boolean,follows:boolean>>"
+
+    def at(day):
+        return dt.datetime(2026, 1, day, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+
+    history = [(at(day), at(9), i, up, follows) for day, i, up, follows in events]
+    rows = [(history,), (history[::-1] + history[:2],), (history[:1],)]
+    found = spark.createDataFrame(rows, schema).select(jobs.new_mutual_days(F.col("history")).alias("days")).collect()
+    days = [dt.date(2026, 1, day) for day in (2, 5, 5)]
+    assert [r.days for r in found] == [days, days, []]
