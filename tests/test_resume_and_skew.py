@@ -162,6 +162,15 @@ def test_many_sources_are_counted_like_each_alone(spark, tmp_path):
         assert {(r.seed, r.hop): r.users for r in found} == wanted
 
 
+def test_sources_of_one_depth_share_rows(spark, tmp_path):
+    """1,200 leaves search through their hub, which gets one row for every 512 of them."""
+    leaves = range(1, 1201)
+    g = edges.undirected_graph(spark.createDataFrame([(0, i) for i in leaves], "src long, dst long"))
+    found = traversal.reach_counts(g, spark.createDataFrame([(i, 2) for i in leaves], "seed long, hops int"), str(tmp_path / "a"))
+    assert {tuple(r) for r in found.collect()} == {(i, hop, users) for i in leaves for hop, users in ((0, 1), (1, 1), (2, 1199))}
+    assert VersionedTable(spark, str(tmp_path / "a")).read(1).count() == 3
+
+
 def test_distance_from_both_ends(spark, tmp_path):
     """Two hubs with 300 leaves each, seven steps apart: neither end's search takes in both."""
     path = [(i, i + 1) for i in range(7)]
