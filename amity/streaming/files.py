@@ -2,9 +2,9 @@
 
 Follow files land in a folder; Structured Streaming's file source takes each
 file once and records it in its checkpoint, so a stopped job resumes without
-losing or repeating a file. Each micro-batch reduces its follows to two
-flags per canonical pair (a follows b, b follows a) and appends them to a
-pair-flag log that reads OR together. OR is idempotent and order-free, so files may arrive in
+losing or repeating a file. Each micro-batch turns its follows into two
+flags of the canonical pair (a follows b, b follows a) and appends them to a
+pair-flag log that reads OR together, so that a batch needs no shuffle. OR is idempotent and order-free, so files may arrive in
 any order and batch sizes, a pair whose two follows come in different
 files becomes mutual once both have arrived, and taking a file twice
 changes nothing.
@@ -25,9 +25,12 @@ FLAG_SCHEMA = "src long, dst long, ab boolean, ba boolean"
 
 
 def pair_flags(follows: DataFrame) -> DataFrame:
-    """Per canonical pair (src <= dst): whether src follows dst and the reverse."""
-    return follows.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(
-        F.bool_or(F.col("src") <= F.col("dst")).alias("ab"), F.bool_or(F.col("src") >= F.col("dst")).alias("ba")
+    """Each follow as its canonical pair (src <= dst): whether it shows src following dst, and the reverse."""
+    return follows.select(
+        F.least("src", "dst").alias("src"),
+        F.greatest("src", "dst").alias("dst"),
+        (F.col("src") <= F.col("dst")).alias("ab"),
+        (F.col("src") >= F.col("dst")).alias("ba"),
     )
 
 
@@ -58,7 +61,10 @@ def fold_follow_files(
     flags = DeltaLog(spark, f"{work}/pairs", ["src", "dst"], FLAG_SCHEMA, combine=F.bool_or)
     quarantine = VersionedTable(spark, f"{work}/quarantine")
     taken = VersionedTable(spark, f"{work}/taken_files")
-    classified = classify_follow_lines(read_line_files(spark, path, fmt, files_per_batch))
+    lines = classify_follow_lines(read_line_files(spark, path, fmt, files_per_batch))
+    # Of a valid line only the follow is used, so its text is not staged.
+    rejected = F.col("reason").isNotNull()
+    classified = lines.withColumns({c: F.when(rejected, F.col(c)) for c in ("line_no", "value")})
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         flags.write(pair_flags(batch.where(F.col("reason").isNull())), epoch)
