@@ -53,3 +53,15 @@ def test_neighbors_filter_runs_before_the_shuffle(spark, sf_dir):
     plan = plan_of(edges.neighbors(inputs.pairs(spark, sf_dir), 12))
     exchange_at = plan.index("Exchange")
     assert "Filter" in plan[exchange_at:] or "DataFilters" in plan[exchange_at:]
+
+
+@pytest.mark.parametrize(
+    "aggregated",
+    [
+        edges.mutual_edges,
+        edges.repeated_pairs,
+    ],
+)
+def test_follows_are_dealt_out_before_they_are_aggregated(spark, sf_dir, aggregated):
+    plan = plan_of(aggregated(inputs.follows(spark, sf_dir)))
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
