@@ -65,3 +65,8 @@ def test_neighbors_filter_runs_before_the_shuffle(spark, sf_dir):
 def test_follows_are_dealt_out_before_they_are_aggregated(spark, sf_dir, aggregated):
     plan = plan_of(aggregated(inputs.follows(spark, sf_dir)))
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
+
+
+def test_reciprocity_deals_lines_out_before_it_aggregates_them(spark, sf_dir):
+    plan = plan_of(graph.reciprocity_summary(spark, sf_dir))
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
