@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.functions.ids import md5_draw, md5_prefix_value
+from amity.operators.edges import dealt_by
 
 
 def check_percentage(percentage: float) -> float:
@@ -43,15 +44,16 @@ def number_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
     """Number identical rows 1, 2, ... in a ``copy`` column.
 
     Identical rows are interchangeable, so which copy gets which number does
-    not matter. One hash aggregation counts each distinct row, with a
-    map-side partial count that collapses a heavily repeated row before the
-    shuffle, and the count is expanded back into numbered copies; there is
-    no sort and no window. ``identity`` must be among the row's columns.
+    not matter. One hash aggregation counts each distinct row, and the count
+    is expanded back into numbered copies; there is no sort and no window.
+    Few rows repeat, so they are dealt out by ``identity`` first: counting
+    them where they are read would hold nearly all rows of a file split in
+    memory. ``identity`` must be among the row's columns.
     """
     missing = [c for c in identity if c not in rows.columns]
     if missing:
         raise ValueError(f"identity columns not in the rows: {missing}")
-    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_m"))
+    counted = dealt_by(rows, *identity).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_m"))
     return counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("copy"))
 
 
