@@ -61,6 +61,7 @@ def test_neighbors_filter_runs_before_the_shuffle(spark, sf_dir):
         edges.mutual_edges,
         edges.repeated_pairs,
         lambda follows: sampling.number_copies(follows, ["src", "dst"]),
+        lambda follows: sampling.sample_keyed(follows, identity=["src", "dst"]),
     ],
 )
 def test_follows_are_dealt_out_before_they_are_aggregated(spark, sf_dir, aggregated):
