@@ -7,7 +7,7 @@ import re
 import pytest
 
 from amity.operators import edges, sampling
-from amity.plans import graph, inputs, reach
+from amity.plans import graph, inputs, reach, upkeep
 
 
 def plan_of(df) -> str:
@@ -72,3 +72,10 @@ def test_follows_are_dealt_out_before_they_are_aggregated(spark, sf_dir, aggrega
 def test_reciprocity_deals_lines_out_before_it_aggregates_them(spark, sf_dir):
     plan = plan_of(graph.reciprocity_summary(spark, sf_dir))
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
+
+
+def test_list_entries_are_dealt_out_before_they_are_compared(spark, sf_dir):
+    mutual = spark.createDataFrame([(1, 2)], "src long, dst long")
+    plan = plan_of(upkeep.list_changes(inputs.list_entries(spark, sf_dir), mutual))
+    assert "SortAggregate" not in plan
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
