@@ -141,10 +141,11 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
     # Many texts share a few common word pairs with a long notice. Each pair of a real one also lies in a
     # window with eight of its pairs, or all of a shorter one; three or half of them are asked for.
     telling = F.least(F.lit(3), F.size("template_shingles") / 2)
+    # Every window is looked up once per band. The templates go to the windows, so that only what was found is ever dealt out.
     retrieved = stage(
         _banded(_windows(docs, ["doc_id"], WINDOW_SHINGLES), WINDOW_SHINGLES)
-        .join(wanted, ["band", "min_hash"])
-        .join(wholes.drop("license_id"), "template")
+        .join(F.broadcast(wanted), ["band", "min_hash"])
+        .join(F.broadcast(wholes.drop("license_id")), "template")
         .select("doc_id", "window", "template", F.array_intersect(own, "template_shingles").alias("found"), telling.alias("telling"))
         .where(F.size("found") >= F.col("telling"))
         .drop("telling")
@@ -154,7 +155,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, min_containment: float
     # Words of a notice stand together: each stretch is twice as long as the notice, and overlaps the next by half.
     length = F.size("template_shingles") * 5 / 4 + WINDOW_SHINGLES + STEP
     stretch = F.floor(F.col("window") / length)
-    hits = retrieved.join(wholes, "template").select("*", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    hits = retrieved.join(F.broadcast(wholes), "template").select("*", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
     verified = (
         hits.groupBy("doc_id", "license_id", "template", "stretch")
         .agg(

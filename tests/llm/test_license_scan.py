@@ -51,3 +51,22 @@ def test_words_far_apart_make_no_notice(spark, documents, prose):
     docs = documents([(1, f"{halves[0]} {prose(400, 1)} {halves[1]}"), (2, f"{prose(400, 2)} {' '.join(halves)}")])
     found = license_scan.scan_licenses(docs, license_scan.notice_templates(spark)).collect()
     assert [(r["doc_id"], r["license_id"]) for r in found] == [(2, "GPL-3.0")]
+
+
+def test_only_what_was_found_is_dealt_out(spark, documents, monkeypatch):
+    """Windows are many and looked up once per band, so the templates go to them, whatever their estimated size."""
+    plans, stage = {}, license_scan.stage
+
+    def recorded(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, name)
+
+    monkeypatch.setattr(license_scan, "stage", recorded)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        license_scan.scan_licenses(documents([(1, "Released under the MIT License.")]), license_scan.notice_templates(spark))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = plans["retrieved-windows"]
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
