@@ -10,6 +10,8 @@ one round per hop.
 
 Each step is a minimum per node (an aggregation with map-side partial
 aggregation) and a join of the edges with those minimums on the node id.
+Stored edges are dealt out before they are aggregated: most nodes have few
+edges, so a task would otherwise hold nearly all nodes of a file split.
 Every round's edges are saved as a step of a versioned table, which cuts
 the lineage and lets a restarted job continue from the last round.
 """
@@ -24,6 +26,13 @@ from pyspark.sql import functions as F
 from amity.sources.tables import VersionedTable, new_folder, stored
 
 EDGE_SCHEMA = "src long, dst long"
+# Edges that one task aggregates together.
+EDGES_PER_TASK = 200_000
+
+
+def _dealt_out(e: DataFrame) -> DataFrame:
+    """The stored edges ``e`` in shares of about ``EDGES_PER_TASK``, however large the files are."""
+    return e.repartition(e.count() // EDGES_PER_TASK + 1, "src", "dst")
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def connected_components(
     pinned = VersionedTable(spark, table.path + ".pairs")
     if pinned.last_step() is None:
         pinned.commit(pairs.select("src", "dst"), step=0)
-    pairs = pinned.read(0, EDGE_SCHEMA)
+    pairs = _dealt_out(pinned.read(0, EDGE_SCHEMA))
     nodes = pairs.select(F.inline(F.array(F.struct(F.col("src").alias("id")), F.struct(F.col("dst").alias("id"))))).distinct()
     last = table.last_step()
     if last is None:
@@ -110,13 +119,13 @@ def connected_components(
 
     step = last
     while step < max_rounds:
-        e = table.read(step, EDGE_SCHEMA)
+        e = _dealt_out(table.read(step, EDGE_SCHEMA))
         # Done when the edges form stars: each child has one parent, and no
         # parent has a parent of its own.
         if step > 0 and _is_star_forest(e):
             break
         large = stored(large_star(e, keep_minimums), "large-star")
-        table.commit(small_star(large, keep_minimums), step=step + 1)
+        table.commit(small_star(_dealt_out(large), keep_minimums), step=step + 1)
         step += 1
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from amity.operators import edges, sampling
+from amity.operators import components, edges, sampling
 from amity.plans import graph, inputs, reach, upkeep
 
 
@@ -79,3 +79,18 @@ def test_list_entries_are_dealt_out_before_they_are_compared(spark, sf_dir):
     plan = plan_of(upkeep.list_changes(inputs.list_entries(spark, sf_dir), mutual))
     assert "SortAggregate" not in plan
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate")
+
+
+def test_component_edges_are_dealt_out_before_they_are_aggregated(spark, monkeypatch):
+    plans, store = [], components.stored
+
+    def recorded(df, name):
+        if name == "component-minimums":
+            plans.append(plan_of(df))
+        return store(df, name)
+
+    monkeypatch.setattr(components, "stored", recorded)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 1, raising=False)
+    components.connected_components(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "src long, dst long"))
+    assert plans
+    assert all(p.rindex("Exchange hashpartitioning") > p.rindex("HashAggregate") for p in plans)
