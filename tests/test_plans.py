@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from amity.operators import components, edges, sampling
+from amity.operators import components, edges, sampling, stats
 from amity.plans import graph, inputs, reach, upkeep
 
 
@@ -94,3 +94,10 @@ def test_component_edges_are_dealt_out_before_they_are_aggregated(spark, monkeyp
     components.connected_components(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "src long, dst long"))
     assert plans
     assert all(p.rindex("Exchange hashpartitioning") > p.rindex("HashAggregate") for p in plans)
+
+
+def test_suggestion_tasks_follow_the_number_of_paths(spark, monkeypatch):
+    monkeypatch.setattr(stats, "PATHS_PER_TASK", 10, raising=False)
+    star = spark.range(2, 62).selectExpr("1L AS src", "id AS dst")
+    plan = plan_of(stats.friend_suggestions(star))
+    assert re.search(rf"hashpartitioning\(w#\d+L?, {60 * 59 // 10}\)", plan)
